@@ -1,0 +1,26 @@
+"""Joins against lookup (dimension) tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest lookup table shipped to every task; beyond it the join shuffles.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count runs once on the lookup table only. A larger table is returned
+    unmarked, so the join falls back to a shuffle join (or an adaptive
+    broadcast if its runtime size allows).
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
+
+
+def zone_names(zones: DataFrame, prefix: str) -> DataFrame:
+    """``(LocationID, <prefix>_borough, <prefix>_zone)`` from the zone lookup."""
+    return zones.select(F.col("LocationID").alias(f"{prefix}_location_id"),
+                        F.col("Borough").alias(f"{prefix}_borough"),
+                        F.col("Zone").alias(f"{prefix}_zone"))
