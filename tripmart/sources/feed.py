@@ -86,8 +86,11 @@ def with_reason(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", bad_reason("payload"))
 
 
-def typed_trip_messages(good: DataFrame) -> DataFrame:
-    """Typed trip rows of good messages: feed columns as stored, payload fields by name."""
+def typed_trip_messages(good: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed trip rows of good messages: feed columns as stored, payload fields by name.
+
+    Columns named in ``keep`` are carried along after the trip columns.
+    """
     p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
     return good.select(
         "message_id", "received_at", "vehicle_key", "event_type", "schema_version",
@@ -98,7 +101,8 @@ def typed_trip_messages(good: DataFrame) -> DataFrame:
         .alias("lpep_dropoff_datetime"),
         *[p[c].alias(c) for c in ("PULocationID", "DOLocationID", "passenger_count",
                                   "trip_distance", "fare_amount", "tip_amount",
-                                  "total_amount", "payment_type", "cbd_congestion_fee")])
+                                  "total_amount", "payment_type", "cbd_congestion_fee")],
+        *keep)
 
 
 def parse_trip_feed(feed: DataFrame) -> DataFrame:
