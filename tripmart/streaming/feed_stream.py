@@ -4,16 +4,21 @@ The feed folder is read as a stream of new Parquet files with the declared
 schema. Progress lives in each query's checkpoint folder, so a stopped job
 restarts after its last committed micro-batch. Sinks are either the built-in
 Parquet file sink (its commit log hides files of uncommitted batches) or a
-``foreachBatch`` upsert that is idempotent per batch.
+``foreachBatch`` function that is idempotent per batch id: it overwrites the
+output partition of its batch id, or upserts by key, so a replayed batch
+leaves the output as the first attempt did.
 
 Watermarks need instants, so zone-less times are read as UTC instants in
 helper columns used only for event time; outputs keep zone-less values.
-Custom per-key state (copy removal, vehicle sessions) uses
-``applyInPandasWithState``: O(1) state per key, vectorised per group.
+Copy removal runs JVM-side in ``foreachBatch`` as one-day session windows per
+copy key, seeded by a per-batch snapshot of each key's last arrival. Vehicle
+sessions use ``applyInPandasWithState``: O(1) state per vehicle, vectorised per
+group.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 from collections.abc import Callable, Iterator
 
@@ -39,7 +44,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ARRIVAL_LATENESS = "10 minutes"
 # A completed trip counts for its pick-up date when at most this late.
 PICKUP_LATENESS = "7 days"
-_COPY_WINDOW_US = 86_400_000_000
 _SESSION_GAP_US = 30 * 60 * 1_000_000
 
 
@@ -52,41 +56,99 @@ def _event_time(col: str) -> F.Column:
     return wall_clock_to_instant(col, "UTC")
 
 
-def _state_micros(state: GroupState, index: int = 0) -> int | None:
-    return int(state.get[index]) if state.exists else None
-
-
 # ---------------------------------------------------------------------------
 # Copy removal: a good message is a copy when a good message with the same
 # vehicle, event type and payload arrived at most one day before it.
+#
+# Copies chain, so the originals of a micro-batch are the starts of one-day
+# session windows per copy key, exactly as in the batch job. Earlier batches
+# enter as one marker row per key holding its last arrival; a session that
+# contains a marker began in an earlier batch, so all its messages are copies.
+# The markers are a Parquet snapshot written once per batch id. A replayed
+# batch reads the newest complete snapshot before its own id, so it recomputes
+# the same originals. Keys idle for more than a day are pruned from the
+# snapshot: message ids grow with arrival, so no later message can match them.
+
+_COPY_GAP = "1 day 1 microsecond"  # a gap of exactly one day still makes a copy
+_COPY_KEY = ("vehicle_key", "event_type", "payload_hash")
+
+
+class CopyFilter:
+    """Removes re-sent copies from micro-batches of good typed messages."""
+
+    def __init__(self, spark: SparkSession, state_root: str,
+                 lateness: dt.timedelta = dt.timedelta(minutes=10)):
+        self.spark, self.state_root, self.lateness = spark, state_root.rstrip("/"), lateness
+        self._written: list[int] = []
+
+    def _snapshot(self, batch_id: int) -> str:
+        return f"{self.state_root}/batch-{batch_id}"
+
+    def _latest_before(self, batch_id: int) -> str | None:
+        """The newest complete snapshot of a batch id below ``batch_id``."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.state_root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch-") and name[6:].isdigit() and int(name[6:]) < batch_id:
+                ids.append(int(name[6:]))
+        for i in sorted(ids, reverse=True):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self._snapshot(i)}/_SUCCESS")):
+                return self._snapshot(i)
+        return None
+
+    def originals(self, good: DataFrame, batch_id: int) -> DataFrame:
+        """Messages of ``good`` (which carries ``payload_hash``) that are not copies.
+
+        Writes this batch's snapshot; ``good`` should be persisted by the caller.
+        """
+        rows = good.select(*_COPY_KEY, "received_at", "message_id",
+                           F.lit(False).alias("_seen"))
+        prior = self._latest_before(batch_id)
+        if prior is not None:
+            rows = rows.unionByName(self.spark.read.parquet(prior).select(
+                *_COPY_KEY, F.col("last_arrival").alias("received_at"),
+                F.lit(None).cast("bigint").alias("message_id"), F.lit(True).alias("_seen")))
+        newest = rows.agg(F.max("received_at")).first()[0]
+        keep = (F.col("last_arrival") >= F.lit(newest - dt.timedelta(days=1) - self.lateness)
+                if newest is not None else F.lit(True))
+        (rows.groupBy(*_COPY_KEY).agg(F.max("received_at").alias("last_arrival"))
+         .where(keep).write.mode("overwrite").parquet(self._snapshot(batch_id)))
+        self._forget_old(batch_id)
+        starts = (rows.groupBy(*_COPY_KEY, F.session_window("received_at", _COPY_GAP))
+                  .agg(F.min("message_id").alias("message_id"), F.max("_seen").alias("_seen"))
+                  .where(~F.col("_seen")).select("message_id"))
+        return good.join(starts, "message_id", "left_semi").select(*TRIP_MESSAGE_COLUMNS)
+
+    def _forget_old(self, batch_id: int) -> None:
+        """Delete snapshots this filter wrote that no replay can need any more."""
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        for old in [i for i in self._written if i < batch_id - 1]:
+            remove_own_path(self.spark, self._snapshot(old))
+            self._written.remove(old)
+
+
+def copy_free_batches(spark: SparkSession, state_root: str,
+                      sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: type and validate a feed batch, drop copies, call ``sink``."""
+    copies = CopyFilter(spark, state_root)
 
-
-def _drop_copies_in_group(key: tuple, frames: Iterator[pd.DataFrame],
-                          state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = pd.concat(list(frames), ignore_index=True).sort_values("message_id")
-    arrived = _micros(batch["received_at"])
-    last = _state_micros(state)
-    previous = np.concatenate([[last if last is not None else np.iinfo(np.int64).min],
-                               arrived[:-1]])
-    has_previous = np.concatenate([[last is not None], np.ones(len(arrived) - 1, bool)])
-    is_copy = has_previous & (arrived - previous <= _COPY_WINDOW_US)
-    newest = int(arrived.max())
-    state.update((newest,))
-    state.setTimeoutTimestamp(newest // 1000 + _COPY_WINDOW_US // 1000)
-    yield batch.loc[~is_copy, list(TRIP_MESSAGE_COLUMNS)]
-
-
-def drop_copies(typed_good: DataFrame) -> DataFrame:
-    """Typed good messages without re-sent copies (``typed_good`` keeps ``payload_hash``)."""
-    out_schema = typed_good.select(*TRIP_MESSAGE_COLUMNS).schema
-    return (typed_good.withColumn("_arrival", _event_time("received_at"))
-            .withWatermark("_arrival", ARRIVAL_LATENESS)
-            .groupBy("vehicle_key", "event_type", "payload_hash")
-            .applyInPandasWithState(_drop_copies_in_group, out_schema, "last_arrival long",
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        good = good_typed(batch).persist()
+        try:
+            trips = copies.originals(good, batch_id).persist()
+            try:
+                sink(trips, batch_id)
+            finally:
+                trips.unpersist()
+        finally:
+            good.unpersist()
+    return apply
 
 
 def classified(feed: DataFrame) -> DataFrame:
@@ -100,11 +162,6 @@ def good_typed(feed: DataFrame) -> DataFrame:
                                keep=("payload_hash",))
 
 
-def deduplicated_trips(feed: DataFrame) -> DataFrame:
-    """The curated trip-message stream: typed, validated, copies removed."""
-    return drop_copies(good_typed(feed))
-
-
 def completed_trips(feed: DataFrame, lateness: str | None) -> DataFrame:
     """One row per trip with a good ``trip_completed`` message (its first such message).
 
@@ -254,6 +311,22 @@ def run_available(df: DataFrame, checkpoint: str, *, path: str | None = None,
     return query
 
 
+def batch_partitions(path: str, partition_by: tuple[str, ...] = ()
+                     ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink storing each batch under its own ``batch_id`` partition.
+
+    Only the partitions of that batch id are overwritten (dynamic partition
+    overwrite), so a replayed batch replaces exactly its own rows. Spark's
+    output committer publishes a batch's files only when its write job
+    commits, so a failed write leaves nothing to read.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by, "batch_id").parquet(path))
+    return apply
+
+
 def upsert_batches(table: KeyedResultTable, staging_root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each micro-batch's updated keys."""
     def apply(batch: DataFrame, batch_id: int) -> None:

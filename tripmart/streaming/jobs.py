@@ -14,12 +14,13 @@ from tripmart.operators.keyed import KeyedResultTable
 from tripmart.operators.upsert import CurrentTripsTable
 from tripmart.session import run_folder
 from tripmart.sources.feed import TRIP_MESSAGE_COLUMNS, bad_messages, read_feed_stream
-from tripmart.streaming.feed_stream import (daily_trip_counts, deduplicated_trips,
-                                            feed_health_by_hour, hourly_zone_counts,
-                                            late_messages, merge_trip_batches,
-                                            refresh_revenue_days, run_available,
-                                            upsert_batches, vehicle_sessions,
-                                            zone_leaderboard, zone_trip_totals)
+from tripmart.streaming.feed_stream import (batch_partitions, copy_free_batches,
+                                            daily_trip_counts, feed_health_by_hour,
+                                            hourly_zone_counts, late_messages,
+                                            merge_trip_batches, refresh_revenue_days,
+                                            run_available, upsert_batches,
+                                            vehicle_sessions, zone_leaderboard,
+                                            zone_trip_totals)
 
 FEED_FILES = "trip_feed*.parquet"
 
@@ -28,36 +29,46 @@ def _feed(spark: SparkSession, folder: str, max_files: int | None = None) -> Dat
     return read_feed_stream(spark, folder, FEED_FILES, max_files)
 
 
+def _copy_free(spark: SparkSession, feed_folder: str, root: str, name: str,
+               sink, max_files: int | None) -> None:
+    """Stream the feed through copy removal into ``sink`` (a ``foreachBatch`` function)."""
+    run_available(_feed(spark, feed_folder, max_files), f"{root}/_checkpoints/{name}",
+                  batch_fn=copy_free_batches(spark, f"{root}/_state/{name}", sink))
+
+
 def ingest_trip_feed(spark: SparkSession, feed_folder: str, root: str,
                      max_files: int | None = None) -> None:
     """Curated trip messages to ``root/curated``, bad messages to ``root/quarantine``."""
-    feed = _feed(spark, feed_folder, max_files)
-    run_available(deduplicated_trips(feed), f"{root}/_checkpoints/curated",
-                  path=f"{root}/curated")
-    run_available(bad_messages(feed), f"{root}/_checkpoints/quarantine",
-                  path=f"{root}/quarantine")
+    _copy_free(spark, feed_folder, root, "curated", batch_partitions(f"{root}/curated"),
+               max_files)
+    run_available(bad_messages(_feed(spark, feed_folder, max_files)),
+                  f"{root}/_checkpoints/quarantine", path=f"{root}/quarantine")
 
 
 def trips_to_daily_folders(spark: SparkSession, feed_folder: str, root: str,
                            max_files: int | None = None) -> None:
-    trips = deduplicated_trips(_feed(spark, feed_folder, max_files)).withColumn(
-        "pickup_date", F.to_date("lpep_pickup_datetime"))
-    run_available(trips, f"{root}/_checkpoints/daily", path=f"{root}/trips",
-                  partition_by=["pickup_date"])
+    """Curated trip messages in folders ``pickup_date=…/batch_id=…`` under ``root/trips``."""
+    write = batch_partitions(f"{root}/trips", ("pickup_date",))
+
+    def sink(trips: DataFrame, batch_id: int) -> None:
+        write(trips.withColumn("pickup_date", F.to_date("lpep_pickup_datetime")), batch_id)
+    _copy_free(spark, feed_folder, root, "daily", sink, max_files)
 
 
 def flag_late_messages(spark: SparkSession, feed_folder: str, root: str,
                        max_files: int | None = None) -> None:
-    late = late_messages(deduplicated_trips(_feed(spark, feed_folder, max_files)))
-    run_available(late, f"{root}/_checkpoints/late", path=f"{root}/late")
+    write = batch_partitions(f"{root}/late")
+
+    def sink(trips: DataFrame, batch_id: int) -> None:
+        write(late_messages(trips), batch_id)
+    _copy_free(spark, feed_folder, root, "late", sink, max_files)
 
 
 def upsert_current_trips(spark: SparkSession, feed_folder: str, root: str,
                          max_files: int | None = None) -> CurrentTripsTable:
     table = CurrentTripsTable(spark, f"{root}/current_trips")
-    run_available(deduplicated_trips(_feed(spark, feed_folder, max_files)),
-                  f"{root}/_checkpoints/upsert",
-                  batch_fn=merge_trip_batches(table, f"{root}/_staging/upsert"))
+    _copy_free(spark, feed_folder, root, "upsert",
+               merge_trip_batches(table, f"{root}/_staging/upsert"), max_files)
     return table
 
 
@@ -65,9 +76,8 @@ def revenue_by_day_stream(spark: SparkSession, feed_folder: str, root: str,
                           max_files: int | None = None) -> KeyedResultTable:
     current = CurrentTripsTable(spark, f"{root}/current_trips")
     daily = KeyedResultTable(spark, f"{root}/revenue_by_day", ["pickup_date"])
-    run_available(deduplicated_trips(_feed(spark, feed_folder, max_files)),
-                  f"{root}/_checkpoints/revenue",
-                  batch_fn=refresh_revenue_days(current, daily, f"{root}/_staging/revenue"))
+    _copy_free(spark, feed_folder, root, "revenue",
+               refresh_revenue_days(current, daily, f"{root}/_staging/revenue"), max_files)
     return daily
 
 
@@ -124,7 +134,8 @@ def run_stream_trips_to_daily_folders(spark: SparkSession, data_dir: str) -> Dat
 def run_stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_late_messages")
     flag_late_messages(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/late")
+    return spark.read.parquet(f"{root}/late").select(
+        "message_id", "trip_uid", "lpep_dropoff_datetime", "received_at", "lateness_seconds")
 
 
 def run_stream_upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
