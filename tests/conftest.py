@@ -19,8 +19,10 @@ def spark():
         {"spark.sql.warehouse.dir": f"{scratch}/warehouse",
          "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    # The checkpoint folder is a launch setting; where the environment names none,
+    # checkpoints go to this run's scratch folder.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 

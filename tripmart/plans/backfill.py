@@ -236,6 +236,49 @@ def history_latest_per_day(series: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"))
 
 
+# The latest stored run of each business day against a recount of the curated trips.
+STALE_DAILY_COUNTS_SQL = """
+WITH latest AS (
+  SELECT transaction_date, arg_max(total_transactions, calculated_at) AS stored_total,
+         max(calculated_at) AS calculated_at
+  FROM transaction_history GROUP BY transaction_date),
+fresh AS (
+  SELECT strftime(CAST(lpep_pickup_datetime AS DATE), '%Y-%m-%d') AS transaction_date,
+         count(*) AS n
+  FROM taxi_trips WHERE VendorID = 2 AND lpep_pickup_datetime IS NOT NULL GROUP BY ALL)
+SELECT l.transaction_date, l.stored_total, coalesce(f.n, 0) AS fresh_total,
+       coalesce(f.n, 0) - l.stored_total AS difference, l.calculated_at,
+       coalesce(f.n, 0) <> l.stored_total AS stale
+FROM latest l LEFT JOIN fresh f USING (transaction_date)
+"""
+
+
+def stale_daily_counts(trips: DataFrame, series: DataFrame, ts: str = PICKUP) -> DataFrame:
+    """Each business day of the stored series: its latest stored count against a recount.
+
+    The daily job never revisits a day, so rows delivered after a day was
+    counted leave its stored count short; ``stale`` marks days whose count
+    differs from a recount of ``trips`` now. The series is reduced to one row
+    per day first, and the trips are aggregated per day before they meet it;
+    only days of the series are recounted (their range bounds the scan).
+    """
+    latest = history_latest_per_day(series).select(
+        "transaction_date", F.col("total_transactions").alias("stored_total"), "calculated_at")
+    bounds = series.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    day = F.to_date(F.col(ts))
+    counted = trips.where(day.isNotNull())
+    if bounds[0] is not None:
+        counted = counted.where(day.between(F.lit(parse_day(bounds[0])),
+                                            F.lit(parse_day(bounds[1]))))
+    fresh = (counted.groupBy(day_text(day).alias("transaction_date"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return (latest.join(fresh, "transaction_date", "left")
+            .select("transaction_date", "stored_total", n.alias("fresh_total"),
+                    (n - F.col("stored_total")).alias("difference"), "calculated_at",
+                    (n != F.col("stored_total")).alias("stale")))
+
+
 # ---------------------------------------------------------------------------
 # Runs on a data folder
 
@@ -281,3 +324,8 @@ def run_history_gaps_and_reruns(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_history_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_latest_per_day(transaction_history(spark, data_dir))
+
+
+def run_stale_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stale_daily_counts(curated_rows(raw_trips(spark, data_dir)),
+                              transaction_history(spark, data_dir))

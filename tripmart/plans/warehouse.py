@@ -244,6 +244,21 @@ def latest_dropoff_pickup_sql(trips: DataFrame, view: str = "taxi_view",
     return query_view(trips, view, LATEST_DROPOFF_SQL, {"view": view, "vendor": vendor})
 
 
+def latest_dropoff_pickup_both(trips: DataFrame, view: str = "taxi_view",
+                               vendor: int = CURATED_VENDOR) -> DataFrame:
+    """Ask through the DataFrame API and through SQL; both must give the same drop-off.
+
+    Each form is a one-row top-k, so comparing them reads at most one row each.
+    Returns the DataFrame form.
+    """
+    api = latest_dropoff_pickup(trips, vendor)
+    sql = latest_dropoff_pickup_sql(trips, view, vendor)
+    a, b = api.first(), sql.first()
+    if (a is None) != (b is None) or (a is not None and a[DROPOFF] != b[DROPOFF]):
+        raise AssertionError(f"DataFrame and SQL answers differ: {a} vs {b}")
+    return api
+
+
 # ---------------------------------------------------------------------------
 # Runs on a data folder
 
@@ -330,7 +345,7 @@ def run_top_zones_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_latest_dropoff_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_dropoff_pickup(raw_trips(spark, data_dir))
+    return latest_dropoff_pickup_both(raw_trips(spark, data_dir))
 
 
 def run_export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
