@@ -3,6 +3,8 @@ quarantine, column profiles and physically implausible trips."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -96,19 +98,17 @@ def _normalised(df: DataFrame, name: str) -> F.Column:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs and exact distinct non-NULL values (0.0 and -0.0 are one).
 
-    All statistics come from one aggregate over one scan; the one-row result
-    is turned into one row per column.
+    One aggregate per column, unioned: each branch reads only its own column
+    from a columnar source, and its partial aggregate reduces every task to
+    the column's distinct values before the shuffle. Putting all distinct
+    counts in one aggregate would instead copy every row once per column.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(name).isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(_normalised(df, name)).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    cells = [F.struct(F.lit(name).alias("column_name"), F.col("_rows").alias("row_count"),
-                      F.col(f"_n{i}").alias("null_count"),
-                      F.col(f"_d{i}").alias("distinct_count"))
-             for i, name in enumerate(df.columns)]
-    return one.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    parts = [df.select(_normalised(df, name).alias("v")).agg(
+                 F.lit(name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                 F.count_if(F.col("v").isNull()).alias("null_count"),
+                 F.count_distinct("v").alias("distinct_count"))
+             for name in df.columns]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 SPEED_OUTLIERS_SQL = """

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from tripmart.sources.files import spread_small_input
+
 # Columns of the feed as it is delivered.
 FEED_SCHEMA = StructType([
     StructField("message_id", LongType()),
@@ -54,8 +56,12 @@ BAD_REASONS = ("not_json", "missing_field", "bad_value")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The feed at ``path`` as a batch, with its declared schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    """The feed at ``path`` as a batch, with its declared schema.
+
+    Validation parses every payload, so a feed read as fewer partitions than
+    there are cores is spread over them first.
+    """
+    return spread_small_input(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -137,15 +143,16 @@ def originals(good: DataFrame) -> DataFrame:
     """Good messages that are not re-sent copies.
 
     Copies chain: a message is a copy when any same-key message came at most
-    one day before it. So originals are exactly the starts of session windows
-    with a one-day gap per copy key. The session aggregate merges sessions
-    map-side before the shuffle, so a hot copy group collapses to a few rows
-    per task instead of landing whole in one task; the starts then select
-    their messages with a join on the unique ``message_id``.
+    one day before it. So originals are exactly the first messages of session
+    windows with a one-day gap per copy key. Each session keeps its first
+    message whole (``min_by`` over a struct of the row), so the messages are
+    validated once and never joined back. The session aggregate merges
+    sessions map-side before the shuffle, so a hot copy group collapses to a
+    few rows per task instead of landing whole in one task.
     """
     gap = "1 day 1 microsecond"  # a gap of exactly one day still makes a copy
-    starts = (good.groupBy(*[c.alias(f"_k{i}") for i, c in enumerate(copy_key())],
-                           F.session_window("received_at", gap))
-              .agg(F.min("message_id").alias("message_id"))
-              .select("message_id"))
-    return good.join(starts, "message_id", "left_semi")
+    first = F.min_by(F.struct(*[F.col(c) for c in good.columns]), F.col("message_id"))
+    return (good.groupBy(*[c.alias(f"_k{i}") for i, c in enumerate(copy_key())],
+                         F.session_window("received_at", gap))
+            .agg(first.alias("_first"))
+            .select("_first.*"))

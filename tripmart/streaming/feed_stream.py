@@ -34,6 +34,7 @@ from tripmart.operators.keyed import KeyedResultTable, remove_own_path
 from tripmart.operators.ranking import dense_rank_top
 from tripmart.operators.upsert import CurrentTripsTable
 from tripmart.sources.feed import TRIP_MESSAGE_COLUMNS, typed_trip_messages, with_reason
+from tripmart.sources.files import spread_small_input
 
 # The per-group state functions below run in Python workers; ship them by value
 # so that workers need not have this package installed.
@@ -139,7 +140,7 @@ def copy_free_batches(spark: SparkSession, state_root: str,
     copies = CopyFilter(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        good = good_typed(batch).persist()
+        good = good_typed(spread_small_input(batch)).persist()
         try:
             trips = copies.originals(good, batch_id).persist()
             try:
