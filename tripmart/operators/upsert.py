@@ -95,5 +95,6 @@ class CurrentTripsTable:
         merged.write.mode("overwrite").parquet(staging_path)
         staged = self.spark.read.parquet(staging_path)
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            (staged.select(*_STORED, "bucket").write.mode("overwrite")
-             .partitionBy("bucket").parquet(self.path))
+            # One writer per bucket: each bucket folder gets one file per write.
+            (staged.select(*_STORED, "bucket").repartition("bucket").write
+             .mode("overwrite").partitionBy("bucket").parquet(self.path))
