@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from tripmart.operators.gaps import mark_runs
 from tripmart.sources.files import spread_small_input
 
 # Columns of the feed as it is delivered.
@@ -142,17 +143,18 @@ def copy_key() -> list[Column]:
 def originals(good: DataFrame) -> DataFrame:
     """Good messages that are not re-sent copies.
 
-    Copies chain: a message is a copy when any same-key message came at most
-    one day before it. So originals are exactly the first messages of session
-    windows with a one-day gap per copy key. Each session keeps its first
-    message whole (``min_by`` over a struct of the row), so the messages are
-    validated once and never joined back. The session aggregate merges
-    sessions map-side before the shuffle, so a hot copy group collapses to a
-    few rows per task instead of landing whole in one task.
+    Copies chain: a message is a copy when a same-key message came at most
+    one day before it, so originals are the first messages of runs split by
+    gaps of more than a day. Messages are cut into (copy key, arrival day)
+    chunks: every message after the first of a chunk is a copy, so a chunk
+    reduces to its first message (kept whole) and its first and last arrival,
+    and only chunk summaries are ordered per key (see ``operators.gaps``).
+    Message ids grow with arrival, so the smallest id is the earliest.
     """
-    gap = "1 day 1 microsecond"  # a gap of exactly one day still makes a copy
+    keys = [c.alias(f"_k{i}") for i, c in enumerate(copy_key())]
     first = F.min_by(F.struct(*[F.col(c) for c in good.columns]), F.col("message_id"))
-    return (good.groupBy(*[c.alias(f"_k{i}") for i, c in enumerate(copy_key())],
-                         F.session_window("received_at", gap))
-            .agg(first.alias("_first"))
-            .select("_first.*"))
+    chunks = (good.groupBy(*keys, F.to_date("received_at").alias("_day"))
+              .agg(first.alias("_first"), F.min("received_at").alias("_from"),
+                   F.max("received_at").alias("_to")))
+    return (mark_runs(chunks, [f"_k{i}" for i in range(len(keys))], COPY_WINDOW)
+            .where(F.col("_new")).select("_first.*"))

@@ -10,46 +10,33 @@ leaves the output as the first attempt did.
 
 Watermarks need instants, so zone-less times are read as UTC instants in
 helper columns used only for event time; outputs keep zone-less values.
-Copy removal runs JVM-side in ``foreachBatch`` as one-day session windows per
-copy key, seeded by a per-batch snapshot of each key's last arrival. Vehicle
-sessions use ``applyInPandasWithState``: O(1) state per vehicle, vectorised per
-group.
+Copy removal and vehicle sessions run JVM-side in ``foreachBatch`` over
+chunk summaries per key (``operators.gaps``), seeded by a per-batch snapshot
+of the state each key carries into the next batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripmart.functions.timestamps import hour_start, wall_clock_to_instant, whole_seconds_between
+from tripmart.operators.gaps import mark_runs, slot_of
 from tripmart.operators.keyed import KeyedResultTable, remove_own_path
 from tripmart.operators.ranking import dense_rank_top
 from tripmart.operators.upsert import CurrentTripsTable
-from tripmart.sources.feed import TRIP_MESSAGE_COLUMNS, typed_trip_messages, with_reason
+from tripmart.sources.feed import (COPY_WINDOW, TRIP_MESSAGE_COLUMNS, typed_trip_messages,
+                                   with_reason)
 from tripmart.sources.files import spread_small_input
 
-# The per-group state functions below run in Python workers; ship them by value
-# so that workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Arrival order is nearly monotone; rows more than this behind the newest arrival
 # of an earlier micro-batch are late for the stateful operators.
 ARRIVAL_LATENESS = "10 minutes"
 # A completed trip counts for its pick-up date when at most this late.
 PICKUP_LATENESS = "7 days"
-_SESSION_GAP_US = 30 * 60 * 1_000_000
-
-
-def _micros(series: pd.Series) -> np.ndarray:
-    return series.values.astype("datetime64[us]").astype("int64")
 
 
 def _event_time(col: str) -> F.Column:
@@ -61,21 +48,25 @@ def _event_time(col: str) -> F.Column:
 # Copy removal: a good message is a copy when a good message with the same
 # vehicle, event type and payload arrived at most one day before it.
 #
-# Copies chain, so the originals of a micro-batch are the starts of one-day
-# session windows per copy key, exactly as in the batch job. Earlier batches
-# enter as one marker row per key holding its last arrival; a session that
-# contains a marker began in an earlier batch, so all its messages are copies.
-# The markers are a Parquet snapshot written once per batch id. A replayed
-# batch reads the newest complete snapshot before its own id, so it recomputes
-# the same originals. Keys idle for more than a day are pruned from the
-# snapshot: message ids grow with arrival, so no later message can match them.
-
-_COPY_GAP = "1 day 1 microsecond"  # a gap of exactly one day still makes a copy
+# As in the batch job, a micro-batch is cut into (copy key, arrival day)
+# chunks whose first message is an original unless the previous chunk of the
+# key ended at most a day before. Earlier batches enter as one summary row
+# per key holding its last arrival. These rows are a Parquet snapshot written
+# once per batch id; a replayed batch reads the newest complete snapshot
+# before its own id, so it recomputes the same originals. Keys idle for more
+# than a day are pruned from the snapshot: message ids grow with arrival, so
+# no later message can be a copy of them.
+
 _COPY_KEY = ("vehicle_key", "event_type", "payload_hash")
 
 
-class CopyFilter:
-    """Removes re-sent copies from micro-batches of good typed messages."""
+class BatchSnapshots:
+    """State carried between micro-batches as one Parquet snapshot per batch id.
+
+    Batch N reads the newest complete snapshot of a lower id and writes its
+    own, so replaying batch N after a failure recomputes the same result.
+    Snapshots this object wrote that no replay can need are deleted.
+    """
 
     def __init__(self, spark: SparkSession, state_root: str,
                  lateness: dt.timedelta = dt.timedelta(minutes=10)):
@@ -102,36 +93,43 @@ class CopyFilter:
                 return self._snapshot(i)
         return None
 
+    def prior(self, batch_id: int) -> DataFrame | None:
+        path = self._latest_before(batch_id)
+        return self.spark.read.parquet(path) if path is not None else None
+
+    def save(self, state: DataFrame, batch_id: int) -> None:
+        state.write.mode("overwrite").parquet(self._snapshot(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        for old in [i for i in self._written if i < batch_id - 1]:
+            remove_own_path(self.spark, self._snapshot(old))
+            self._written.remove(old)
+
+
+class CopyFilter(BatchSnapshots):
+    """Removes re-sent copies from micro-batches of good typed messages."""
+
     def originals(self, good: DataFrame, batch_id: int) -> DataFrame:
         """Messages of ``good`` (which carries ``payload_hash``) that are not copies.
 
         Writes this batch's snapshot; ``good`` should be persisted by the caller.
         """
-        rows = good.select(*_COPY_KEY, "received_at", "message_id",
-                           F.lit(False).alias("_seen"))
-        prior = self._latest_before(batch_id)
+        first = F.min_by(F.struct(*TRIP_MESSAGE_COLUMNS), F.col("message_id"))
+        rows = (good.groupBy(*_COPY_KEY, F.to_date("received_at").alias("_day"))
+                .agg(first.alias("_first"), F.min("received_at").alias("_from"),
+                     F.max("received_at").alias("_to")).drop("_day"))
+        prior = self.prior(batch_id)
         if prior is not None:
-            rows = rows.unionByName(self.spark.read.parquet(prior).select(
-                *_COPY_KEY, F.col("last_arrival").alias("received_at"),
-                F.lit(None).cast("bigint").alias("message_id"), F.lit(True).alias("_seen")))
-        newest = rows.agg(F.max("received_at")).first()[0]
+            rows = rows.unionByName(prior.select(
+                *_COPY_KEY, F.col("last_arrival").alias("_from"),
+                F.col("last_arrival").alias("_to")), allowMissingColumns=True)
+        newest = rows.agg(F.max("_to")).first()[0]
         keep = (F.col("last_arrival") >= F.lit(newest - dt.timedelta(days=1) - self.lateness)
                 if newest is not None else F.lit(True))
-        (rows.groupBy(*_COPY_KEY).agg(F.max("received_at").alias("last_arrival"))
-         .where(keep).write.mode("overwrite").parquet(self._snapshot(batch_id)))
-        self._forget_old(batch_id)
-        starts = (rows.groupBy(*_COPY_KEY, F.session_window("received_at", _COPY_GAP))
-                  .agg(F.min("message_id").alias("message_id"), F.max("_seen").alias("_seen"))
-                  .where(~F.col("_seen")).select("message_id"))
-        return good.join(starts, "message_id", "left_semi").select(*TRIP_MESSAGE_COLUMNS)
-
-    def _forget_old(self, batch_id: int) -> None:
-        """Delete snapshots this filter wrote that no replay can need any more."""
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        for old in [i for i in self._written if i < batch_id - 1]:
-            remove_own_path(self.spark, self._snapshot(old))
-            self._written.remove(old)
+        self.save(rows.groupBy(*_COPY_KEY).agg(F.max("_to").alias("last_arrival")).where(keep),
+                  batch_id)
+        return (mark_runs(rows, list(_COPY_KEY), COPY_WINDOW)
+                .where(F.col("_new") & F.col("_first").isNotNull()).select("_first.*"))
 
 
 def copy_free_batches(spark: SparkSession, state_root: str,
@@ -179,56 +177,75 @@ def completed_trips(feed: DataFrame, lateness: str | None) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Vehicle sessions: a new session starts after a gap of more than 30 minutes.
+#
+# A micro-batch is cut into (vehicle, 30-minute slot) chunks, which never
+# split a session; chunk summaries and each vehicle's open session from the
+# previous batch's snapshot are split into runs by gaps (``operators.gaps``).
+# Every session the batch touched is upserted by (vehicle, session start).
+
+SESSION_GAP = "30 minutes"
+_SESSION_SLOT_MINUTES = 30
+
+
+class VehicleSessions(BatchSnapshots):
+    """Sessions of each vehicle's messages, updated per micro-batch."""
+
+    _held: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached sessions of the last batch."""
+        if self._held is not None:
+            self._held.unpersist()
+            self._held = None
+
+    def touched(self, feed: DataFrame, batch_id: int) -> DataFrame:
+        """``(vehicle_key, session_start, session_end, message_count)`` of sessions with
+        messages in this batch, as they stand after it. Writes this batch's snapshot."""
+        chunks = (feed.where(F.col("vehicle_key").isNotNull())
+                  .groupBy("vehicle_key",
+                           slot_of("received_at", _SESSION_SLOT_MINUTES).alias("_slot"))
+                  .agg(F.min("received_at").alias("_from"), F.max("received_at").alias("_to"),
+                       F.count(F.lit(1)).alias("_n"))
+                  .select("vehicle_key", "_from", "_to", "_n", F.col("_from").alias("_start"),
+                          F.lit(True).alias("_fresh")))
+        prior = self.prior(batch_id)
+        if prior is not None:
+            chunks = chunks.unionByName(prior.select(
+                "vehicle_key", F.col("last_arrival").alias("_from"),
+                F.col("last_arrival").alias("_to"), F.col("message_count").alias("_n"),
+                F.col("session_start").alias("_start"), F.lit(False).alias("_fresh")))
+        sessions = (mark_runs(chunks, ["vehicle_key"], SESSION_GAP)
+                    .groupBy("vehicle_key", "_run")
+                    .agg(F.min("_start").alias("session_start"),
+                         F.max("_to").alias("last_arrival"),
+                         F.sum("_n").cast("bigint").alias("message_count"),
+                         F.max("_fresh").alias("_fresh"))).persist()
+        self._held = sessions
+        newest = sessions.agg(F.max("last_arrival")).first()[0]
+        latest = F.max_by(F.struct("session_start", "last_arrival", "message_count"),
+                          F.col("last_arrival"))
+        state = sessions.groupBy("vehicle_key").agg(latest.alias("s")).select("vehicle_key", "s.*")
+        if newest is not None:
+            state = state.where(F.col("last_arrival") >= F.lit(
+                newest - dt.timedelta(minutes=_SESSION_SLOT_MINUTES) - self.lateness))
+        self.save(state, batch_id)
+        return sessions.where(F.col("_fresh")).select(
+            "vehicle_key", "session_start",
+            (F.col("last_arrival") + F.expr(f"INTERVAL {SESSION_GAP}")).alias("session_end"),
+            "message_count")
+
+
+def vehicle_session_batches(spark: SparkSession, state_root: str, table: KeyedResultTable,
+                            staging_root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts the sessions each feed batch touched."""
+    sessions = VehicleSessions(spark, state_root)
 
-SESSION_SCHEMA = ("vehicle_key string, session_start timestamp_ntz, "
-                  "session_end timestamp_ntz, message_count bigint")
-
-
-def _sessions_in_group(key: tuple, frames: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    arrived = np.sort(_micros(batch["received_at"]))
-    if state.exists:
-        start, last, count = (int(v) for v in state.get)
-        gaps = np.diff(np.concatenate([[last], arrived]))
-    else:
-        start, last, count = int(arrived[0]), int(arrived[0]), 0
-        gaps = np.concatenate([[0], np.diff(arrived)])
-    new = gaps > _SESSION_GAP_US
-    sid = np.cumsum(new)
-    rows = []
-    for s in np.unique(sid):
-        members = arrived[sid == s]
-        if s == 0:
-            first, n = start, count + len(members)
-        else:
-            first, n = int(members[0]), len(members)
-        rows.append((first, int(members[-1]), n))
-    start, last, count = rows[-1]
-    state.update((start, last, count))
-    state.setTimeoutTimestamp((last + _SESSION_GAP_US) // 1000)
-    out = pd.DataFrame(rows, columns=["s", "e", "message_count"])
-    yield pd.DataFrame({
-        "vehicle_key": key[0],
-        "session_start": pd.to_datetime(out["s"], unit="us"),
-        "session_end": pd.to_datetime(out["e"] + _SESSION_GAP_US, unit="us"),
-        "message_count": out["message_count"].astype("int64"),
-    })
-
-
-def vehicle_sessions(feed: DataFrame) -> DataFrame:
-    """Every version of each vehicle's current session, as messages arrive (update mode)."""
-    return (feed.where(F.col("vehicle_key").isNotNull())
-            .select("vehicle_key", "received_at",
-                    _event_time("received_at").alias("_arrival"))
-            .withWatermark("_arrival", ARRIVAL_LATENESS)
-            .groupBy("vehicle_key")
-            .applyInPandasWithState(_sessions_in_group, SESSION_SCHEMA,
-                                    "start long, last long, n long", "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        try:
+            table.upsert(sessions.touched(batch, batch_id), f"{staging_root}/{batch_id}")
+        finally:
+            sessions.release()
+    return apply
 
 
 # ---------------------------------------------------------------------------

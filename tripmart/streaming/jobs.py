@@ -19,7 +19,7 @@ from tripmart.streaming.feed_stream import (batch_partitions, copy_free_batches,
                                             hourly_zone_counts, late_messages,
                                             merge_trip_batches, refresh_revenue_days,
                                             run_available, upsert_batches,
-                                            vehicle_sessions, zone_leaderboard,
+                                            vehicle_session_batches, zone_leaderboard,
                                             zone_trip_totals)
 
 FEED_FILES = "trip_feed*.parquet"
@@ -110,8 +110,11 @@ def feed_health_stream(spark, feed_folder, root, max_files=None) -> KeyedResultT
 
 
 def vehicle_sessions_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
-    return _upserted(spark, vehicle_sessions(_feed(spark, feed_folder, max_files)), root,
-                     "vehicle_sessions", ["vehicle_key", "session_start"])
+    table = KeyedResultTable(spark, f"{root}/vehicle_sessions", ["vehicle_key", "session_start"])
+    run_available(_feed(spark, feed_folder, max_files), f"{root}/_checkpoints/vehicle_sessions",
+                  batch_fn=vehicle_session_batches(spark, f"{root}/_state/vehicle_sessions",
+                                                   table, f"{root}/_staging/vehicle_sessions"))
+    return table
 
 
 # ---------------------------------------------------------------------------
