@@ -57,7 +57,8 @@ def daily_count_series(trips: DataFrame, first_run, last_run, clock: dt.datetime
 def daily_count_backfill(trips: DataFrame, table: str, first_run, last_run,
                          clock: dt.datetime | None = None) -> None:
     """Append the whole range to the daily series in one write."""
-    tables.append_table(daily_count_series(trips, first_run, last_run, clock), table)
+    tables.append_table(daily_count_series(trips, first_run, last_run, clock), table,
+                        tables.result_format(trips.sparkSession))
 
 
 def missing_business_days(series: DataFrame, first_run, last_run) -> DataFrame:

@@ -113,7 +113,8 @@ def publish_daily_count(trips: DataFrame, table: str = DAILY_SERIES_TABLE,
                         run_date: str | dt.date | None = None,
                         clock: dt.datetime | None = None) -> None:
     """Append the business day's count to the daily series; a rerun appends a second row."""
-    tables.append_table(daily_transaction_count(trips, run_date, clock), table)
+    tables.append_table(daily_transaction_count(trips, run_date, clock), table,
+                        tables.result_format(trips.sparkSession))
 
 
 TOP_FIVE_PICKUP_ZONES_SQL = """
@@ -144,7 +145,8 @@ def publish_top_zones(trips: DataFrame, table: str = LEADERBOARD_TABLE,
                       run_date: str | dt.date | None = None, n: int = 5,
                       clock: dt.datetime | None = None) -> None:
     """Replace the leaderboard table; the previous one stays readable until the new one is written."""
-    tables.replace_table(top_five_pickup_zones(trips, run_date, n, clock), table)
+    tables.replace_table(top_five_pickup_zones(trips, run_date, n, clock), table,
+                         tables.result_format(trips.sparkSession))
 
 
 ZONE_TRIP_COUNTS_SQL = """

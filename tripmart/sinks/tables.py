@@ -47,9 +47,28 @@ def describe_schema(df: DataFrame) -> DataFrame:
         rows, "position int, column_name string, data_type string, nullable boolean")
 
 
+def result_format(spark: SparkSession) -> str:
+    """Format of small result tables: Hive text where the session uses the Hive
+    catalog, so any Hive client can read them; Parquet otherwise."""
+    impl = spark.conf.get("spark.sql.catalogImplementation", "in-memory")
+    return "hive" if impl == "hive" else "parquet"
+
+
+def table_provider(spark: SparkSession, table: str) -> str:
+    """The storage format of an existing table (``parquet``, ``hive``, ...)."""
+    rows = (spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+            .where(F.col("col_name") == "Provider").collect())
+    return rows[0]["data_type"].lower() if rows else "parquet"
+
+
 def append_table(df: DataFrame, table: str, fmt: str = "parquet",
                  partition_by: list[str] | None = None) -> None:
-    """Append to a table, creating it if absent. Rerunning appends the rows again."""
+    """Append to a table, creating it in ``fmt`` if absent. Rerunning appends the rows again.
+
+    An existing table keeps its own format, whatever ``fmt`` says.
+    """
+    if table_exists(df.sparkSession, table):
+        fmt = table_provider(df.sparkSession, table)
     writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
