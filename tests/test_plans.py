@@ -52,3 +52,21 @@ def test_batch_reports_run_without_python_workers(spark, sf_small):
                A.weekday_hour_profile(raw)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_copy_removal_reduces_each_key_and_day_before_the_shuffle(spark, sf_small):
+    from tripmart.plans.feed import good_originals
+    from tripmart.sources.feed import read_feed
+    from tripmart.sources.files import dataset_path
+
+    df = good_originals(read_feed(spark, dataset_path(sf_small, "trip_feed")))
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    lines = buf.getvalue().splitlines()
+    partial = next(i for i, x in enumerate(lines) if "partial_min_by" in x)
+    final = next(i for i, x in enumerate(lines) if "min_by" in x and "partial_" not in x)
+    # Top-down: the final aggregate, a hash shuffle, then the map-side partial aggregate.
+    assert final < partial
+    assert any("Exchange hashpartitioning" in x for x in lines[final:partial])
+    assert not any("MergingSessions" in x or "EvalPython" in x for x in lines)
