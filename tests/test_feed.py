@@ -75,3 +75,42 @@ def test_merging_a_batch_twice_changes_nothing(spark, sf_small, scratch_dir):
     FD.merge_feed_batch(feed, table, None, None, f"{scratch_dir}/s2")
     twice = table.read().toPandas().sort_values("trip_uid").reset_index(drop=True)
     pd.testing.assert_frame_equal(once, twice)
+
+
+def test_a_merge_rewrites_only_the_dates_holding_its_trips(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    from tripmart.operators.upsert import TRIP_FIELDS, CurrentTripsTable
+
+    # Made-up typed messages: trips A and B first seen on different days.
+    def message(mid, uid, received, fare):
+        return (mid, received, "VH1", "trip_completed", 1, uid, 2,
+                dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 1, 9), 1, 2, 1, 1.0, fare,
+                0.0, fare, 1, None)
+
+    schema = ("message_id bigint, received_at timestamp_ntz, vehicle_key string, "
+              "event_type string, schema_version int, trip_uid string, VendorID int, "
+              "lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+              "PULocationID int, DOLocationID int, passenger_count bigint, trip_distance double, "
+              "fare_amount double, tip_amount double, total_amount double, payment_type bigint, "
+              "cbd_congestion_fee double")
+    table = CurrentTripsTable(spark, f"{scratch_dir}/table")
+    first = spark.createDataFrame([message(1, "A", dt.datetime(2024, 1, 1, 10), 10.0),
+                                   message(2, "B", dt.datetime(2024, 1, 5, 10), 20.0)], schema)
+    table.merge(first, f"{scratch_dir}/s1")
+
+    def files(day):
+        folder = f"{scratch_dir}/table/first_seen={day}"
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    day_a, day_b = files("2024-01-01"), files("2024-01-05")
+    # A later fare adjustment of trip B only: the folder of trip A must stay as it was.
+    adjust = spark.createDataFrame([message(3, "B", dt.datetime(2024, 1, 6, 10), 25.0)], schema)
+    table.merge(adjust, f"{scratch_dir}/s2")
+    assert files("2024-01-01") == day_a
+    assert files("2024-01-05") != day_b
+    rows = {r.trip_uid: r for r in table.read().collect()}
+    assert rows["A"].fare_amount == 10.0 and rows["A"].versions == 1
+    assert rows["B"].fare_amount == 25.0 and rows["B"].versions == 2
+    assert set(TRIP_FIELDS) <= set(rows["B"].asDict())

@@ -9,8 +9,13 @@ message never overwrites a newer one.
 
 The merge is a union plus one aggregate per trip (``max_by`` over a struct), so
 a hot trip collapses map-side; there is no per-trip collection of messages.
-The table is stored as Parquet partitioned by a hash bucket of ``trip_uid``;
-a batch rewrites only the buckets it touches.
+
+The table is Parquet partitioned by ``first_seen``, the arrival date of the
+first message merged for a trip. It never changes for a trip, and later
+versions of a trip arrive minutes to days after the first, so a batch
+rewrites only the few recent dates that hold its trips. Existing trips are
+located through two narrow columns (``trip_uid``, ``first_seen``); only the
+dates they live in are read whole.
 """
 
 from __future__ import annotations
@@ -24,43 +29,45 @@ TRIP_FIELDS = ("message_id", "received_at", "event_type", "VendorID", "lpep_pick
                "trip_distance", "fare_amount", "tip_amount", "total_amount", "payment_type",
                "cbd_congestion_fee")
 CURRENT_TRIP_COLUMNS = ("trip_uid", *TRIP_FIELDS, "versions")
-_STORED = (*CURRENT_TRIP_COLUMNS, "applied_through")
+_STORED = (*CURRENT_TRIP_COLUMNS, "applied_through", "first_received_at")
+
 
+def merge_trip_versions(before: DataFrame | None, applied: DataFrame | None,
+                        messages: DataFrame) -> DataFrame:
+    """Merge typed, de-duplicated messages into current-trip rows (only affected trips).
 
-def merge_trip_versions(current: DataFrame | None, messages: DataFrame) -> DataFrame:
-    """Merge typed, de-duplicated messages into current-trip rows (only affected trips)."""
+    ``before`` holds the stored rows of the trips the messages touch (or more),
+    ``applied`` their ``(trip_uid, applied_through)``.
+    """
     fresh = messages.select("trip_uid", *TRIP_FIELDS)
-    if current is not None:
-        applied = current.select("trip_uid", "applied_through")
+    if applied is not None:
         fresh = (fresh.join(applied, "trip_uid", "left")
                  .where(F.col("applied_through").isNull()
                         | (F.col("message_id") > F.col("applied_through")))
                  .drop("applied_through"))
     candidates = fresh.select("trip_uid", *TRIP_FIELDS, F.lit(1).cast("bigint").alias("n"),
-                              F.col("message_id").alias("applied_through"))
-    if current is not None:
+                              F.col("message_id").alias("applied_through"),
+                              F.col("received_at").alias("first_received_at"))
+    if before is not None:
         touched = candidates.select("trip_uid").distinct()
-        before = (current.join(touched, "trip_uid", "left_semi")
-                  .select("trip_uid", *TRIP_FIELDS, F.col("versions").alias("n"),
-                          "applied_through"))
-        candidates = candidates.unionByName(before)
+        candidates = candidates.unionByName(
+            before.join(touched, "trip_uid", "left_semi")
+            .select("trip_uid", *TRIP_FIELDS, F.col("versions").alias("n"), "applied_through",
+                    "first_received_at"))
     winner = F.max_by(F.struct(*TRIP_FIELDS), F.struct("received_at", "message_id"))
     merged = candidates.groupBy("trip_uid").agg(
         winner.alias("w"), F.sum("n").cast("bigint").alias("versions"),
-        F.max("applied_through").alias("applied_through"))
+        F.max("applied_through").alias("applied_through"),
+        F.min("first_received_at").alias("first_received_at"))
     return merged.select("trip_uid", *[F.col(f"w.{c}").alias(c) for c in TRIP_FIELDS],
-                         "versions", "applied_through")
-
-
-def bucket_of(trip_uid: str = "trip_uid", buckets: int = 64) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(trip_uid)), F.lit(buckets)).cast("int")
+                         "versions", "applied_through", "first_received_at")
 
 
 class CurrentTripsTable:
-    """A current-trips table at ``path`` (Parquet, partitioned by trip bucket)."""
+    """A current-trips table at ``path`` (Parquet, partitioned by ``first_seen`` date)."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -76,25 +83,40 @@ class CurrentTripsTable:
         return self.spark.read.parquet(self.path).select(*CURRENT_TRIP_COLUMNS)
 
     def merge(self, messages: DataFrame, staging_path: str) -> None:
-        """Merge a batch; rewrite only the touched buckets.
+        """Merge a batch; rewrite only the ``first_seen`` dates that hold its trips.
 
         The merged rows are staged first because they are computed from the
-        buckets they replace; a replay of the same batch recomputes the same
+        dates they replace; a replay of the same batch recomputes the same
         rows, so an interrupted merge is repaired by running it again.
         """
         current = self.read_stored()
-        merged = (merge_trip_versions(current, messages)
-                  .withColumn("bucket", bucket_of("trip_uid", self.buckets))
-                  .select(*_STORED, "bucket"))
+        messages = messages.persist()
+        before = applied = None
+        if current is not None:
+            # Locate the batch's trips through two narrow columns, then read
+            # whole rows only from the dates that hold them.
+            uids = messages.select("trip_uid").distinct()
+            hits = (current.select("trip_uid", "applied_through", "first_seen")
+                    .join(uids, "trip_uid", "left_semi"))
+            dates = [r[0] for r in hits.select("first_seen").distinct().collect()]
+            before = current.where(F.col("first_seen").isin(dates))
+            applied = hits.select("trip_uid", "applied_through")
+        merged = (merge_trip_versions(before, applied, messages)
+                  .withColumn("first_seen", F.to_date("first_received_at"))
+                  .select(*_STORED, "first_seen")).persist()
+        rows = merged
         if current is not None:
-            # A bucket is rewritten whole: carry over its trips this batch did not touch.
-            touched = merged.select("bucket").distinct()
-            untouched = (current.join(touched, "bucket", "left_semi")
+            # A date is rewritten whole: carry over its trips this batch did not touch.
+            touched = [r[0] for r in merged.select("first_seen").distinct().collect()]
+            untouched = (current.where(F.col("first_seen").isin(touched))
                          .join(merged.select("trip_uid"), "trip_uid", "left_anti"))
-            merged = merged.unionByName(untouched.select(*_STORED, "bucket"))
-        merged.write.mode("overwrite").parquet(staging_path)
+            rows = merged.unionByName(untouched.select(*_STORED, "first_seen"))
+        rows.write.mode("overwrite").parquet(staging_path)
+        merged.unpersist()
+        messages.unpersist()
         staged = self.spark.read.parquet(staging_path)
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            # One writer per bucket: each bucket folder gets one file per write.
-            (staged.select(*_STORED, "bucket").repartition("bucket").write
-             .mode("overwrite").partitionBy("bucket").parquet(self.path))
+            # Rebalance: adaptive execution sizes the write tasks per date, splitting
+            # large dates and packing small ones, so files are neither tiny nor huge.
+            (staged.select(*_STORED, "first_seen").hint("rebalance", "first_seen").write
+             .mode("overwrite").partitionBy("first_seen").parquet(self.path))
