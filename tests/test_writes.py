@@ -183,3 +183,15 @@ def test_curate_by_day_reload_is_idempotent_and_keeps_absent_days(spark, db):
     assert by_day.count() == 8
     assert by_day.where("pickup_date = DATE'2024-02-29'").count() == 1
     assert by_day.where("pickup_date IS NULL").count() == 1
+
+
+def test_republishing_stale_days_twice_finds_none_the_second_time(spark, db, sf_small):
+    from tripmart.sources.trips import curated_rows, raw_trips, transaction_history
+
+    table = f"{db}.daily_transaction"
+    tables.append_table(transaction_history(spark, sf_small), table, partition_by=["transaction_date"])
+    trips = curated_rows(raw_trips(spark, sf_small))
+    first = B.republish_stale_days(trips, table, dt.datetime(2024, 4, 1))
+    once = sorted(tuple(r) for r in spark.table(table).collect())
+    assert first and B.republish_stale_days(trips, table, dt.datetime(2024, 4, 1)) == []
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == once

@@ -280,6 +280,43 @@ def stale_daily_counts(trips: DataFrame, series: DataFrame, ts: str = PICKUP) ->
                     (n != F.col("stored_total")).alias("stale")))
 
 
+# The stored series after replacing exactly the stale days with fresh counts.
+REPUBLISH_STALE_DAYS_SQL = """
+WITH latest AS (
+  SELECT transaction_date, arg_max(total_transactions, calculated_at) AS stored_total
+  FROM transaction_history GROUP BY transaction_date),
+fresh AS (
+  SELECT strftime(CAST(lpep_pickup_datetime AS DATE), '%Y-%m-%d') AS transaction_date,
+         count(*) AS n
+  FROM taxi_trips WHERE VendorID = 2 AND lpep_pickup_datetime IS NOT NULL GROUP BY ALL),
+stale AS (
+  SELECT l.transaction_date, coalesce(f.n, 0) AS n
+  FROM latest l LEFT JOIN fresh f USING (transaction_date)
+  WHERE coalesce(f.n, 0) <> l.stored_total)
+SELECT transaction_date, total_transactions, calculated_at FROM transaction_history
+WHERE transaction_date NOT IN (SELECT transaction_date FROM stale)
+UNION ALL
+SELECT transaction_date, n, '2024-04-01 00:00:00' FROM stale
+"""
+
+
+def republish_stale_days(trips: DataFrame, table: str,
+                         clock: dt.datetime | None = None) -> list[str]:
+    """Recount and replace the days of a stored series whose latest count is stale.
+
+    The series must be partitioned by ``transaction_date``. Only stale days
+    are rewritten (one fresh row each); every other day keeps its rows,
+    duplicates included. Returns the days replaced; a second run finds none.
+    """
+    series = trips.sparkSession.table(table)
+    stale = stale_daily_counts(trips, series).where(F.col("stale"))
+    # One row per stale business day: bounded by the length of the series.
+    days = sorted(r[0] for r in stale.select("transaction_date").collect())
+    if days:
+        daily_count_republish(trips, table, days, clock)
+    return days
+
+
 # ---------------------------------------------------------------------------
 # Runs on a data folder
 
@@ -330,3 +367,12 @@ def run_history_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stale_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_daily_counts(curated_rows(raw_trips(spark, data_dir)),
                               transaction_history(spark, data_dir))
+
+
+def run_republish_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = in_db(run_database(spark), DAILY_SERIES_TABLE)
+    tables.append_table(transaction_history(spark, data_dir), table,
+                        partition_by=["transaction_date"])
+    trips = curated_rows(raw_trips(spark, data_dir))
+    republish_stale_days(trips, table, run_clock(LAST_RUN_DATE))
+    return spark.table(table).select(*SERIES_COLUMNS)
