@@ -59,6 +59,9 @@ class KeyedResultTable:
             rows = updates.unionByName(kept.select(*columns))
         rows.write.mode("overwrite").parquet(staging_path)
         staged = self.spark.read.parquet(staging_path)
+        if self.partition_col:
+            # Size write tasks per partition value, so each folder gets few files.
+            staged = staged.hint("rebalance", self.partition_col)
         writer = staged.write.mode("overwrite")
         if self.partition_col:
             with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):

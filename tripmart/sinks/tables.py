@@ -69,6 +69,9 @@ def append_table(df: DataFrame, table: str, fmt: str = "parquet",
     """
     if table_exists(df.sparkSession, table):
         fmt = table_provider(df.sparkSession, table)
+    if partition_by:
+        # Size write tasks per partition value, so each folder gets few files.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -166,7 +169,8 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     if not parts:
         raise ValueError(f"{table} is not partitioned; refusing a partition overwrite")
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        df.select(*target.columns).write.insertInto(table, overwrite=True)
+        (df.select(*target.columns).hint("rebalance", *parts).write
+         .insertInto(table, overwrite=True))
 
 
 def row_count_of(df: DataFrame) -> DataFrame:

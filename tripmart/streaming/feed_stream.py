@@ -339,8 +339,11 @@ def batch_partitions(path: str, partition_by: tuple[str, ...] = ()
     commits, so a failed write leaves nothing to read.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if partition_by:
+            # Size write tasks per partition value, so each folder gets few files.
+            rows = rows.hint("rebalance", *partition_by)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id").parquet(path))
     return apply
 
