@@ -6,7 +6,7 @@ hot group never needs its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripmart.functions.dates import month_text
 from tripmart.functions.timestamps import seconds_between
@@ -48,11 +48,15 @@ def heavy_hitter_zones(raw: DataFrame, share: float = 0.05) -> DataFrame:
     """Pick-up zones holding at least ``share`` of all trips.
 
     Counts per zone are exact: the partial aggregate already reduces each task
-    to one row per zone, so no sketch is needed. The total is a scalar subquery.
+    to one row per zone, so no sketch is needed. The total is the sum of the
+    per-zone counts, so the trips are scanned once; the window over it sees
+    one row per zone.
     """
-    total = raw.select(F.count(F.lit(1))).scalar()
     counts = count_by(raw, [PICKUP_ZONE], "est_trips")
-    return counts.where(F.col("est_trips") >= F.lit(share) * total)
+    total = F.sum("est_trips").over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+            .where(F.col("est_trips") >= F.lit(share) * F.col("_total"))
+            .drop("_total"))
 
 
 def sampled_trips(raw: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
