@@ -93,6 +93,18 @@ class BatchSnapshots:
                 return self._snapshot(i)
         return None
 
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Cache ``df`` until ``release``: it is read several times within one batch."""
+        self.release()
+        self._held = df.persist()
+        return self._held
+
+    def release(self) -> None:
+        """Drop what the last batch cached."""
+        if getattr(self, "_held", None) is not None:
+            self._held.unpersist()
+        self._held = None
+
     def prior(self, batch_id: int) -> DataFrame | None:
         path = self._latest_before(batch_id)
         return self.spark.read.parquet(path) if path is not None else None
@@ -112,7 +124,8 @@ class CopyFilter(BatchSnapshots):
     def originals(self, good: DataFrame, batch_id: int) -> DataFrame:
         """Messages of ``good`` (which carries ``payload_hash``) that are not copies.
 
-        Writes this batch's snapshot; ``good`` should be persisted by the caller.
+        Writes this batch's snapshot; ``good`` should be persisted by the caller,
+        and ``release`` called once the result has been used.
         """
         first = F.min_by(F.struct(*TRIP_MESSAGE_COLUMNS), F.col("message_id"))
         rows = (good.groupBy(*_COPY_KEY, F.to_date("received_at").alias("_day"))
@@ -123,6 +136,7 @@ class CopyFilter(BatchSnapshots):
             rows = rows.unionByName(prior.select(
                 *_COPY_KEY, F.col("last_arrival").alias("_from"),
                 F.col("last_arrival").alias("_to")), allowMissingColumns=True)
+        rows = self.hold(rows)
         newest = rows.agg(F.max("_to")).first()[0]
         keep = (F.col("last_arrival") >= F.lit(newest - dt.timedelta(days=1) - self.lateness)
                 if newest is not None else F.lit(True))
@@ -145,6 +159,7 @@ def copy_free_batches(spark: SparkSession, state_root: str,
                 sink(trips, batch_id)
             finally:
                 trips.unpersist()
+                copies.release()
         finally:
             good.unpersist()
     return apply
@@ -190,14 +205,6 @@ _SESSION_SLOT_MINUTES = 30
 class VehicleSessions(BatchSnapshots):
     """Sessions of each vehicle's messages, updated per micro-batch."""
 
-    _held: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the cached sessions of the last batch."""
-        if self._held is not None:
-            self._held.unpersist()
-            self._held = None
-
     def touched(self, feed: DataFrame, batch_id: int) -> DataFrame:
         """``(vehicle_key, session_start, session_end, message_count)`` of sessions with
         messages in this batch, as they stand after it. Writes this batch's snapshot."""
@@ -219,8 +226,8 @@ class VehicleSessions(BatchSnapshots):
                     .agg(F.min("_start").alias("session_start"),
                          F.max("_to").alias("last_arrival"),
                          F.sum("_n").cast("bigint").alias("message_count"),
-                         F.max("_fresh").alias("_fresh"))).persist()
-        self._held = sessions
+                         F.max("_fresh").alias("_fresh")))
+        sessions = self.hold(sessions)
         newest = sessions.agg(F.max("last_arrival")).first()[0]
         latest = F.max_by(F.struct("session_start", "last_arrival", "message_count"),
                           F.col("last_arrival"))
