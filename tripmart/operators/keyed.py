@@ -46,18 +46,29 @@ class KeyedResultTable:
         return self.spark.read.parquet(self.path) if path_exists(self.spark, self.path) else None
 
     def upsert(self, updates: DataFrame, staging_path: str) -> None:
+        """Replace the rows of the keys in ``updates``; other keys keep their rows.
+
+        With a partition column only the partitions holding updated keys are
+        read and rewritten; their values are listed first (one row per
+        partition value) so that the read is pruned to them.
+        """
         current = self.read()
+        updates = updates.persist()
         columns = updates.columns
         rows = updates
         if current is not None:
             scope = current
             if self.partition_col:
-                touched = updates.select(self.partition_col).distinct()
-                scope = current.join(touched, self.partition_col, "left_semi")
+                part = F.col(self.partition_col)
+                values = [r[0] for r in updates.select(part).distinct().collect()]
+                known = [v for v in values if v is not None]
+                scope = current.where(part.isin(known) | (part.isNull() if None in values
+                                                          else F.lit(False)))
             keys = updates.select(*self.keys).distinct()
             kept = scope.join(keys, null_safe_match(scope, keys, self.keys), "left_anti")
             rows = updates.unionByName(kept.select(*columns))
         rows.write.mode("overwrite").parquet(staging_path)
+        updates.unpersist()
         staged = self.spark.read.parquet(staging_path)
         if self.partition_col:
             # Size write tasks per partition value, so each folder gets few files.

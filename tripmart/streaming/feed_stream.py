@@ -206,8 +206,9 @@ class VehicleSessions(BatchSnapshots):
     """Sessions of each vehicle's messages, updated per micro-batch."""
 
     def touched(self, feed: DataFrame, batch_id: int) -> DataFrame:
-        """``(vehicle_key, session_start, session_end, message_count)`` of sessions with
-        messages in this batch, as they stand after it. Writes this batch's snapshot."""
+        """``(vehicle_key, session_start, session_end, message_count, session_date)`` of
+        sessions with messages in this batch, as they stand after it. Writes this batch's
+        snapshot. A session's start, and so its date, never changes."""
         chunks = (feed.where(F.col("vehicle_key").isNotNull())
                   .groupBy("vehicle_key",
                            slot_of("received_at", _SESSION_SLOT_MINUTES).alias("_slot"))
@@ -239,7 +240,7 @@ class VehicleSessions(BatchSnapshots):
         return sessions.where(F.col("_fresh")).select(
             "vehicle_key", "session_start",
             (F.col("last_arrival") + F.expr(f"INTERVAL {SESSION_GAP}")).alias("session_end"),
-            "message_count")
+            "message_count", F.to_date("session_start").alias("session_date"))
 
 
 def vehicle_session_batches(spark: SparkSession, state_root: str, table: KeyedResultTable,

@@ -110,7 +110,8 @@ def feed_health_stream(spark, feed_folder, root, max_files=None) -> KeyedResultT
 
 
 def vehicle_sessions_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
-    table = KeyedResultTable(spark, f"{root}/vehicle_sessions", ["vehicle_key", "session_start"])
+    table = KeyedResultTable(spark, f"{root}/vehicle_sessions", ["vehicle_key", "session_start"],
+                             "session_date")
     run_available(_feed(spark, feed_folder, max_files), f"{root}/_checkpoints/vehicle_sessions",
                   batch_fn=vehicle_session_batches(spark, f"{root}/_state/vehicle_sessions",
                                                    table, f"{root}/_staging/vehicle_sessions"))
