@@ -90,30 +90,35 @@ class CurrentTripsTable:
         rows, so an interrupted merge is repaired by running it again.
         """
         current = self.read_stored()
-        messages = messages.persist()
         before = applied = None
+        cached: list[DataFrame] = []
         if current is not None:
+            # Several actions read the batch and the located trips: keep them.
+            messages = messages.persist()
             # Locate the batch's trips through two narrow columns, then read
             # whole rows only from the dates that hold them.
             uids = messages.select("trip_uid").distinct()
             hits = (current.select("trip_uid", "applied_through", "first_seen")
-                    .join(uids, "trip_uid", "left_semi"))
+                    .join(uids, "trip_uid", "left_semi")).persist()
+            cached += [messages, hits]
             dates = [r[0] for r in hits.select("first_seen").distinct().collect()]
             before = current.where(F.col("first_seen").isin(dates))
             applied = hits.select("trip_uid", "applied_through")
         merged = (merge_trip_versions(before, applied, messages)
                   .withColumn("first_seen", F.to_date("first_received_at"))
-                  .select(*_STORED, "first_seen")).persist()
+                  .select(*_STORED, "first_seen"))
         rows = merged
         if current is not None:
+            merged = merged.persist()
+            cached.append(merged)
             # A date is rewritten whole: carry over its trips this batch did not touch.
             touched = [r[0] for r in merged.select("first_seen").distinct().collect()]
             untouched = (current.where(F.col("first_seen").isin(touched))
                          .join(merged.select("trip_uid"), "trip_uid", "left_anti"))
             rows = merged.unionByName(untouched.select(*_STORED, "first_seen"))
         rows.write.mode("overwrite").parquet(staging_path)
-        merged.unpersist()
-        messages.unpersist()
+        for df in cached:
+            df.unpersist()
         staged = self.spark.read.parquet(staging_path)
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             # Rebalance: adaptive execution sizes the write tasks per date, splitting
