@@ -70,3 +70,13 @@ def test_copy_removal_reduces_each_key_and_day_before_the_shuffle(spark, sf_smal
     assert final < partial
     assert any("Exchange hashpartitioning" in x for x in lines[final:partial])
     assert not any("MergingSessions" in x or "EvalPython" in x for x in lines)
+
+
+def test_heavy_hitters_scan_the_trips_once(spark, sf_small):
+    from tripmart.plans.approximate import heavy_hitter_zones
+
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        heavy_hitter_zones(raw_trips(spark, sf_small)).explain()
+    # The total comes from the per-zone counts, not from a second read of the trips.
+    assert buf.getvalue().count("FileScan parquet") == 1
