@@ -197,3 +197,16 @@ def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     found = exact_duplicates(read_documents(spark, data_dir))
     return found.select("doc_id", "keep_id", "group_size", "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, all columns kept.
+
+    Rows without a ``doc_id`` cannot be told apart and stay.
+    """
+    found = saved(exact_duplicates(docs).where("NOT kept").select("doc_id", "keep_id"), "copies")
+    gone = found.select("doc_id").distinct()
+    # Where a whole row is repeated, one of the rows with this id has to stay.
+    repeated = found.where("doc_id = keep_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns).unionByName(
+        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))

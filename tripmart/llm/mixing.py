@@ -159,3 +159,15 @@ def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_copies(read_documents(spark, data_dir))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with every row as often as ``mix_copies`` says, all columns kept.
+
+    Of rows that share a ``doc_id``, each gets the most copies any of them was given.
+    """
+    copies = saved(mix_copies(docs, **options).where("copies > 0").groupBy("doc_id")
+                   .agg(F.max("copies").alias("n_taken")), "copies")
+    taken = docs.join(copies, "doc_id")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("n_taken").cast("int")))
+                        .alias("n_copy")).select(docs.columns)

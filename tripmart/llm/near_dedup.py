@@ -214,11 +214,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFram
     bands = F.transform(F.sequence(F.lit(0), F.lit(rule.bands - 1)), lambda i: F.xxhash64(
         i, F.slice("signature", i * BAND_ROWS + 1, BAND_ROWS)))
     banded = classes.select("node", F.explode(bands).alias("bucket"))
-    leaders = saved(banded.groupBy("bucket").agg(F.min("node").alias("leader"),
-                                                 F.count("*").alias("n"))
-                    .where("n > 1").select(F.col("bucket").alias("at"), "leader"), "leaders")
-    shared = saved(banded.join(leaders, F.col("bucket") == F.col("at"))
-                   .select("bucket", "node", "leader"), "shared_buckets")
+    shared = _with_leaders(banded)
     found = None
     pairs = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
     for step in ("leaders", "others"):
@@ -238,6 +234,25 @@ def near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFram
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _with_leaders(banded: DataFrame) -> DataFrame:
+    """Saved ``(bucket, node, leader)`` for the buckets that hold several nodes.
+
+    The leader shares most buckets with most nodes. Of a text and its edited
+    copies this is the text itself, which is more like each copy than the
+    copies are like each other.
+    """
+    sizes = saved(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+                  .select(F.col("bucket").alias("at"), "n"), "bucket_sizes")
+    shared = saved(banded.join(sizes, F.col("bucket") == F.col("at")).drop("at"), "bucket_nodes")
+    company = saved(shared.groupBy("node").agg(F.sum("n").alias("company"))
+                    .withColumnRenamed("node", "of"), "company")
+    leaders = saved(shared.join(company, F.col("node") == F.col("of")).groupBy("bucket").agg(
+        F.max(F.struct("company", (-F.col("node")).alias("first"))).alias("top"))
+        .select(F.col("bucket").alias("at"), (-F.col("top.first")).alias("leader")), "leaders")
+    return saved(shared.join(leaders, F.col("bucket") == F.col("at"))
+                 .select("bucket", "node", "leader"), "shared_buckets")
+
+
 def _unconnected_pairs(shared: DataFrame, joined: DataFrame) -> DataFrame:
     """Pairs in a bucket that no link connects yet, but for those with the leader."""
     def component(column: str, name: str) -> DataFrame:
@@ -258,3 +273,10 @@ def _unconnected_pairs(shared: DataFrame, joined: DataFrame) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_duplicates(read_documents(spark, data_dir), Similarity(width=3, percent=85))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def without_near_copies(docs: DataFrame, rule: Similarity | None = None) -> DataFrame:
+    """``docs`` with the smallest ``doc_id`` of each group of near duplicates, all columns kept."""
+    gone = saved(near_duplicates(docs, rule).where("doc_id <> component_id").select("doc_id")
+                 .distinct(), "near_copies")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

@@ -125,6 +125,11 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
     return score.asNondeterministic()(text)
 
 
+def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``THRESHOLD`` or more, all columns kept."""
+    return docs.where(quality_score("text", model) >= THRESHOLD)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs``."""
     scored = docs.select("doc_id", quality_score("text", fit_quality(docs, labels)).alias("score"))
