@@ -167,7 +167,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Of rows that share a ``doc_id``, each gets the most copies any of them was given.
     """
     copies = saved(mix_copies(docs, **options).where("copies > 0").groupBy("doc_id")
-                   .agg(F.max("copies").alias("n_taken")), "copies")
-    taken = docs.join(copies, "doc_id")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("n_taken").cast("int")))
-                        .alias("n_copy")).select(docs.columns)
+                   .agg(F.max("copies").cast("int").alias("n")), "copies")
+    taken = docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id") == F.col("doc_id"))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "n"))).select("doc.*")
