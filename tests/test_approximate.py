@@ -77,3 +77,12 @@ def test_sample_is_reproducible_and_sized(spark, odd_dir, trips):
     assert rows_a == sorted(map(tuple, b.collect()), key=str)
     n = len(trips)
     assert abs(len(rows_a) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf_small):
+    first = sorted(map(str, X.run_sampled_trips(spark, sf_small).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert sorted(map(str, X.run_sampled_trips(spark, sf_small).collect())) == first
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

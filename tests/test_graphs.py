@@ -90,3 +90,10 @@ def test_zone_route_components_match_union_find(spark, sf_small, min_trips):
     got = {r.location_id: r.component_id
            for r in G.zone_route_components(raw_trips(spark, sf_small), min_trips).collect()}
     assert got == want
+
+
+def test_unfinished_iterations_raise(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(6)], "a bigint, b bigint")
+    nodes = spark.range(7).withColumnRenamed("id", "node")
+    with pytest.raises(RuntimeError, match="not complete after 2"):
+        connected_components(nodes, links, max_iterations=2)

@@ -46,3 +46,14 @@ def test_reruns_load_each_delivery_once(spark, scratch_dir):
     want = raw[raw.VendorID == 2]
     assert len(loaded) == len(want) == len(again)
     assert _multiset(loaded) == _multiset(want) == _multiset(again)
+
+
+def test_a_table_may_be_a_folder_of_part_files(spark, scratch_dir):
+    raw = pd.read_parquet(str(data_root() / "odd" / "taxi_trips.parquet"))
+    os.makedirs(f"{scratch_dir}/raw/taxi_trips.parquet")
+    for i, rows in enumerate(np.array_split(np.arange(len(raw)), 2)):
+        raw.iloc[rows].to_parquet(f"{scratch_dir}/raw/taxi_trips.parquet/part-{i}.parquet", index=False)
+    incremental_raw_load(spark, f"{scratch_dir}/raw", f"{scratch_dir}/curated", f"{scratch_dir}/ck",
+                         "taxi_trips*.parquet")
+    loaded = spark.read.parquet(f"{scratch_dir}/curated").toPandas()
+    assert _multiset(loaded) == _multiset(raw[raw.VendorID == 2])

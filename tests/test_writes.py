@@ -195,3 +195,10 @@ def test_republishing_stale_days_twice_finds_none_the_second_time(spark, db, sf_
     once = sorted(tuple(r) for r in spark.table(table).collect())
     assert first and B.republish_stale_days(trips, table, dt.datetime(2024, 4, 1)) == []
     assert sorted(tuple(r) for r in spark.table(table).collect()) == once
+
+
+def test_export_round_trip_keeps_empty_texts_and_line_breaks(spark, scratch_dir):
+    rows = [(1, ""), (2, None), (3, "two\nlines"), (4, " spaces "), (None, 'a "quote", and comma')]
+    df = spark.createDataFrame(rows, "id bigint, note string")
+    csv_sink.export_csv(df, f"{scratch_dir}/texts")
+    assert set(map(tuple, csv_sink.read_csv(spark, f"{scratch_dir}/texts", df.schema).collect())) == set(rows)

@@ -27,7 +27,8 @@ def random_walk_rank(edges: DataFrame, damping: float = 0.85, tolerance: float =
     its out-edges in proportion to weight; nodes without out-edges spread
     theirs evenly over all nodes; every node also receives ``(1 - damping)/n``.
     Scores sum to 1. Iterates until no score changes by more than
-    ``tolerance`` (the remaining error is below ``tolerance * damping / (1 - damping)``).
+    ``tolerance`` (the remaining error is below ``tolerance * damping / (1 - damping)``),
+    and raises an error if that takes more than ``max_iterations`` rounds.
 
     Each round caches the score vector; the mass of nodes without out-edges is
     one scalar aggregate over it. Lineage is cut with a checkpoint every
@@ -65,8 +66,8 @@ def random_walk_rank(edges: DataFrame, damping: float = 0.85, tolerance: float =
         scores.unpersist()
         scores = fresh
         if change is not None and change <= tolerance:
-            break
-    return scores.select("node", "score")
+            return scores.select("node", "score")
+    raise RuntimeError(f"scores still change by {change} after {max_iterations} rounds")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame,
@@ -74,7 +75,8 @@ def connected_components(nodes: DataFrame, links: DataFrame,
     """``(node, component)``: the smallest node id reachable through ``links`` (``a``, ``b``).
 
     Labels propagate along both directions of every link until no label
-    shrinks; the number of rounds is the largest component's diameter.
+    shrinks; the number of rounds is the largest component's diameter. More
+    than ``max_iterations`` raise an error.
     """
     shared_root(nodes.sparkSession)
     both = (links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
@@ -90,5 +92,5 @@ def connected_components(nodes: DataFrame, links: DataFrame,
                    .where(F.col("component") < F.col("old")).limit(1).count())
         labels = fresh
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components are not complete after {max_iterations} rounds")

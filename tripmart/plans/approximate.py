@@ -60,8 +60,13 @@ def heavy_hitter_zones(raw: DataFrame, share: float = 0.05) -> DataFrame:
 
 
 def sampled_trips(raw: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; same seed and input, same rows."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``; same seed and files, same rows.
+
+    The draw depends on the row's place in its file, so it is the same however
+    the files are split into tasks. ``raw`` is a scan of files.
+    """
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return raw.where(F.pmod(draw, F.lit(10**9)) < F.lit(int(fraction * 10**9)))
 
 
 def approx_duration_median_by_zone(raw: DataFrame) -> DataFrame:

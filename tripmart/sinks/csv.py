@@ -34,5 +34,10 @@ def export_csv_sorted(df: DataFrame, path: str, keys: list[str]) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back with its declared schema (no inference)."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read an export back with its declared schema (no inference).
+
+    Texts may hold line breaks. A missing value is told from an empty text by a
+    null marker that no text contains.
+    """
+    return (spark.read.options(**CSV_OPTIONS, multiLine="true", nullValue="\x00null\x00")
+            .schema(schema).csv(path))

@@ -67,11 +67,15 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed folder as a stream of new files, with the declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    """The feed as a stream of new files, with the declared schema.
+
+    ``file_glob`` names the entries of ``folder`` that hold the feed: files, or
+    folders of part files.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def _time_ok(text: Column) -> Column:

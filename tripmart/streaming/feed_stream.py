@@ -34,7 +34,6 @@ from tripmart.sources.files import spread_small_input
 
 # Arrival order is nearly monotone; rows more than this behind the newest arrival
 # of an earlier micro-batch are late for the stateful operators.
-ARRIVAL_LATENESS = "10 minutes"
 # A completed trip counts for its pick-up date when at most this late.
 PICKUP_LATENESS = "7 days"
 
@@ -288,16 +287,16 @@ def zone_trip_totals(feed: DataFrame) -> DataFrame:
 
 
 def feed_health_by_hour(feed: DataFrame) -> DataFrame:
-    """Per arrival hour: messages, bad messages and the worst delivery lag in seconds."""
+    """Per arrival hour: messages, bad messages and the worst delivery lag in seconds.
+
+    Every message counts, however late its file arrives: the state is one row per hour.
+    """
     rows = with_reason(feed)
     dropoff = F.to_timestamp_ntz(F.get_json_object("payload", "$.lpep_dropoff_datetime"),
                                  F.lit("yyyy-MM-dd HH:mm:ss"))
     lag = F.when(F.col("reason").isNull() & (F.col("event_type") == "trip_completed"),
                  whole_seconds_between(dropoff, F.col("received_at")))
-    return (rows.withColumn("_arrival", _event_time("received_at"))
-            .withWatermark("_arrival", ARRIVAL_LATENESS)
-            .groupBy(F.window("_arrival", "1 hour"),
-                     hour_start("received_at").alias("window_start"))
+    return (rows.groupBy(hour_start("received_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("message_count"),
                  F.count_if(F.col("reason").isNotNull()).alias("bad_count"),
                  F.max(lag).alias("max_lag_seconds"))

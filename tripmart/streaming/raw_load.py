@@ -22,12 +22,15 @@ RAW_FILES = "taxi_trips*.parquet"
 def incremental_raw_load(spark: SparkSession, raw_folder: str, table_path: str,
                          checkpoint: str, file_glob: str = "*.parquet",
                          vendor: int = CURATED_VENDOR, max_files: int | None = None) -> None:
-    """Load the raw files not loaded before into the curated table at ``table_path``."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(raw_folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Load the raw files not loaded before into the curated table at ``table_path``.
+
+    ``file_glob`` names the entries of ``raw_folder`` to load: files, or folders of part files.
+    """
+    raw_files = f"{raw_folder.rstrip('/')}/{file_glob}"
+    reader = spark.readStream.schema(spark.read.parquet(raw_files).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    rows = curated_table_rows(reader.parquet(raw_folder), vendor)
+    rows = curated_table_rows(reader.parquet(raw_files), vendor)
     run_available(rows, checkpoint, path=table_path)
 
 
