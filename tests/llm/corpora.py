@@ -29,3 +29,15 @@ def random_documents(seed: int, count: int = 60) -> list[tuple[int, str]]:
     draw = random.Random(seed)
     pool = [" ".join(draw.choices("abcdefgh", k=draw.randint(5, 60))) for _ in range(8)]
     return [(i, " ".join(draw.choices(pool, k=draw.randint(0, 4)))) for i in range(count)]
+
+
+def edited_copies(seed: int, count: int = 250) -> list[tuple[int, str]]:
+    """Copies of one text with up to nine edits, many of them just too far from it to be similar."""
+    draw, found = random.Random(seed), []
+    for i in range(count):
+        words = [f"w{k}" for k in range(80)]
+        for _ in range(draw.randint(0, 9)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randint(0, 1)] = draw.choice([[], [f"x{draw.randrange(40)}"]])
+        found.append((i, " ".join(words)))
+    return found

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpora import TEXTS, random_documents
+from tests.llm.corpora import TEXTS, edited_copies, random_documents
 from tripmart.llm import bpe, embedding_dedup, exact_dedup, mixing, quality, sharding
 from tripmart.llm.licences import evaluate
 from tripmart.llm.near_dedup import Similarity, near_duplicates
@@ -54,13 +54,13 @@ def test_cuckoo_index_follows_inserts_and_deletes():
     assert index.count == len(plain)
 
 
-def test_near_duplicates_are_those_of_all_pairs(spark):
-    docs = random_documents(3)
-    rule = Similarity(width=2, percent=70)
+@pytest.mark.parametrize(("docs", "percent"), [(random_documents(3), 70), (edited_copies(3), 80)])
+def test_near_duplicates_are_those_of_all_pairs(spark, docs, percent):
+    rule = Similarity(width=2, percent=percent)
     sets = {i: {tuple(t.split()[k:k + 2]) for k in range(max(len(t.split()) - 1, 1))} if t else set()
             for i, t in docs}
     links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and sets[b]
-             and 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b])]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     found = near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), rule).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == smallest_reachable(sets, links)
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}

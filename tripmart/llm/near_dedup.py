@@ -8,7 +8,10 @@ dropped. The full sets of the survivors decide.
 
 Within a band's bucket every class is first compared with one leader only.
 Classes that are connected by then need no further comparison, so a bucket with
-a million near copies costs a million comparisons, not their square.
+a million near copies costs a million comparisons, not their square. Where many
+classes stay apart from the leader, the bucket is dealt anew by the shingles in
+which its classes differ from the leader: two that are similar to each other,
+though not both to the leader, must share some of these.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripmart.llm.common import read_documents, saved
 from tripmart.llm.components import connected
@@ -29,6 +32,11 @@ BAND_ROWS = 6
 # Chance that a pair right at the threshold shares no band, or is dropped by its signature.
 MISS = 1e-4
 BATCH = 24
+# Classes of a bucket, apart from its leader, that are compared with all others there; where
+# there are more, the bucket is dealt anew.
+APART = 8
+# A shingle that this share of a leader's bucket mates add is common, and no reason to compare them.
+COMMON = 1 / 8
 
 PRIME = np.uint64(0x100000001B3)
 INVERSE = np.uint64(pow(0x100000001B3, -1, 2**64))
@@ -162,9 +170,8 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, rule: Similarity) -> Data
     return saved(pairs.mapInArrow(_by_batch(work), "a bigint, b bigint"), "likely_pairs")
 
 
-def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame,
-                  rule: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def with_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """``pairs`` with the sorted shingle sets ``one`` and ``two`` of their sides ``a`` and ``b``."""
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
               .join(classes.select("node", "first_id", "set_key"), "node"))
 
@@ -181,21 +188,100 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame,
                  .select("node", "set_key", "text")
                  .mapInArrow(_by_batch(gather), "of bigint, shingles binary")
                  .dropDuplicates(["of"]), "shingle_sets")
+    for side, name in (("a", "one"), ("b", "two")):
+        pairs = pairs.join(sets.withColumnRenamed("shingles", name),
+                           F.col(side) == F.col("of")).drop("of")
+    return pairs
+
+
+def _sets_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for pair in zip(batch.column("one"), batch.column("two"), strict=True):
+        yield tuple(np.frombuffer(x.as_buffer(), np.uint64) for x in pair)
+
 
+def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame,
+                  rule: Similarity) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         good = []
-        for i, (one, two) in enumerate(zip(batch.column("one"), batch.column("two"), strict=True)):
-            one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
+        for i, (one, two) in enumerate(_sets_of(batch)):
             both = np.sort(np.concatenate([one, two]), kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             if 100 * common >= rule.percent * (len(both) - common):
                 good.append(i)
         return batch.select(["a", "b"]).take(pa.array(good, pa.int64()))
 
-    for side, name in (("a", "one"), ("b", "two")):
-        pairs = pairs.join(sets.withColumnRenamed("shingles", name),
-                           F.col(side) == F.col("of")).drop("of")
-    return saved(pairs.mapInArrow(_by_batch(compare), "a bigint, b bigint"), "similar_pairs")
+    return saved(with_sets(pairs, classes, docs, rule)
+                 .mapInArrow(_by_batch(compare), "a bigint, b bigint"), "similar_pairs")
+
+
+def differences(leader: np.ndarray, other: np.ndarray, apart: bool, percent: int) -> dict:
+    """How a set differs from its bucket's leader, and what that asks of sets similar to it.
+
+    Let ``h = (100 * missing + percent * added) / (100 + percent)`` for a set
+    that lacks and adds so many of the leader's shingles, and ``s = (100 -
+    percent) * size / (100 + percent)`` for the leader's size. Two sets are
+    similar exactly if they share ``h1 + h2 - s`` of these differences or more;
+    a set is similar to the leader if ``h <= s``. So a set that is not shares
+    ``h1 - s`` or more with any that it is similar to, and more than ``h2``.
+
+    ``least`` is the number that must be shared with any set to be found;
+    ``need`` is ``2 * h - s`` times ``100 + percent``; ``sketch`` has a bit for
+    each difference, by its last eight bits.
+    """
+    differ = np.setxor1d(leader, other, assume_unique=True)
+    lacks = np.isin(differ, leader, assume_unique=True)
+    h = 100 * int(lacks.sum()) + percent * int((~lacks).sum())
+    s = (100 - percent) * len(leader)
+    bits = np.zeros(256, bool)
+    bits[(differ & np.uint64(255)).astype(np.int64)] = True
+    return {"added": differ[~lacks].view(np.int64), "missing": differ[lacks].view(np.int64),
+            "least": max(1, -(-(h - s if apart else h + 1) // (100 + percent))),
+            "need": 2 * h - s, "sketch": np.packbits(bits).view(np.int64)}
+
+
+def dealt_by_differences(crowded: DataFrame, classes: DataFrame, docs: DataFrame,
+                         rule: Similarity) -> DataFrame:
+    """``crowded (a, b, apart)``, leaders with their bucket mates, in new and smaller buckets.
+
+    Each bucket is a difference from a leader. If all follow one order, two
+    sets that share ``least`` differences share one before the last ``least -
+    1`` of both, so a node needs no buckets for these. Common shingles come
+    last. Returns ``node, bucket, n_differ, need, sketch``, without the buckets
+    in which no node is apart from the old leader.
+    """
+    fields = ("added array<bigint>, missing array<bigint>, least bigint, need bigint, "
+              "sketch array<bigint>")
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [differences(one, two, apart.as_py(), rule.percent)
+                 for (one, two), apart in zip(_sets_of(batch), batch.column("apart"), strict=True)]
+        columns = {c: batch.column(c) for c in ("a", "b", "apart")}
+        for name, kind in (f.split(" ") for f in fields.split(", ")):
+            columns[name] = pa.array([f[name] for f in found],
+                                     pa.int64() if kind == "bigint" else pa.list_(pa.int64()))
+        return pa.record_batch(columns)
+
+    found = saved(with_sets(crowded, classes, docs, rule).mapInArrow(
+        _by_batch(work), f"a bigint, b bigint, apart boolean, {fields}"), "differences")
+    mates = found.groupBy("a").agg(F.count("*").alias("mates")).withColumnRenamed("a", "of")
+    common = (found.select("a", F.explode("added").alias("shingle")).groupBy("a", "shingle")
+              .agg(F.count("*").alias("n")).join(mates, F.col("a") == F.col("of"))
+              .where(F.col("n") > COMMON * F.col("mates"))
+              # No more than the mean number of differences over COMMON.
+              .groupBy("of").agg(F.collect_list("shingle").alias("common")))
+    ordered = found.join(common, F.col("a") == F.col("of"), "left").withColumn(
+        "common", F.coalesce("common", F.array().cast("array<bigint>"))).withColumn(
+        "n_differ", F.size("added") + F.size("missing"))
+    first = F.slice(F.concat(F.array_except("added", "common"), "missing",
+                             F.array_intersect("added", "common")),
+                    F.lit(1), F.greatest(F.lit(0), F.col("n_differ") - F.col("least") + 1).cast("int"))
+    dealt = saved(ordered.select("a", "b", "apart", "n_differ", "need", "sketch",
+                                 F.explode(first).alias("shingle"))
+                  .select(F.col("b").alias("node"), F.xxhash64("a", "shingle").alias("bucket"),
+                          "apart", "n_differ", "need", "sketch"), "dealt_anew")
+    still_open = dealt.where("apart").select(F.col("bucket").alias("at")).distinct()
+    return dealt.drop("apart").join(still_open, F.col("bucket") == F.col("at"), "left_semi")
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFrame:
@@ -211,19 +297,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFram
     classes = saved(rows.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id()), "shingle_classes")
-    bands = F.transform(F.sequence(F.lit(0), F.lit(rule.bands - 1)), lambda i: F.xxhash64(
-        i, F.slice("signature", i * BAND_ROWS + 1, BAND_ROWS)))
-    banded = classes.select("node", F.explode(bands).alias("bucket"))
-    shared = _with_leaders(banded)
-    found = None
-    pairs = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    for step in ("leaders", "others"):
-        likely = likely_pairs(pairs.distinct(), classes, rule)
-        links = similar_pairs(likely, classes, docs, rule)
-        found = links if found is None else found.unionByName(links)
-        joined = connected(found)
-        if step == "leaders":
-            pairs = _unconnected_pairs(shared, joined)
+    joined = connected_classes(classes, docs, rule)
     firsts = classes.join(joined, "node", "left").select(
         "set_key", "first_id", F.coalesce("component", "node").alias("component"))
     firsts = saved(firsts, "components")
@@ -234,8 +308,42 @@ def near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFram
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def connected_classes(classes: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """``(node, component)`` of the classes that links connect."""
+    def links(pairs: DataFrame) -> DataFrame:
+        return similar_pairs(likely_pairs(pairs.distinct(), classes, rule), classes, docs, rule)
+
+    bands = F.transform(F.sequence(F.lit(0), F.lit(rule.bands - 1)), lambda i: F.xxhash64(
+        i, F.slice("signature", i * BAND_ROWS + 1, BAND_ROWS)))
+    shared = _with_leaders(classes.select("node", F.explode(bands).alias("bucket")))
+    found = links(shared.where("node <> leader")
+                  .select(F.col("leader").alias("a"), F.col("node").alias("b")))
+    known = _with_components(shared, connected(found))
+    pairs = _unconnected_pairs(known.where(F.col("n_apart") <= APART))
+    crowded = saved(known.where((F.col("n_apart") > APART) & (F.col("node") != F.col("leader")))
+                    .select(F.col("leader").alias("a"), F.col("node").alias("b"),
+                            F.expr("own <> main").alias("apart")).distinct(), "crowded")
+    found = found.unionByName(links(pairs))
+    joined = connected(found)
+    if crowded.isEmpty():
+        return joined
+    # The new buckets get leaders too, for near copies of a text that is apart from the old one.
+    shared = _with_leaders(dealt_by_differences(crowded, classes, docs, rule))
+    found = found.unionByName(links(
+        _with_components(shared, joined).where("own <> main")
+        .select(F.col("leader").alias("a"), F.col("node").alias("b"))))
+    # Differences that only one of two sketches has are not shared.
+    only = [sum((F.bit_count(F.col(one)[i].bitwiseAND(F.bitwise_not(F.col(two)[i])))
+                 for i in range(4)), F.lit(0)) for one, two in (("sketch", "sketch_a"),
+                                                                ("sketch_a", "sketch"))]
+    possible = 2 * (100 + rule.percent) * F.least(
+        F.col("n_differ") - only[0], F.col("n_differ_a") - only[1]) >= F.col("need") + F.col("need_a")
+    rest = links(_unconnected_pairs(_with_components(shared, connected(found)), possible))
+    return connected(found.unionByName(rest))
+
+
 def _with_leaders(banded: DataFrame) -> DataFrame:
-    """Saved ``(bucket, node, leader)`` for the buckets that hold several nodes.
+    """Saved ``banded (bucket, node, ...)`` with a ``leader``, where buckets hold several nodes.
 
     The leader shares most buckets with most nodes. Of a text and its edited
     copies this is the text itself, which is more like each copy than the
@@ -250,23 +358,39 @@ def _with_leaders(banded: DataFrame) -> DataFrame:
         F.max(F.struct("company", (-F.col("node")).alias("first"))).alias("top"))
         .select(F.col("bucket").alias("at"), (-F.col("top.first")).alias("leader")), "leaders")
     return saved(shared.join(leaders, F.col("bucket") == F.col("at"))
-                 .select("bucket", "node", "leader"), "shared_buckets")
+                 .drop("at", "n"), "shared_buckets")
 
 
-def _unconnected_pairs(shared: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs in a bucket that no link connects yet, but for those with the leader."""
+def _with_components(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """The buckets in which some nodes are apart from the leader, and how many: ``n_apart``.
+
+    ``own`` and ``main`` are the components of the node and of its leader.
+    """
     def component(column: str, name: str) -> DataFrame:
         return joined.select(F.col("node").alias(column), F.col("component").alias(name))
 
-    known = (shared.join(component("node", "own"), "node", "left")
-             .join(component("leader", "main"), "leader", "left")
-             .select("bucket", "node", "leader", F.coalesce("own", "node").alias("own"),
-                     F.coalesce("main", "leader").alias("main")))
-    known = saved(known, "bucket_components")
+    known = saved(shared.join(component("node", "own"), "node", "left")
+                  .join(component("leader", "main"), "leader", "left")
+                  .withColumns({"own": F.coalesce("own", "node"),
+                                "main": F.coalesce("main", "leader")}), "bucket_components")
+    apart = saved(known.where("own <> main").groupBy("bucket").agg(F.count("*").alias("n_apart"))
+                  .withColumnRenamed("bucket", "at"), "apart_counts")
+    return saved(known.join(apart, F.col("bucket") == F.col("at")).drop("at"), "open_buckets")
+
+
+def _unconnected_pairs(known: DataFrame, possible: Column | None = None) -> DataFrame:
+    """Pairs in a bucket that no link connects yet, but for those with the leader.
+
+    ``possible`` may rule out pairs by other columns of ``known``; those of the
+    second node have the ending ``_a``.
+    """
+    more = [c for c in known.columns if c in ("n_differ", "need", "sketch")]
     apart = saved(known.where("own <> main").select(
-        F.col("bucket").alias("at"), F.col("node").alias("a"), F.col("own").alias("other")), "apart")
+        F.col("bucket").alias("at"), F.col("node").alias("a"), F.col("own").alias("other"),
+        *[F.col(c).alias(f"{c}_a") for c in more]), "apart")
+    wanted = F.expr("own <> other AND (own = main OR node < a)")
     return (known.where("node <> leader").join(apart, F.col("bucket") == F.col("at"))
-            .where("own <> other AND (own = main OR node < a)")
+            .where(wanted if possible is None else wanted & possible)
             .select("a", F.col("node").alias("b")))
 
 
