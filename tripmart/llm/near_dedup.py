@@ -318,28 +318,31 @@ def connected_classes(classes: DataFrame, docs: DataFrame, rule: Similarity) ->
     shared = _with_leaders(classes.select("node", F.explode(bands).alias("bucket")))
     found = links(shared.where("node <> leader")
                   .select(F.col("leader").alias("a"), F.col("node").alias("b")))
-    known = _with_components(shared, connected(found))
+    joined = connected(found)
+    known = _with_components(shared, joined)
     pairs = _unconnected_pairs(known.where(F.col("n_apart") <= APART))
     crowded = saved(known.where((F.col("n_apart") > APART) & (F.col("node") != F.col("leader")))
                     .select(F.col("leader").alias("a"), F.col("node").alias("b"),
                             F.expr("own <> main").alias("apart")).distinct(), "crowded")
-    found = found.unionByName(links(pairs))
-    joined = connected(found)
     if crowded.isEmpty():
-        return joined
+        return connected(_as_links(joined).unionByName(links(pairs)))
     # The new buckets get leaders too, for near copies of a text that is apart from the old one.
     shared = _with_leaders(dealt_by_differences(crowded, classes, docs, rule))
-    found = found.unionByName(links(
+    joined = connected(_as_links(joined).unionByName(links(
         _with_components(shared, joined).where("own <> main")
-        .select(F.col("leader").alias("a"), F.col("node").alias("b"))))
+        .select(F.col("leader").alias("a"), F.col("node").alias("b")))))
     # Differences that only one of two sketches has are not shared.
     only = [sum((F.bit_count(F.col(one)[i].bitwiseAND(F.bitwise_not(F.col(two)[i])))
                  for i in range(4)), F.lit(0)) for one, two in (("sketch", "sketch_a"),
                                                                 ("sketch_a", "sketch"))]
     possible = 2 * (100 + rule.percent) * F.least(
         F.col("n_differ") - only[0], F.col("n_differ_a") - only[1]) >= F.col("need") + F.col("need_a")
-    rest = links(_unconnected_pairs(_with_components(shared, connected(found)), possible))
-    return connected(found.unionByName(rest))
+    pairs = pairs.unionByName(_unconnected_pairs(_with_components(shared, joined), possible))
+    return connected(_as_links(joined).unionByName(links(pairs)))
+
+
+def _as_links(joined: DataFrame) -> DataFrame:
+    return joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
 
 
 def _with_leaders(banded: DataFrame) -> DataFrame:
