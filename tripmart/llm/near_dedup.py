@@ -281,7 +281,8 @@ def dealt_by_differences(crowded: DataFrame, classes: DataFrame, docs: DataFrame
                   .select(F.col("b").alias("node"), F.xxhash64("a", "shingle").alias("bucket"),
                           "apart", "n_differ", "need", "sketch"), "dealt_anew")
     still_open = dealt.where("apart").select(F.col("bucket").alias("at")).distinct()
-    return dealt.drop("apart").join(still_open, F.col("bucket") == F.col("at"), "left_semi")
+    return saved(dealt.drop("apart").join(still_open, F.col("bucket") == F.col("at"), "left_semi"),
+                 "dealt_open")
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFrame:
