@@ -28,6 +28,17 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return saved(moved.where("a > b").distinct(), "stars")
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is linked with one smaller node only, which is linked with none itself."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above"))))
+        .alias("end")).select("end.*")
+    moving = (ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+              .where("below > 1 OR below = 1 AND above = 1"))
+    return moving.agg(F.count("*")).first()[0] == 0
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)`` but the smallest of each component.
 
@@ -36,10 +47,6 @@ def connected(links: DataFrame) -> DataFrame:
     """
     links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .where("a > b").distinct(), "links")
-    state = None
-    while True:
+    while not _settled(links):
         links = _star(_star(links, larger=True), larger=False)
-        found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = found
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
