@@ -114,3 +114,44 @@ def test_a_merge_rewrites_only_the_dates_holding_its_trips(spark, scratch_dir):
     assert rows["A"].fare_amount == 10.0 and rows["A"].versions == 1
     assert rows["B"].fare_amount == 25.0 and rows["B"].versions == 2
     assert set(TRIP_FIELDS) <= set(rows["B"].asDict())
+
+
+# Made-up payloads: each alters a good one in one way.
+GOOD = ('{"trip_uid": "a1", "lpep_pickup_datetime": "2024-01-05 10:00:00", '
+        '"passenger_count": 1.0, "fare_amount": FARE}')
+PAYLOADS = [(GOOD.replace("FARE", fare), reason) for fare, reason in (
+    ("12.5", None), ("null", None), ("1e2", None), ("true", "bad_value"), ("{}", "bad_value"),
+    ("[1]", "bad_value"), ('"12,5"', "bad_value"), ('3, "note": {"fare_amount": "x"}', None))] + [
+    (GOOD.replace("FARE", "1") + " and more", "not_json"),
+    (GOOD.replace("FARE", "1") + "}", "not_json"), (GOOD.replace("FARE", "1") + "]", "not_json"),
+    (GOOD.replace("FARE", "1").replace('"', "'"), "not_json"),
+    ("[1]", "not_json"), ("7", "not_json"), ("", "not_json"), (None, "not_json")]
+
+
+def test_only_whole_json_objects_with_numbers_are_good(spark):
+    from tripmart.sources.feed import FEED_SCHEMA, parse_trip_feed, with_reason
+
+    feed = spark.createDataFrame([(i, 0, None, "VH1", "trip_completed", 1, payload)
+                                  for i, (payload, _) in enumerate(PAYLOADS)], FEED_SCHEMA)
+    got = {r.message_id: r.reason for r in with_reason(feed).select("message_id", "reason").collect()}
+    assert got == {i: reason for i, (_, reason) in enumerate(PAYLOADS)}
+    assert {r.passenger_count for r in parse_trip_feed(feed).collect()} == {1}
+
+
+def test_each_payload_is_parsed_once(spark, sf_small):
+    plan = FD.run_parse_trip_feed(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_batches_merge_to_the_same_trips_in_any_order(spark, sf_small, scratch_dir):
+    from tripmart.operators.upsert import CurrentTripsTable
+
+    feed = read_feed(spark, f"{sf_small}/trip_feed.parquet")
+    parts = [(None, "2024-02-01"), ("2024-02-01", "2024-02-02"), ("2024-02-02", None)]
+    tables = []
+    for name, order in (("forth", parts), ("back", parts[::-1] + parts[:1])):
+        table = CurrentTripsTable(spark, f"{scratch_dir}/{name}")
+        for i, (start, end) in enumerate(order):
+            FD.merge_feed_batch(feed, table, start, end, f"{scratch_dir}/{name}-{i}")
+        tables.append(table.read().toPandas().sort_values("trip_uid").reset_index(drop=True))
+    pd.testing.assert_frame_equal(*tables)

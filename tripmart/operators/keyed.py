@@ -3,9 +3,10 @@
 Update-mode streaming aggregates emit the full new value of every key that
 changed in a micro-batch. Upserting those rows by key is idempotent, so a
 replayed batch after a restart leaves the table as it was. The table is
-Parquet on shared storage, optionally partitioned; a batch rewrites only the
-partitions it touches, staging the new rows first because they are built
-from the partitions they replace.
+Parquet on shared storage. Without partitions, every upsert writes a new version
+folder and readers take the newest finished one, so a stopped write loses
+nothing. With partitions, a batch rewrites only those it touches, staging the
+new rows first because they are built from the partitions they replace.
 """
 
 from __future__ import annotations
@@ -30,6 +31,18 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """The numbers N of the completely written ``batch-N`` folders in ``root``, in order."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(root)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(found):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(found)]
+    return sorted(int(n[6:]) for n in names if n.startswith("batch-") and n[6:].isdigit()
+                  and path_exists(spark, f"{root}/{n}/_SUCCESS"))
+
+
 def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -41,8 +54,12 @@ class KeyedResultTable:
                  partition_col: str | None = None):
         self.spark, self.path = spark, path.rstrip("/")
         self.keys, self.partition_col = list(keys), partition_col
+        self._written: list[str] = []
 
     def read(self) -> DataFrame | None:
+        if not self.partition_col:
+            versions = finished_batches(self.spark, self.path)
+            return self.spark.read.parquet(f"{self.path}/batch-{versions[-1]}") if versions else None
         return self.spark.read.parquet(self.path) if path_exists(self.spark, self.path) else None
 
     def upsert(self, updates: DataFrame, staging_path: str) -> None:
@@ -67,16 +84,24 @@ class KeyedResultTable:
             keys = updates.select(*self.keys).distinct()
             kept = scope.join(keys, null_safe_match(scope, keys, self.keys), "left_anti")
             rows = updates.unionByName(kept.select(*columns))
+        if not self.partition_col:
+            self._write_version(rows)
+            updates.unpersist()
+            return
         rows.write.mode("overwrite").parquet(staging_path)
         updates.unpersist()
         staged = self.spark.read.parquet(staging_path)
-        if self.partition_col:
-            # Size write tasks per partition value, so each folder gets few files.
-            staged = staged.hint("rebalance", self.partition_col)
-        writer = staged.write.mode("overwrite")
-        if self.partition_col:
-            with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                writer.partitionBy(self.partition_col).parquet(self.path)
-        else:
-            writer.parquet(self.path)
+        # Size write tasks per partition value, so each folder gets few files.
+        staged = staged.hint("rebalance", self.partition_col)
+        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            staged.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
         remove_own_path(self.spark, staging_path)
+
+    def _write_version(self, rows: DataFrame) -> None:
+        """Write the next version; the one before stays for those who still read it."""
+        versions = finished_batches(self.spark, self.path)
+        path = f"{self.path}/batch-{versions[-1] + 1 if versions else 0}"
+        rows.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+        while len(self._written) > 2:
+            remove_own_path(self.spark, self._written.pop(0))

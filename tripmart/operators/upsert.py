@@ -2,16 +2,15 @@
 
 The current table holds one row per ``trip_uid``: the winning message (greatest
 ``received_at``, then greatest ``message_id``), the number of versions merged,
-and ``applied_through``, the greatest ``message_id`` merged for that trip.
-Message ids grow with arrival, so a message at or below ``applied_through``
-has been merged before: merging a batch twice changes nothing, and an older
-message never overwrites a newer one.
+and ``merged_ids``, the ids of these messages. Merging a batch twice changes
+nothing, batches can be merged in any order, and an older message never
+overwrites a newer one.
 
 The merge is a union plus one aggregate per trip (``max_by`` over a struct), so
-a hot trip collapses map-side; there is no per-trip collection of messages.
+a trip's messages collapse map-side to one of them and the list of their ids.
 
 The table is Parquet partitioned by ``first_seen``, the arrival date of the
-first message merged for a trip. It never changes for a trip, and later
+first batch merged for a trip. It never changes for a trip, and later
 versions of a trip arrive minutes to days after the first, so a batch
 rewrites only the few recent dates that hold its trips. Existing trips are
 located through two narrow columns (``trip_uid``, ``first_seen``); only the
@@ -29,7 +28,7 @@ TRIP_FIELDS = ("message_id", "received_at", "event_type", "VendorID", "lpep_pick
                "trip_distance", "fare_amount", "tip_amount", "total_amount", "payment_type",
                "cbd_congestion_fee")
 CURRENT_TRIP_COLUMNS = ("trip_uid", *TRIP_FIELDS, "versions")
-_STORED = (*CURRENT_TRIP_COLUMNS, "applied_through", "first_received_at")
+_STORED = (*CURRENT_TRIP_COLUMNS, "merged_ids", "first_received_at")
 
 
 def merge_trip_versions(before: DataFrame | None, applied: DataFrame | None,
@@ -37,30 +36,30 @@ def merge_trip_versions(before: DataFrame | None, applied: DataFrame | None,
     """Merge typed, de-duplicated messages into current-trip rows (only affected trips).
 
     ``before`` holds the stored rows of the trips the messages touch (or more),
-    ``applied`` their ``(trip_uid, applied_through)``.
+    ``applied`` their ``(trip_uid, merged_ids)``.
     """
     fresh = messages.select("trip_uid", *TRIP_FIELDS)
     if applied is not None:
         fresh = (fresh.join(applied, "trip_uid", "left")
-                 .where(F.col("applied_through").isNull()
-                        | (F.col("message_id") > F.col("applied_through")))
-                 .drop("applied_through"))
+                 .where(~F.coalesce(F.array_contains("merged_ids", F.col("message_id")),
+                                    F.lit(False)))
+                 .drop("merged_ids"))
     candidates = fresh.select("trip_uid", *TRIP_FIELDS, F.lit(1).cast("bigint").alias("n"),
-                              F.col("message_id").alias("applied_through"),
-                              F.col("received_at").alias("first_received_at"))
+                              F.array("message_id").alias("merged_ids"),
+                              F.lit(None).cast("timestamp_ntz").alias("first_received_at"))
     if before is not None:
         touched = candidates.select("trip_uid").distinct()
         candidates = candidates.unionByName(
             before.join(touched, "trip_uid", "left_semi")
-            .select("trip_uid", *TRIP_FIELDS, F.col("versions").alias("n"), "applied_through",
+            .select("trip_uid", *TRIP_FIELDS, F.col("versions").alias("n"), "merged_ids",
                     "first_received_at"))
     winner = F.max_by(F.struct(*TRIP_FIELDS), F.struct("received_at", "message_id"))
     merged = candidates.groupBy("trip_uid").agg(
         winner.alias("w"), F.sum("n").cast("bigint").alias("versions"),
-        F.max("applied_through").alias("applied_through"),
-        F.min("first_received_at").alias("first_received_at"))
+        F.array_sort(F.flatten(F.collect_list("merged_ids"))).alias("merged_ids"),
+        F.coalesce(F.min("first_received_at"), F.min("received_at")).alias("first_received_at"))
     return merged.select("trip_uid", *[F.col(f"w.{c}").alias(c) for c in TRIP_FIELDS],
-                         "versions", "applied_through", "first_received_at")
+                         "versions", "merged_ids", "first_received_at")
 
 
 class CurrentTripsTable:
@@ -98,12 +97,12 @@ class CurrentTripsTable:
             # Locate the batch's trips through two narrow columns, then read
             # whole rows only from the dates that hold them.
             uids = messages.select("trip_uid").distinct()
-            hits = (current.select("trip_uid", "applied_through", "first_seen")
+            hits = (current.select("trip_uid", "merged_ids", "first_seen")
                     .join(uids, "trip_uid", "left_semi")).persist()
             cached += [messages, hits]
             dates = [r[0] for r in hits.select("first_seen").distinct().collect()]
             before = current.where(F.col("first_seen").isin(dates))
-            applied = hits.select("trip_uid", "applied_through")
+            applied = hits.select("trip_uid", "merged_ids")
         merged = (merge_trip_versions(before, applied, messages)
                   .withColumn("first_seen", F.to_date("first_received_at"))
                   .select(*_STORED, "first_seen"))

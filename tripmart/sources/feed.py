@@ -4,8 +4,8 @@ One row is one received message. The payload is a JSON object; version 2 adds
 ``cbd_congestion_fee``. A message is *good* when its payload is a JSON object,
 ``trip_uid`` and ``lpep_pickup_datetime`` are present and non-NULL, both trip
 times (when present) are ``yyyy-MM-dd HH:mm:ss`` text, and every other known
-field is a JSON number or null. Unknown fields are ignored. Everything is
-checked with built-in JSON and regex expressions, so it stays in the JVM.
+field is a JSON number or null. Unknown fields are ignored. Each payload is
+parsed once, into a variant from which all checks and columns read.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampNTZType)
 
 from tripmart.operators.gaps import mark_runs
-from tripmart.sources.files import spread_small_input
 
 # Columns of the feed as it is delivered.
 FEED_SCHEMA = StructType([
@@ -28,22 +27,14 @@ FEED_SCHEMA = StructType([
     StructField("payload", StringType()),
 ])
 
-# One declared payload schema covering both versions (trip times are read as text first).
-PAYLOAD_SCHEMA = ("trip_uid string, VendorID int, lpep_pickup_datetime string, "
-                  "lpep_dropoff_datetime string, PULocationID int, DOLocationID int, "
-                  "passenger_count bigint, trip_distance double, fare_amount double, "
-                  "tip_amount double, total_amount double, payment_type bigint, "
-                  "cbd_congestion_fee double")
-
-# Known payload fields that must hold a JSON number (or null).
-NUMERIC_FIELDS = ("VendorID", "PULocationID", "DOLocationID", "passenger_count",
-                  "trip_distance", "fare_amount", "tip_amount", "total_amount", "payment_type",
-                  "cbd_congestion_fee")
-TIME_FIELDS = ("lpep_pickup_datetime", "lpep_dropoff_datetime")
+# Known payload fields that must hold a JSON number (or null), of either version.
+NUMERIC_FIELDS = {
+    "PULocationID": "int", "DOLocationID": "int", "passenger_count": "bigint",
+    "trip_distance": "double", "fare_amount": "double", "tip_amount": "double",
+    "total_amount": "double", "payment_type": "bigint", "cbd_congestion_fee": "double",
+    "VendorID": "int"}
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-# A known numeric field whose value starts a JSON string.
-_NUMERIC_AS_TEXT = r'"(' + "|".join(NUMERIC_FIELDS) + r')"\s*:\s*"'
 
 # Columns of a typed trip message, in order.
 TRIP_MESSAGE_COLUMNS = (
@@ -57,12 +48,8 @@ BAD_REASONS = ("not_json", "missing_field", "bad_value")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The feed at ``path`` as a batch, with its declared schema.
-
-    Validation parses every payload, so a feed read as fewer partitions than
-    there are cores is spread over them first.
-    """
-    return spread_small_input(spark.read.schema(FEED_SCHEMA).parquet(path))
+    """The feed at ``path`` as a batch, with its declared schema."""
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -82,38 +69,47 @@ def _time_ok(text: Column) -> Column:
     return text.rlike(_TIME_TEXT) & F.try_to_timestamp(text, F.lit(TIME_FORMAT)).isNotNull()
 
 
-def bad_reason(payload: Column | str = "payload") -> Column:
-    """Why a payload cannot be read as a trip, or NULL when it is good."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    fields = F.from_json(p, "map<string,string>")
-    pickup, dropoff = fields["lpep_pickup_datetime"], fields["lpep_dropoff_datetime"]
-    bad_time = ~_time_ok(pickup) | (dropoff.isNotNull() & ~_time_ok(dropoff))
-    return (F.when(fields.isNull(), "not_json")
-            .when(fields["trip_uid"].isNull() | pickup.isNull(), "missing_field")
-            .when(bad_time | p.rlike(_NUMERIC_AS_TEXT), "bad_value"))
+def message_field(name: str, kind: str) -> Column:
+    """A payload field of rows from ``with_reason``; NULL where it has no value of this type."""
+    return F.try_variant_get("message", f"$[0].{name}", kind)
 
 
 def with_reason(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("reason", bad_reason("payload"))
+    """``feed`` with its parsed ``message`` and the ``reason`` why it is no trip (NULL when good).
+
+    The parser ignores what follows a value. So the payload is read as the first
+    element of an array, where its length must come next.
+    """
+    payload = F.col("payload")
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), F.length(payload), F.lit("]")))
+    # As the output of a generator, the parsed value is not computed again for each use.
+    parsed = feed.select("*", F.explode(F.array(pair)).alias("message"))
+    whole = F.try_variant_get("message", "$[1]", "int") == F.length(payload)
+    is_object = F.coalesce(whole & F.schema_of_variant(
+        F.try_variant_get("message", "$[0]", "variant")).startswith("OBJECT"), F.lit(False))
+    pickup, dropoff = (message_field(f"lpep_{end}_datetime", "string") for end in ("pickup", "dropoff"))
+    bad_time = ~_time_ok(pickup) | (dropoff.isNotNull() & ~_time_ok(dropoff))
+    kinds = F.array(*[F.schema_of_variant(message_field(name, "variant"))
+                      for name in NUMERIC_FIELDS])
+    no_number = F.exists(kinds, lambda kind: ~kind.rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)"))
+    return parsed.withColumn("reason", F.when(~is_object, "not_json")
+                             .when(message_field("trip_uid", "string").isNull() | pickup.isNull(),
+                                   "missing_field")
+                             .when(bad_time | F.coalesce(no_number, F.lit(False)), "bad_value"))
 
 
 def typed_trip_messages(good: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed trip rows of good messages: feed columns as stored, payload fields by name.
 
-    Columns named in ``keep`` are carried along after the trip columns.
+    ``good`` comes from ``with_reason``. Columns named in ``keep`` are carried
+    along after the trip columns.
     """
-    p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    return good.select(
-        "message_id", "received_at", "vehicle_key", "event_type", "schema_version",
-        p["trip_uid"].alias("trip_uid"), p["VendorID"].alias("VendorID"),
-        F.to_timestamp_ntz(p["lpep_pickup_datetime"], F.lit(TIME_FORMAT))
-        .alias("lpep_pickup_datetime"),
-        F.to_timestamp_ntz(p["lpep_dropoff_datetime"], F.lit(TIME_FORMAT))
-        .alias("lpep_dropoff_datetime"),
-        *[p[c].alias(c) for c in ("PULocationID", "DOLocationID", "passenger_count",
-                                  "trip_distance", "fare_amount", "tip_amount",
-                                  "total_amount", "payment_type", "cbd_congestion_fee")],
-        *keep)
+    fields = {"trip_uid": message_field("trip_uid", "string")}
+    for name in ("lpep_pickup_datetime", "lpep_dropoff_datetime"):
+        fields[name] = F.to_timestamp_ntz(message_field(name, "string"), F.lit(TIME_FORMAT))
+    fields |= {name: message_field(name, kind) for name, kind in NUMERIC_FIELDS.items()}
+    return good.select(*[fields[c].alias(c) if c in fields else F.col(c)
+                         for c in TRIP_MESSAGE_COLUMNS], *keep)
 
 
 def parse_trip_feed(feed: DataFrame) -> DataFrame:

@@ -22,18 +22,6 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, dataset_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the cluster's cores when it has fewer partitions.
-
-    A small file written as one row group is read as one partition, so all
-    per-row work on it (JSON parsing, pattern checks) would run in one task.
-    Large inputs already split into many partitions and are returned
-    unchanged, so this adds no shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a catalog table by its qualified name."""
     return spark.table(table)

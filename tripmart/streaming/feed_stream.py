@@ -25,15 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.timestamps import hour_start, wall_clock_to_instant, whole_seconds_between
 from tripmart.operators.gaps import mark_runs, slot_of
-from tripmart.operators.keyed import KeyedResultTable, remove_own_path
+from tripmart.operators.keyed import (KeyedResultTable, finished_batches, path_exists,
+                                      remove_own_path)
 from tripmart.operators.ranking import dense_rank_top
 from tripmart.operators.upsert import CurrentTripsTable
-from tripmart.sources.feed import (COPY_WINDOW, TRIP_MESSAGE_COLUMNS, typed_trip_messages,
-                                   with_reason)
-from tripmart.sources.files import spread_small_input
+from tripmart.sources.feed import (COPY_WINDOW, TRIP_MESSAGE_COLUMNS, message_field,
+                                   typed_trip_messages, with_reason)
 
-# Arrival order is nearly monotone; rows more than this behind the newest arrival
-# of an earlier micro-batch are late for the stateful operators.
 # A completed trip counts for its pick-up date when at most this late.
 PICKUP_LATENESS = "7 days"
 
@@ -77,20 +75,8 @@ class BatchSnapshots:
 
     def _latest_before(self, batch_id: int) -> str | None:
         """The newest complete snapshot of a batch id below ``batch_id``."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.state_root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return None
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch-") and name[6:].isdigit() and int(name[6:]) < batch_id:
-                ids.append(int(name[6:]))
-        for i in sorted(ids, reverse=True):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self._snapshot(i)}/_SUCCESS")):
-                return self._snapshot(i)
-        return None
+        ids = [i for i in finished_batches(self.spark, self.state_root) if i < batch_id]
+        return self._snapshot(ids[-1]) if ids else None
 
     def hold(self, df: DataFrame) -> DataFrame:
         """Cache ``df`` until ``release``: it is read several times within one batch."""
@@ -151,7 +137,7 @@ def copy_free_batches(spark: SparkSession, state_root: str,
     copies = CopyFilter(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        good = good_typed(spread_small_input(batch)).persist()
+        good = good_typed(batch).persist()
         try:
             trips = copies.originals(good, batch_id).persist()
             try:
@@ -164,10 +150,6 @@ def copy_free_batches(spark: SparkSession, state_root: str,
     return apply
 
 
-def classified(feed: DataFrame) -> DataFrame:
-    return with_reason(feed)
-
-
 def good_typed(feed: DataFrame) -> DataFrame:
     """Typed good messages carrying the payload hash used by copy removal."""
     good = with_reason(feed).where(F.col("reason").isNull())
@@ -292,7 +274,7 @@ def feed_health_by_hour(feed: DataFrame) -> DataFrame:
     Every message counts, however late its file arrives: the state is one row per hour.
     """
     rows = with_reason(feed)
-    dropoff = F.to_timestamp_ntz(F.get_json_object("payload", "$.lpep_dropoff_datetime"),
+    dropoff = F.to_timestamp_ntz(message_field("lpep_dropoff_datetime", "string"),
                                  F.lit("yyyy-MM-dd HH:mm:ss"))
     lag = F.when(F.col("reason").isNull() & (F.col("event_type") == "trip_completed"),
                  whole_seconds_between(dropoff, F.col("received_at")))
@@ -408,7 +390,9 @@ def refresh_revenue_days(current: CurrentTripsTable, daily: KeyedResultTable,
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         touched_path = f"{staging_root}/{batch_id}/dates"
-        before(batch).write.mode("overwrite").parquet(touched_path)
+        # After a stop the merge may be done, and the dates before it are known from here only.
+        if not path_exists(spark, f"{touched_path}/_SUCCESS"):
+            before(batch).write.mode("overwrite").parquet(touched_path)
         merge = f"{staging_root}/{batch_id}/merge"
         current.merge(batch, merge)
         touched = spark.read.parquet(touched_path)
