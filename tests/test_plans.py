@@ -39,7 +39,7 @@ def test_latest_trips_is_a_top_k_not_a_full_sort(spark, sf_small):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_lookup_join_is_broadcast_after_the_size_check(spark, sf_small):
+def test_small_lookup_is_broadcast(spark, sf_small):
     from tripmart.sources.trips import taxi_zones
 
     plan = _plan(A.borough_daily_counts(raw_trips(spark, sf_small), taxi_zones(spark, sf_small)))

@@ -202,3 +202,43 @@ def test_export_round_trip_keeps_empty_texts_and_line_breaks(spark, scratch_dir)
     df = spark.createDataFrame(rows, "id bigint, note string")
     csv_sink.export_csv(df, f"{scratch_dir}/texts")
     assert set(map(tuple, csv_sink.read_csv(spark, f"{scratch_dir}/texts", df.schema).collect())) == set(rows)
+
+
+def test_an_interrupted_upsert_leaves_the_table_readable(spark, scratch_dir):
+    import os
+
+    from tripmart.operators.keyed import KeyedResultTable
+
+    table = KeyedResultTable(spark, f"{scratch_dir}/totals", ["k"])
+    table.upsert(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"), f"{scratch_dir}/s")
+    os.makedirs(f"{scratch_dir}/totals/batch-1")  # a write that was stopped before its end
+    assert {tuple(r) for r in table.read().collect()} == {(1, 10), (2, 20)}
+    table.upsert(spark.createDataFrame([(2, 21)], "k int, v int"), f"{scratch_dir}/s")
+    assert {tuple(r) for r in table.read().collect()} == {(1, 10), (2, 21)}
+
+
+def test_history_days_that_lost_their_trips_are_dropped(spark):
+    from tests.fixtures import ts
+    from tripmart.plans.backfill import publish_top_zones_history
+    from tripmart.session import run_database
+
+    def trips(*days):
+        return spark.createDataFrame([(ts(f"{day} 10:00:00"), 7) for day in days],
+                                     "lpep_pickup_datetime timestamp_ntz, PULocationID int")
+
+    table = f"{run_database(spark)}.zones_history"
+    publish_top_zones_history(trips("2024-01-01", "2024-01-03"), table, "2024-01-03", "2024-01-06")
+    assert spark.table(table).count() == 4
+    publish_top_zones_history(trips("2024-01-03"), table, "2024-01-03", "2024-01-06")
+    assert {r.transaction_date for r in spark.table(table).collect()} == {"2024-01-04", "2024-01-05"}
+
+
+def test_validation_counts_the_rows_of_one_load(spark, odd_dir):
+    from tripmart.plans.quality import validate_and_route
+    from tripmart.session import run_database
+    from tripmart.sources.trips import raw_trips, taxi_zones
+
+    db, raw = run_database(spark), raw_trips(spark, odd_dir)
+    for _ in range(2):
+        counts = validate_and_route(raw, taxi_zones(spark, odd_dir), f"{db}.good", f"{db}.bad")
+        assert sum(r["rows"] for r in counts.collect()) == raw.count()

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tripmart.functions.dates import calendar, day_range, month_text, parse_day
 from tripmart.functions.timestamps import hour_start, seconds_between
 from tripmart.operators.counting import count_by, daily_counts, share_of_total
-from tripmart.operators.lookup import bounded_broadcast
 from tripmart.operators.ranking import dense_rank_top, first_per_group
 from tripmart.plans.common import FIRST_DAY, LAST_DAY, WINDOW_END, WINDOW_START
 from tripmart.sources.trips import (CURATED_VENDOR, DROPOFF, DROPOFF_ZONE, PICKUP,
@@ -313,15 +312,12 @@ def zone_rank_movement(raw: DataFrame, first="2024-01-02", last=LAST_DAY,
                       [d.alias("pickup_date"), PICKUP_ZONE], "trips")
     ranked = counts.withColumn("rank", F.dense_rank().over(
         Window.partitionBy("pickup_date").orderBy(F.col("trips").desc())).cast("int"))
-    today = ranked.where((F.col("rank") <= top) & (F.col("pickup_date") >= F.lit(first))).alias("t")
-    prev = ranked.select(F.date_add("pickup_date", 1).alias("next_date"),
-                         F.col(PICKUP_ZONE).alias("prev_zone"),
-                         F.col("rank").alias("previous_rank")).alias("p")
-    joined = today.join(prev, (F.col("t.pickup_date") == F.col("p.next_date"))
-                        & F.col(f"t.{PICKUP_ZONE}").eqNullSafe(F.col("p.prev_zone")), "left")
-    return joined.select("t.pickup_date", f"t.{PICKUP_ZONE}", "t.trips", "t.rank",
-                         "p.previous_rank",
-                         (F.col("p.previous_rank") - F.col("t.rank")).alias("movement"))
+    w = Window.partitionBy(PICKUP_ZONE).orderBy("pickup_date")
+    day_before = F.lag("pickup_date").over(w) == F.date_sub("pickup_date", 1)
+    return (ranked.withColumn("previous_rank", F.when(day_before, F.lag("rank").over(w)))
+            .withColumn("movement", F.col("previous_rank") - F.col("rank"))
+            .where((F.col("rank") <= top) & (F.col("pickup_date") >= F.lit(first)))
+            .select("pickup_date", PICKUP_ZONE, "trips", "rank", "previous_rank", "movement"))
 
 
 # ---------------------------------------------------------------------------
@@ -419,7 +415,7 @@ def tip_rate_by_payment_type(raw: DataFrame) -> DataFrame:
 
 
 def _zones(zones: DataFrame) -> DataFrame:
-    return bounded_broadcast(zones.select("LocationID", "Borough", "Zone"))
+    return zones.select("LocationID", "Borough", "Zone")
 
 
 BOROUGH_DAILY_COUNTS_SQL = """
@@ -518,7 +514,7 @@ def trips_per_vendor_labelled(raw: DataFrame, codes: DataFrame,
                               vendor: int = CURATED_VENDOR) -> DataFrame:
     """Trips per meter vendor with its label; ``curated`` marks the vendor the warehouse keeps."""
     counts = count_by(raw, [VENDOR], "trip_count")
-    labels = bounded_broadcast(code_labels(codes, "VendorID"))
+    labels = code_labels(codes, "VendorID")
     return (counts.join(labels, counts[VENDOR].cast("bigint") == labels["code"], "left")
             .select(VENDOR, F.col("label").alias("vendor_label"), "trip_count",
                     F.coalesce(F.col(VENDOR) == F.lit(vendor), F.lit(False)).alias("curated")))
@@ -540,7 +536,7 @@ def payment_mix_monthly(raw: DataFrame, codes: DataFrame) -> DataFrame:
     """Share of trips per labelled payment type within each pick-up month."""
     counts = count_by(raw.where(F.col(PICKUP).isNotNull()),
                       [month_text(PICKUP).alias("pickup_month"), "payment_type"], "trip_count")
-    labels = bounded_broadcast(code_labels(codes, "payment_type"))
+    labels = code_labels(codes, "payment_type")
     return (counts.join(labels, counts["payment_type"] == labels["code"], "left")
             .select("pickup_month", "payment_type", F.col("label").alias("payment_label"),
                     "trip_count", share_of_total("trip_count", ["pickup_month"]).alias("share")))

@@ -190,10 +190,20 @@ def top_zones_history(trips: DataFrame, first_run, last_run, n: int = 5, ts: str
 
 def publish_top_zones_history(trips: DataFrame, table: str, first_run, last_run,
                               n: int = 5) -> None:
-    """Store the history keyed by business day, replacing the days it covers."""
+    """Store the history keyed by business day, replacing the days it covers.
+
+    Days that no trip precedes have no leaderboard, and lose one stored before.
+    """
     rows = top_zones_history(trips, first_run, last_run, n)
     if tables.table_exists(trips.sparkSession, table):
         tables.overwrite_partitions(rows, table)
+        day, last = _business_days(first_run, last_run)
+        first_pickup = trips.agg(F.min(F.to_date(PICKUP))).first()[0]
+        empty = []
+        while day <= last and (first_pickup is None or day <= first_pickup):
+            empty.append(day.isoformat())
+            day += dt.timedelta(days=1)
+        tables.drop_partitions(trips.sparkSession, table, "transaction_date", empty)
     else:
         tables.append_table(rows, table, partition_by=["transaction_date"])
 

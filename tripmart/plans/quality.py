@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tripmart.functions.timestamps import seconds_between
-from tripmart.operators.lookup import bounded_broadcast
 from tripmart.plans.common import WINDOW_END, WINDOW_START, in_db
 from tripmart.session import run_database
 from tripmart.sinks import tables
@@ -56,7 +55,7 @@ def validate_trips(raw: DataFrame, zones: DataFrame, start: str = WINDOW_START,
 
     Amounts, vendors and distances are not judged.
     """
-    ids = bounded_broadcast(zones.select("LocationID"))
+    ids = zones.select("LocationID")
     pu = ids.select(F.col("LocationID").alias("_pu_known"))
     do = ids.select(F.col("LocationID").alias("_do_known"))
     joined = (raw.join(pu, raw[PICKUP_ZONE] == pu["_pu_known"], "left")
@@ -74,17 +73,12 @@ def validate_trips(raw: DataFrame, zones: DataFrame, start: str = WINDOW_START,
 def validate_and_route(raw: DataFrame, zones: DataFrame, clean_table: str,
                        quarantine_table: str) -> DataFrame:
     """Append rows that pass to ``clean_table`` and the others, with their reason, to
-    ``quarantine_table``. Returns the count of rows per reason (NULL = passed)."""
+    ``quarantine_table``. Returns how many rows of this load have each reason (NULL = passed)."""
     checked = validate_trips(raw, zones)
     reason = F.col("quarantine_reason")
     tables.append_table(checked.where(reason.isNull()).drop("quarantine_reason"), clean_table)
     tables.append_table(checked.where(reason.isNotNull()), quarantine_table)
-    spark = raw.sparkSession
-    passed = spark.table(clean_table).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(None).cast("string").alias("quarantine_reason"), "rows")
-    failed = spark.table(quarantine_table).groupBy("quarantine_reason").agg(
-        F.count(F.lit(1)).alias("rows"))
-    return passed.unionByName(failed)
+    return checked.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _normalised(df: DataFrame, name: str) -> F.Column:

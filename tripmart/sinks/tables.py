@@ -173,5 +173,8 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
          .insertInto(table, overwrite=True))
 
 
-def row_count_of(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
+def drop_partitions(spark: SparkSession, table: str, column: str, values: list[str]) -> None:
+    """Drop the partitions of ``table`` with these values of ``column``, where there are any."""
+    if values:
+        parts = ", ".join(f"PARTITION ({column} = '{value}')" for value in values)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
