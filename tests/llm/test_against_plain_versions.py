@@ -139,6 +139,22 @@ def test_quality_of_held_out_documents(spark):
     assert (scored["predicted"] == scored["quality"]).mean() > 0.95
 
 
+@pytest.mark.parametrize(("prose", "spam"), [
+    ("river stone window garden letter summer walked under quiet morning".split(),
+     "cheap casino bonus viagra credit offer winner online prices luxury".split()),
+    ("река камень окно сад письмо лето дорога утро".split(),
+     "казино бонус кредит скидка выигрыш деньги акция купить".split()),
+    ("河流石头窗户花园书信夏天早晨", "赌场奖金贷款折扣优惠购买中奖")])
+def test_quality_tells_words_apart(spark, prose, spam):
+    # Made-up texts: both classes have the same word lengths, letters' kinds and punctuation.
+    draw, gap = random.Random(9), "" if isinstance(prose, str) else " "
+    docs = [(i, gap.join(draw.choices((spam, prose)[i % 2], k=40)) + ".") for i in range(200)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in docs], "doc_id bigint, quality int")
+    scored = quality.score_documents(frame, labels).where("held_out").toPandas()
+    assert len(scored) > 20 and (scored["predicted"] == scored["doc_id"] % 2).all()
+
+
 def test_licence_expressions():
     assert evaluate("GPL-2.0 OR (MIT AND ISC)") == (frozenset({"gpl", "mit", "isc"}), True)
     assert evaluate("GPL-2.0 WITH Classpath-exception-2.0 AND MIT") == (frozenset({"gpl", "mit"}), False)
