@@ -121,6 +121,18 @@ def test_mix_meets_its_targets(spark):
         again.set_index("doc_id")["copies"].sort_index())
 
 
+def test_mixed_documents_need_no_ids(spark):
+    # One source comes without ids, another with one id for all its rows.
+    docs = [((i, None, 7)[i % 3], f"t{i} " * (i % 20 + 1), f"s{i % 3}") for i in range(600)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string, source string")
+    expected = Counter()
+    for row in mixing.mix_copies(frame).collect():
+        expected[row["doc_id"], row["source"], row["size"]] += row["copies"]
+    found = Counter((r["doc_id"], r["source"], len(r["text"].split()))
+                    for r in mixing.mixed_documents(frame).collect())
+    assert found == +expected and {source for _, source, _ in found} == {"s0", "s1", "s2"}
+
+
 def test_shards_are_even_and_keep_groups(spark):
     draw = random.Random(8)
     docs = [(i, "x" * draw.randint(0, 400)) for i in range(3000)]

@@ -107,7 +107,16 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: fl
     row without words gets no copies. Reruns give the same copies, however the
     input is split. Repeated rows are drawn one by one.
     """
-    sizes = saved(docs.select("doc_id", "source", count_words("text").alias("size")), "sizes")
+    rows = docs.select("doc_id", "text", "source", F.monotonically_increasing_id().alias("row"))
+    return _row_copies(rows, weights, budget, most, seed).drop("row")
+
+
+def _row_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET,
+                most: float = MOST_COPIES, seed: int = 7) -> DataFrame:
+    """``mix_copies`` with the column ``row`` of ``docs``."""
+    # Rows without an id are drawn by their text.
+    sizes = saved(docs.select("doc_id", "source", count_words("text").alias("size"), "row",
+                              F.coalesce("doc_id", F.xxhash64("text")).alias("draw")), "sizes")
     targets = source_targets(sizes, weights, budget, most).withColumnRenamed("source", "of")
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     rows = (sizes.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
@@ -116,13 +125,13 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: fl
             .withColumn("extra", F.when(F.col("size") > 0, F.greatest(
                 rate - F.col("copies"), F.lit(0.0))).otherwise(0.0))
             .withColumn("groups", F.ceil(F.col("n_docs") / GROUP_ROWS))
-            .withColumn("group", F.pmod(F.xxhash64("doc_id", "size"), "groups")))
+            .withColumn("group", F.pmod(F.xxhash64("draw", "size"), "groups")))
     schema = rows.schema
 
     def settle_group(last: bool):
         def apply(table: pa.Table) -> pa.Table:
-            table = table.sort_by([("size", "descending"), ("doc_id", "ascending")])
-            ids = table["doc_id"].to_pandas().fillna(0).to_numpy().astype(np.int64)
+            table = table.sort_by([("size", "descending"), ("draw", "ascending")])
+            ids = table["draw"].to_numpy().astype(np.int64)
             chance = _uniform(ids, seed)
             size, start = table["size"].to_numpy().astype(float), table["extra"].to_numpy()
             extra = settle(size, start, chance)
@@ -152,7 +161,7 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: fl
     mixed = finished[0]
     for more in finished[1:]:
         mixed = mixed.unionByName(more)
-    return mixed.select("doc_id", "size", "source", "source_size", "target", "copies")
+    return mixed.select("doc_id", "size", "source", "source_size", "target", "copies", "row")
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,9 +173,11 @@ def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with every row as often as ``mix_copies`` says, all columns kept.
 
-    Of rows that share a ``doc_id``, each gets the most copies any of them was given.
+    Rows are told apart by their place, so they need no ``doc_id`` of their own.
     """
-    copies = saved(mix_copies(docs, **options).where("copies > 0").groupBy("doc_id")
-                   .agg(F.max("copies").cast("int").alias("n")), "copies")
-    taken = docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id") == F.col("doc_id"))
+    rows = saved(docs.select(F.struct("*").alias("doc"),
+                             F.monotonically_increasing_id().alias("row")), "mix_rows")
+    copies = _row_copies(rows.select("doc.doc_id", "doc.text", "doc.source", "row"), **options)
+    taken = rows.join(copies.where("copies > 0").select("row", F.col("copies").cast("int").alias("n")),
+                      "row")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), "n"))).select("doc.*")
