@@ -180,3 +180,16 @@ def test_personal_data_spans():
     # An invented token and account number.
     assert [s[0] for s in find_spans("token = 'abcdefghij0123456789' IBAN: GB82 WEST 1234 5698 7654 32")
             ] == ["account", "secret"]
+
+
+@pytest.mark.parametrize(("before", "number", "after"), [
+    ("Account number: ", "ES91 2100 0418 4502 0005 1332", "."),
+    ("IBAN No. ", "GB82 WEST 1234 5698 7654 32", ""),
+    ("Kontonummer: ", "DE89370400440532013000", ", BIC"),
+    ("IBAN: ", "ES91 2100 0418 4502 0005 1332", " BIC CAIXESBB"),
+    ("IBAN: ", "BE68 5390 0754 7034", " EUR 20"),
+    ("IBAN: ", "AT61 1904 3002 3457 3201", " A B")])
+def test_account_numbers_end_with_their_country(before, number, after):
+    # Published sample numbers in made-up sentences.
+    found = [s for s in find_spans(before + number + after) if s[0] == "account"]
+    assert found == [("account", len(before), len(before + number))]

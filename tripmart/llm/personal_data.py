@@ -23,8 +23,17 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Account numbers with a country code and check digits, in groups or not.
-ACCOUNT = re.compile(r"[\s:.#=-]{1,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
+# Up to three words may stand between a cue and its account number.
+ACCOUNT = re.compile(r"\w{0,12}\W{1,8}(?:\w{1,12}\W{1,8}){0,3}?"
+                     r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){8,31})(?![A-Za-z0-9])")
+# Countries by the length of their account numbers.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items()
+    for country in countries.split()}
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_/+-]{20,})")
 CUES = {"account": ("iban", "account", "konto", "compte", "cuenta"),
@@ -45,6 +54,18 @@ def passes_mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_length(found: str) -> int:
+    """How many characters of ``found`` are an account number; 0 without a valid one.
+
+    Words in capitals may follow the number. It ends where its country says, or,
+    for other countries, at the last space that leaves valid check digits.
+    """
+    wanted = ACCOUNT_LENGTHS.get(found[:2])
+    ends = [len(found), *(at for at in range(len(found) - 1, 0, -1) if found[at] == " ")]
+    return next((end for end in ends if len(number := found[:end].replace(" ", "")) >= 12
+                 and wanted in (None, len(number)) and passes_mod_97(number)), 0)
+
+
 @lru_cache(maxsize=1)
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -97,7 +118,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if anchor == "login" and (found := LOGIN.match(text, at + 1)):
                 take("login", found.start(), found.end(), True)
             elif anchor == "account" and (found := ACCOUNT.match(text, at + 1)):
-                take("account", *found.span(1), passes_mod_97(found[1]))
+                length = account_length(found[1])
+                take("account", found.start(1), found.start(1) + (length or len(found[1])), length > 0)
             elif anchor == "secret" and (found := SECRET.match(text, at + 1)):
                 take("secret", *found.span(1), True)
     return [span for kind in KINDS for span in spans[kind]]
