@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.corpora import TEXTS, edited_copies, random_documents
 from tripmart.llm import bpe, embedding_dedup, exact_dedup, mixing, quality, sharding
-from tripmart.llm.licences import evaluate
+from tripmart.llm.licences import evaluate, scan
 from tripmart.llm.near_dedup import Similarity, near_duplicates
 from tripmart.llm.personal_data import find_spans
 from tripmart.llm.repeats import LENGTH, without_repeats
@@ -173,6 +173,14 @@ def test_licence_expressions():
     assert evaluate("MIT OR") is None and evaluate("(MIT") is None and evaluate("") is None
 
 
+@pytest.mark.parametrize("text", [
+    "<!-- SPDX-License-Identifier: MIT -->", "<!--SPDX-License-Identifier: MIT-->",
+    "SPDX-License-Identifier: MIT Copyright 2020 by its authors", "(SPDX-License-Identifier: MIT)",
+    "SPDX-License-Identifier: (MIT) (see below)"])
+def test_text_after_a_licence_expression(text):
+    assert scan(text)[2:] == ({"mit"}, True)
+
+
 def test_personal_data_spans():
     found = [(kind, TEXTS[10][start:end]) for kind, start, end in find_spans(TEXTS[10])]
     assert found == [("email", "jo.e@mail.example.com"), ("ip", "10.0.0.1"),

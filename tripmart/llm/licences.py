@@ -41,7 +41,9 @@ def evaluate(expression: str) -> tuple[frozenset[str], bool] | None:
     """The licence families an expression names, and whether it allows closed reuse.
 
     ``or`` leaves the choice to the user, ``and`` demands both, an exception
-    after ``with`` changes neither. None for an expression that is not valid.
+    after ``with`` changes neither. The expression ends before the first token
+    that cannot continue it, such as a comment's end or further text. None for
+    an expression that is not valid.
     """
     values: list[tuple[frozenset[str], bool]] = []
     waiting: list[str] = []
@@ -56,8 +58,11 @@ def evaluate(expression: str) -> tuple[frozenset[str], bool] | None:
 
     want_value = True
     for token in re.findall(r"[()]|[^\s()]+", expression.lower()):
-        if want_value != (token not in BINDS and token != ")"):
+        is_value = token[0].isalnum() and token not in BINDS
+        if want_value and not is_value and token != "(":
             return None
+        if not want_value and token not in BINDS and token != ")":
+            break
         if token in BINDS:
             while waiting and waiting[-1] != "(" and BINDS[waiting[-1]] >= BINDS[token]:
                 apply()
@@ -69,9 +74,10 @@ def evaluate(expression: str) -> tuple[frozenset[str], bool] | None:
             while waiting and waiting[-1] != "(":
                 apply()
             if not waiting:
-                return None
+                break
             waiting.pop()
         else:
+            token = token.rstrip(".-")
             family = next((f for f in FAMILIES if token.startswith(f)), token)
             values.append((frozenset([family]), FAMILIES.get(family, False)))
             want_value = False
