@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import Counter
@@ -10,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpora import TEXTS, edited_copies, random_documents
+from tests.llm.corpora import TEXTS, edited_copies, odd_documents, random_documents
 from tripmart.llm import bpe, embedding_dedup, exact_dedup, mixing, quality, sharding
 from tripmart.llm.licences import evaluate, scan
 from tripmart.llm.near_dedup import Similarity, near_duplicates
@@ -31,13 +32,22 @@ def test_ids_match_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder, draw = bpe.BytePairEncoder(bpe.read_vocabulary()), random.Random(1)
+    spec, draw = json.loads(bpe.read_vocabulary()), random.Random(1)
+    encoder, decoder = bpe.BytePairEncoder(spec), bpe.ByteDecoder(spec)
     parts = ["a", "the", "ing", " ", "  ", "\n", "'s", "é", "日", "12", "<|endoftext|>", "aaaa", "!"]
     for text in [t or "" for t in TEXTS] + ["".join(draw.choices(parts, k=20)) for _ in range(500)]:
         ids = plain.encode(text, add_special_tokens=False).ids
         packed = encoder.encode(text)
         assert np.frombuffer(packed, "<u4").tolist() == ids
-        assert encoder.decode(packed) == text
+        assert decoder.decode(packed) == text
+
+
+def test_stored_ids_decode_to_their_texts(spark):
+    vocabulary, docs = bpe.read_vocabulary(), odd_documents(spark)
+    found = bpe.encode_documents(docs, vocabulary).select(
+        "decoded", bpe.decode_ids("ids", vocabulary).alias("again")).collect()
+    assert sorted(r["again"] for r in found) == sorted(r["text"] or "" for r in docs.collect())
+    assert all(r["again"] == r["decoded"] for r in found)
 
 
 def test_cuckoo_index_follows_inserts_and_deletes():

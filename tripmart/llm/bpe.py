@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import StringType
 
 from tripmart.llm.common import read_documents
 
@@ -29,9 +29,14 @@ from tripmart.llm.common import read_documents
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space before another kind of character always begins a new word.
 BREAK = regex.compile(r" (?=\S)")
-# Words, pieces and token pairs that a worker remembers at most, and their longest text.
-CACHED = 700_000
-CACHED_LENGTH = 48
+# Bytes that each of an encoder's two memories may take, the longest text they keep, and about what
+# an entry takes besides its text and ids. Token pairs are kept in the given number.
+REMEMBERED_BYTES = 120_000_000
+REMEMBERED_LENGTH = 48
+ENTRY_BYTES = 200
+REMEMBERED_PAIRS = 500_000
+# Documents that are encoded before their ids leave the worker.
+ROWS = 500
 
 
 def byte_alphabet() -> list[str]:
@@ -41,18 +46,30 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
+class ByteDecoder:
+    """Decodes with a byte-level BPE vocabulary in the tokenizers library's JSON."""
+
+    def __init__(self, spec: dict):
+        as_byte = {c: b for b, c in enumerate(byte_alphabet())}
+        self.bytes = {token: bytes(as_byte[c] for c in text)
+                      for text, token in spec["model"]["vocab"].items()}
+        self.bytes |= {added["id"]: added["content"].encode() for added in spec["added_tokens"]}
+
+    def decode(self, ids: bytes) -> str:
+        found = map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())
+        return b"".join(found).decode("utf-8", "replace")
+
+
 class BytePairEncoder:
-    """Encodes and decodes with a byte-level BPE vocabulary in the tokenizers library's JSON."""
+    """Encodes with a byte-level BPE vocabulary in the tokenizers library's JSON."""
 
-    def __init__(self, spec: str):
-        spec = json.loads(spec)
+    def __init__(self, spec: dict):
         if spec["normalizer"] or spec["pre_tokenizer"] != {
                 "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True,
                 "use_regex": True}:
             raise ValueError("only plain byte-level vocabularies are supported")
         vocab = spec["model"]["vocab"]
         self.letters = dict(enumerate(byte_alphabet()))
-        as_byte = {c: b for b, c in self.letters.items()}
         self.merges: dict[tuple[int, int], int] = {}
         self.rank = dict.fromkeys(vocab.values(), -1)
         self.parts: dict[int, tuple[int, int]] = {}
@@ -68,16 +85,18 @@ class BytePairEncoder:
             if parts is None and len(text) == 1 or parts and self.apart(*parts, self.rank[token]):
                 self.automaton.add_word(text, (token, len(text)))
         self.automaton.make_automaton()
-        self.bytes = {token: bytes(as_byte[c] for c in text) for text, token in vocab.items()}
         self.special = {}
         for added in spec["added_tokens"]:
             if added["single_word"] or added["lstrip"] or added["rstrip"]:
                 raise ValueError(f"unsupported added token {added['content']!r}")
             self.special[added["content"]] = added["id"]
-            self.bytes[added["id"]] = added["content"].encode()
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.pair_fits: dict[tuple[int, int], bool] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Frees what the encoder remembers of earlier texts."""
+        self.pair_fits: dict[int, bool] = {}
         self.words = Remembered(self.encode_word)
         self.later = Remembered(self.encode_after_space)
 
@@ -105,12 +124,12 @@ class BytePairEncoder:
             if last[end] is None:
                 start = end - match[1]
                 if start >= 0:
-                    pair = last[start][0], match[0]
+                    pair = last[start][0] << 32 | match[0]
                     fit = fits.get(pair)
                     if fit is None:
-                        if len(fits) >= CACHED:
+                        if len(fits) >= REMEMBERED_PAIRS:
                             fits.clear()
-                        fit = fits[pair] = self.apart(*pair)
+                        fit = fits[pair] = self.apart(last[start][0], match[0])
                     if not fit:
                         continue
                 last[end] = match
@@ -127,7 +146,10 @@ class BytePairEncoder:
     def encode_after_space(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise LongerSpace
-        return self.encode_piece(" " + piece)
+        words = WORDS.findall(" " + piece)
+        # A single word is remembered as a piece already.
+        return self.encode_word(words[0]) if len(words) == 1 else b"".join(
+            map(self.words.__getitem__, words))
 
     def encode_plain(self, text: str) -> bytes:
         head, *rest = text.split(" ")
@@ -144,34 +166,37 @@ class BytePairEncoder:
         return b"".join(struct.pack("<I", self.special[part]) if part in self.special
                         else self.encode_plain(part) for part in self.split_special.split(text))
 
-    def decode(self, ids: bytes) -> str:
-        found = map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())
-        return b"".join(found).decode("utf-8", "replace")
-
 
 class LongerSpace(Exception):
     """A space is followed by more white space, so it may belong to a longer word."""
 
 
 class Remembered(dict):
-    """Results of ``work`` by text. Only short texts are kept, in a bounded number."""
+    """Results of ``work`` by text. Only short texts are kept, in a bounded number of bytes."""
 
     def __init__(self, work: Callable[[str], bytes]):
         super().__init__()
-        self.work = work
+        self.work, self.room = work, REMEMBERED_BYTES
 
     def __missing__(self, text: str) -> bytes:
         found = self.work(text)
-        if len(text) <= CACHED_LENGTH:
-            if len(self) >= CACHED:
+        if len(text) <= REMEMBERED_LENGTH:
+            self.room -= ENTRY_BYTES + len(text) + len(found)
+            if self.room < 0:
                 self.clear()
+                self.room = REMEMBERED_BYTES
             self[text] = found
         return found
 
 
-@lru_cache(maxsize=2)
-def _encoder(spec: str) -> BytePairEncoder:
-    return BytePairEncoder(spec)
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> BytePairEncoder:
+    return BytePairEncoder(json.loads(vocabulary))
+
+
+@lru_cache(maxsize=1)
+def _decoder(vocabulary: str) -> ByteDecoder:
+    return ByteDecoder(json.loads(vocabulary))
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -181,35 +206,40 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_texts(text: Column | str, vocabulary: str) -> Column:
-    """A text column's token ids, packed as little-endian unsigned 32-bit integers.
-
-    A null text gives no ids, as an empty one does. Special tokens written out
-    in a text become their ids. ``vocabulary`` is what ``read_vocabulary`` returns.
-    """
-    @arrow_udf(BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
-
-    # Declared so that the ids are not worked out once more for each column that uses them.
-    return encode.asNondeterministic()(text)
-
-
 def decode_ids(ids: Column | str, vocabulary: str) -> Column:
     """The text of packed token ids; bytes that are not UTF-8 become replacement characters."""
     @arrow_udf(StringType())
     def decode(packed: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        return pa.array([encoder.decode(p.as_py() or b"") for p in packed], pa.string())
+        decoder = _decoder(vocabulary)
+        return pa.array([decoder.decode(p.as_py() or b"") for p in packed], pa.string())
 
     return decode(ids)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``(doc_id, ids, decoded)`` for every row of ``docs``; other columns are ignored."""
-    encoded = docs.select("doc_id", encode_texts("text", vocabulary).alias("ids"))
-    return encoded.select("doc_id", "ids", decode_ids("ids", vocabulary).alias("decoded"))
+    """``(doc_id, ids, decoded)`` for every row of ``docs``; other columns are ignored.
+
+    ``ids`` are packed as little-endian unsigned 32-bit integers. A null text
+    gives none, as an empty one does. Special tokens written out in a text
+    become their ids. ``decoded`` is the text that the ids stand for.
+    ``vocabulary`` is what ``read_vocabulary`` returns.
+    """
+    rows = docs.select("doc_id", "text")
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _encoder(vocabulary), _decoder(vocabulary)
+        for whole in batches:
+            for at in range(0, len(whole), ROWS):
+                batch = whole.slice(at, ROWS)
+                ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
+                yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()),
+                                       pa.array(map(decoder.decode, ids), pa.string())],
+                                      ["doc_id", "ids", "decoded"])
+        # The worker lives on for other tasks.
+        encoder.forget()
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(apply, f"doc_id {kind}, ids binary, decoded string")
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
