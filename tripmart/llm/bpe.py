@@ -92,10 +92,6 @@ class BytePairEncoder:
             self.special[added["content"]] = added["id"]
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.forget()
-
-    def forget(self) -> None:
-        """Frees what the encoder remembers of earlier texts."""
         self.pair_fits: dict[int, bool] = {}
         self.words = Remembered(self.encode_word)
         self.later = Remembered(self.encode_after_space)
@@ -235,8 +231,6 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()),
                                        pa.array(map(decoder.decode, ids), pa.string())],
                                       ["doc_id", "ids", "decoded"])
-        # The worker lives on for other tasks.
-        encoder.forget()
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(apply, f"doc_id {kind}, ids binary, decoded string")
