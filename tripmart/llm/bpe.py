@@ -31,10 +31,12 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 BREAK = regex.compile(r" (?=\S)")
 # Bytes that each of an encoder's two memories may take, the longest text they keep, and about what
 # an entry takes besides its text and ids. Token pairs are kept in the given number.
-REMEMBERED_BYTES = 120_000_000
+REMEMBERED_BYTES = 80_000_000
 REMEMBERED_LENGTH = 48
 ENTRY_BYTES = 200
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 300_000
+# Stands before the first token of a word.
+START = (-1, 0, b"")
 # Documents that are encoded before their ids leave the worker.
 ROWS = 500
 
@@ -69,7 +71,7 @@ class BytePairEncoder:
                 "use_regex": True}:
             raise ValueError("only plain byte-level vocabularies are supported")
         vocab = spec["model"]["vocab"]
-        self.letters = dict(enumerate(byte_alphabet()))
+        as_byte = {c: chr(b) for b, c in enumerate(byte_alphabet())}
         self.merges: dict[tuple[int, int], int] = {}
         self.rank = dict.fromkeys(vocab.values(), -1)
         self.parts: dict[int, tuple[int, int]] = {}
@@ -83,7 +85,8 @@ class BytePairEncoder:
         for text, token in vocab.items():
             parts = self.parts.get(token)
             if parts is None and len(text) == 1 or parts and self.apart(*parts, self.rank[token]):
-                self.automaton.add_word(text, (token, len(text)))
+                self.automaton.add_word("".join(map(as_byte.get, text)),
+                                        (token, len(text), struct.pack("<I", token)))
         self.automaton.make_automaton()
         self.special = {}
         for added in spec["added_tokens"]:
@@ -92,6 +95,10 @@ class BytePairEncoder:
             self.special[added["content"]] = added["id"]
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.forget()
+
+    def forget(self) -> None:
+        """Frees what the encoder remembers of earlier texts."""
         self.pair_fits: dict[int, bool] = {}
         self.words = Remembered(self.encode_word)
         self.later = Remembered(self.encode_after_space)
@@ -113,28 +120,31 @@ class BytePairEncoder:
         return False
 
     def encode_word(self, word: str) -> bytes:
-        text = word.encode().decode("latin-1").translate(self.letters)
-        last: list[tuple[int, int] | None] = [None] * len(text)
+        text = word.encode().decode("latin-1")
+        # The last token of each prefix, from the empty one on; None where no prefix ends.
+        last: list[tuple[int, int, bytes] | None] = [None] * len(text)
+        last.append(START)
         fits = self.pair_fits
         for end, match in self.automaton.iter(text):
             if last[end] is None:
-                start = end - match[1]
-                if start >= 0:
-                    pair = last[start][0] << 32 | match[0]
+                before = last[end - match[1]]
+                if before is not START:
+                    pair = before[0] << 32 | match[0]
                     fit = fits.get(pair)
                     if fit is None:
                         if len(fits) >= REMEMBERED_PAIRS:
                             fits.clear()
-                        fit = fits[pair] = self.apart(last[start][0], match[0])
+                        fit = fits[pair] = self.apart(before[0], match[0])
                     if not fit:
                         continue
                 last[end] = match
         ids, at = [], len(text) - 1
         while at >= 0:
-            token, length = last[at]
-            ids.append(token)
+            _, length, packed = last[at]
+            ids.append(packed)
             at -= length
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
+        ids.reverse()
+        return b"".join(ids)
 
     def encode_piece(self, piece: str) -> bytes:
         return b"".join(map(self.words.__getitem__, WORDS.findall(piece)))
@@ -231,6 +241,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()),
                                        pa.array(map(decoder.decode, ids), pa.string())],
                                       ["doc_id", "ids", "decoded"])
+        # The worker lives on and may run other work next.
+        encoder.forget()
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(apply, f"doc_id {kind}, ids binary, decoded string")
