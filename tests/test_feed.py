@@ -70,9 +70,9 @@ def test_merging_a_batch_twice_changes_nothing(spark, sf_small, scratch_dir):
 
     feed = read_feed(spark, f"{sf_small}/trip_feed.parquet")
     table = CurrentTripsTable(spark, f"{scratch_dir}/table")
-    FD.merge_feed_batch(feed, table, None, None, f"{scratch_dir}/s1")
+    FD.merge_feed_batch(feed, table, None, None)
     once = table.read().toPandas().sort_values("trip_uid").reset_index(drop=True)
-    FD.merge_feed_batch(feed, table, None, None, f"{scratch_dir}/s2")
+    FD.merge_feed_batch(feed, table, None, None)
     twice = table.read().toPandas().sort_values("trip_uid").reset_index(drop=True)
     pd.testing.assert_frame_equal(once, twice)
 
@@ -98,7 +98,7 @@ def test_a_merge_rewrites_only_the_dates_holding_its_trips(spark, scratch_dir):
     table = CurrentTripsTable(spark, f"{scratch_dir}/table")
     first = spark.createDataFrame([message(1, "A", dt.datetime(2024, 1, 1, 10), 10.0),
                                    message(2, "B", dt.datetime(2024, 1, 5, 10), 20.0)], schema)
-    table.merge(first, f"{scratch_dir}/s1")
+    table.merge(first)
 
     def files(day):
         folder = f"{scratch_dir}/table/first_seen={day}"
@@ -107,7 +107,7 @@ def test_a_merge_rewrites_only_the_dates_holding_its_trips(spark, scratch_dir):
     day_a, day_b = files("2024-01-01"), files("2024-01-05")
     # A later fare adjustment of trip B only: the folder of trip A must stay as it was.
     adjust = spark.createDataFrame([message(3, "B", dt.datetime(2024, 1, 6, 10), 25.0)], schema)
-    table.merge(adjust, f"{scratch_dir}/s2")
+    table.merge(adjust)
     assert files("2024-01-01") == day_a
     assert files("2024-01-05") != day_b
     rows = {r.trip_uid: r for r in table.read().collect()}
@@ -151,7 +151,7 @@ def test_batches_merge_to_the_same_trips_in_any_order(spark, sf_small, scratch_d
     tables = []
     for name, order in (("forth", parts), ("back", parts[::-1] + parts[:1])):
         table = CurrentTripsTable(spark, f"{scratch_dir}/{name}")
-        for i, (start, end) in enumerate(order):
-            FD.merge_feed_batch(feed, table, start, end, f"{scratch_dir}/{name}-{i}")
+        for start, end in order:
+            FD.merge_feed_batch(feed, table, start, end)
         tables.append(table.read().toPandas().sort_values("trip_uid").reset_index(drop=True))
     pd.testing.assert_frame_equal(*tables)

@@ -12,6 +12,7 @@ import pytest
 
 from tests.compare import data_root
 from tests.feed_reference import classified, current_trips, originals
+from tripmart.sinks.committed import CommittedFolder
 from tripmart.streaming import jobs as J
 
 PARTS = 4
@@ -70,8 +71,7 @@ def _completed_first(feed: pd.DataFrame) -> pd.DataFrame:
 @pytest.mark.parametrize("which", ["feed", "odd_feed"])
 def test_ingest_restart_keeps_every_row_once(spark, which, request, scratch_dir):
     feed = request.getfixturevalue(which)
-    _run_with_restart(spark, feed, scratch_dir, J.ingest_trip_feed)
-    curated = spark.read.parquet(f"{scratch_dir}/out/curated").toPandas()
+    curated = _run_with_restart(spark, feed, scratch_dir, J.ingest_trip_feed).read().toPandas()
     quarantine = spark.read.parquet(f"{scratch_dir}/out/quarantine").toPandas()
     assert sorted(curated.message_id) == sorted(originals(feed).message_id)
     expected = classified(feed)
@@ -81,8 +81,7 @@ def test_ingest_restart_keeps_every_row_once(spark, which, request, scratch_dir)
 
 
 def test_daily_folders_hold_each_trip_once(spark, feed, scratch_dir):
-    _run_with_restart(spark, feed, scratch_dir, J.trips_to_daily_folders)
-    back = spark.read.parquet(f"{scratch_dir}/out/trips").toPandas()
+    back = _run_with_restart(spark, feed, scratch_dir, J.trips_to_daily_folders).read().toPandas()
     assert sorted(back.message_id) == sorted(originals(feed).message_id)
     assert (pd.to_datetime(back.pickup_date) == back.lpep_pickup_datetime.dt.normalize()).all()
 
@@ -167,10 +166,42 @@ def test_vehicle_sessions_split_on_gaps_over_thirty_minutes(spark, feed, scratch
 
 
 def test_late_messages(spark, feed, scratch_dir):
-    _run_with_restart(spark, feed, scratch_dir, J.flag_late_messages)
-    got = spark.read.parquet(f"{scratch_dir}/out/late").toPandas()
+    got = _run_with_restart(spark, feed, scratch_dir, J.flag_late_messages).read().toPandas()
     orig = originals(feed)
     orig = orig[orig.event_type == "trip_completed"].copy()
     drop = pd.to_datetime(orig.payload.map(lambda p: json.loads(p).get("lpep_dropoff_datetime")))
     late = orig[(drop.notna()) & (orig.received_at > drop + pd.Timedelta(hours=1))]
     assert sorted(got.message_id) == sorted(late.message_id)
+
+
+@pytest.mark.parametrize("job", [
+    J.ingest_trip_feed, J.trips_to_daily_folders, J.flag_late_messages, J.upsert_current_trips,
+    J.revenue_by_day_stream, J.daily_trip_counts_stream, J.hourly_zone_counts_stream,
+    J.zone_totals_stream, J.feed_health_stream, J.vehicle_sessions_stream])
+def test_an_empty_feed_gives_empty_results(spark, feed, scratch_dir, job):
+    os.makedirs(f"{scratch_dir}/feed")
+    feed.head(0).to_parquet(f"{scratch_dir}/feed/trip_feed.parquet", index=False)
+    assert job(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out").read().count() == 0
+
+
+@pytest.mark.parametrize(("job", "stop"), [
+    (J.trips_to_daily_folders, 4), (J.upsert_current_trips, 2), (J.upsert_current_trips, 4),
+    (J.revenue_by_day_stream, 5), (J.vehicle_sessions_stream, 3)])
+def test_a_stop_before_a_commit_loses_nothing(spark, feed, scratch_dir, monkeypatch, job, stop):
+    """The files of a batch are written, but the stop comes before they count."""
+    whole = job(spark, str(data_root() / "sf0.001"), f"{scratch_dir}/whole").read()
+    source, commit, left = f"{scratch_dir}/feed", CommittedFolder._commit, [stop]
+    for path in _split(feed, source):
+        os.rename(path + ".tmp", path)
+
+    def stopped(folder, state):
+        left[0] -= 1
+        if left[0] == 0:
+            raise OSError("stopped")
+        commit(folder, state)
+
+    monkeypatch.setattr(CommittedFolder, "_commit", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        job(spark, source, f"{scratch_dir}/out", 1)
+    found = job(spark, source, f"{scratch_dir}/out", 1).read()
+    assert found.exceptAll(whole).count() == whole.exceptAll(found).count() == 0

@@ -204,19 +204,6 @@ def test_export_round_trip_keeps_empty_texts_and_line_breaks(spark, scratch_dir)
     assert set(map(tuple, csv_sink.read_csv(spark, f"{scratch_dir}/texts", df.schema).collect())) == set(rows)
 
 
-def test_an_interrupted_upsert_leaves_the_table_readable(spark, scratch_dir):
-    import os
-
-    from tripmart.operators.keyed import KeyedResultTable
-
-    table = KeyedResultTable(spark, f"{scratch_dir}/totals", ["k"])
-    table.upsert(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"), f"{scratch_dir}/s")
-    os.makedirs(f"{scratch_dir}/totals/batch-1")  # a write that was stopped before its end
-    assert {tuple(r) for r in table.read().collect()} == {(1, 10), (2, 20)}
-    table.upsert(spark.createDataFrame([(2, 21)], "k int, v int"), f"{scratch_dir}/s")
-    assert {tuple(r) for r in table.read().collect()} == {(1, 10), (2, 21)}
-
-
 def test_history_days_that_lost_their_trips_are_dropped(spark):
     from tests.fixtures import ts
     from tripmart.plans.backfill import publish_top_zones_history

@@ -1,107 +1,53 @@
 """A result table kept current by keyed upserts, for streaming aggregates.
 
 Update-mode streaming aggregates emit the full new value of every key that
-changed in a micro-batch. Upserting those rows by key is idempotent, so a
-replayed batch after a restart leaves the table as it was. The table is
-Parquet on shared storage. Without partitions, every upsert writes a new version
-folder and readers take the newest finished one, so a stopped write loses
-nothing. With partitions, a batch rewrites only those it touches, staging the
-new rows first because they are built from the partitions they replace.
+changed in a micro-batch. Upserting those rows by key is idempotent. The table
+is a folder with a commit log, so a stopped upsert changes nothing, and a batch
+rewrites only the partitions that it touches.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripmart.sinks.tables import session_conf
+from tripmart.sinks.committed import CommittedFolder
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def finished_batches(spark: SparkSession, root: str) -> list[int]:
-    """The numbers N of the completely written ``batch-N`` folders in ``root``, in order."""
-    jvm = spark.sparkContext._jvm
-    found = jvm.org.apache.hadoop.fs.Path(root)
-    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(found):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(found)]
-    return sorted(int(n[6:]) for n in names if n.startswith("batch-") and n[6:].isdigit()
-                  and path_exists(spark, f"{root}/{n}/_SUCCESS"))
-
-
-def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]):
+def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 class KeyedResultTable:
-    """Parquet table at ``path`` holding one row per ``keys`` (NULL keys allowed)."""
+    """Table at ``path`` holding one row per ``keys`` (NULL keys allowed)."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 partition_col: str | None = None):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.keys, self.partition_col = list(keys), partition_col
-        self._written: list[str] = []
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str],
+                 partition_by: str | None = None):
+        self.folder = CommittedFolder(spark, path, schema, partition_by)
+        self.keys = list(keys)
 
-    def read(self) -> DataFrame | None:
-        if not self.partition_col:
-            versions = finished_batches(self.spark, self.path)
-            return self.spark.read.parquet(f"{self.path}/batch-{versions[-1]}") if versions else None
-        return self.spark.read.parquet(self.path) if path_exists(self.spark, self.path) else None
+    def read(self) -> DataFrame:
+        return self.folder.read()
 
-    def upsert(self, updates: DataFrame, staging_path: str) -> None:
-        """Replace the rows of the keys in ``updates``; other keys keep their rows.
+    def touched(self, updates: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``updates`` has rows of.
 
-        With a partition column only the partitions holding updated keys are
-        read and rewritten; their values are listed first (one row per
-        partition value) so that the read is pruned to them.
+        Their values are listed first (one row per partition value), so that only those are read.
         """
-        current = self.read()
+        if not self.folder.partition_by:
+            return self.read()
+        part = F.col(self.folder.partition_by)
+        values = [row[0] for row in updates.select(part).distinct().collect()]
+        return self.read().where(part.isin([v for v in values if v is not None])
+                                 | (part.isNull() if None in values else F.lit(False)))
+
+    def upsert(self, updates: DataFrame, stream: str = "", batch: int | None = None) -> None:
+        """Replace the rows of the keys in ``updates``; other keys keep their rows."""
         updates = updates.persist()
-        columns = updates.columns
-        rows = updates
-        if current is not None:
-            scope = current
-            if self.partition_col:
-                part = F.col(self.partition_col)
-                values = [r[0] for r in updates.select(part).distinct().collect()]
-                known = [v for v in values if v is not None]
-                scope = current.where(part.isin(known) | (part.isNull() if None in values
-                                                          else F.lit(False)))
-            keys = updates.select(*self.keys).distinct()
-            kept = scope.join(keys, null_safe_match(scope, keys, self.keys), "left_anti")
-            rows = updates.unionByName(kept.select(*columns))
-        if not self.partition_col:
-            self._write_version(rows)
+        try:
+            stored, keys = self.touched(updates), updates.select(*self.keys).distinct()
+            kept = stored.join(keys, null_safe_match(stored, keys, self.keys), "left_anti")
+            self.folder.replace(updates.unionByName(kept), stream, batch)
+        finally:
             updates.unpersist()
-            return
-        rows.write.mode("overwrite").parquet(staging_path)
-        updates.unpersist()
-        staged = self.spark.read.parquet(staging_path)
-        # Size write tasks per partition value, so each folder gets few files.
-        staged = staged.hint("rebalance", self.partition_col)
-        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            staged.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
-        remove_own_path(self.spark, staging_path)
-
-    def _write_version(self, rows: DataFrame) -> None:
-        """Write the next version; the one before stays for those who still read it."""
-        versions = finished_batches(self.spark, self.path)
-        path = f"{self.path}/batch-{versions[-1] + 1 if versions else 0}"
-        rows.write.mode("overwrite").parquet(path)
-        self._written.append(path)
-        while len(self._written) > 2:
-            remove_own_path(self.spark, self._written.pop(0))

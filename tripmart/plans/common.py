@@ -22,6 +22,7 @@ WINDOW_END = "2024-04-01 00:00:00"
 CURATED_TABLE = "local_db.sample_hive_table"
 DAILY_SERIES_TABLE = "local_db.daily_transaction"
 LEADERBOARD_TABLE = "local_db.daily_topfive_taxi_zone"
+BOROUGH_LEADERBOARD_TABLE = "local_db.borough_topfive_taxi_zone"
 EXTRACT_TABLE = "local_db.test_from_spark_submit"
 SNAPSHOT_TABLE = "local_db.sample_iceberg_table"
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 from tripmart.functions.timestamps import seconds_between
 from tripmart.plans.common import WINDOW_END, WINDOW_START, in_db
@@ -128,6 +128,30 @@ def speed_outliers(raw: DataFrame, max_distance: float = 500.0,
 # Runs on a data folder
 
 
+def audit_copy(expected: DataFrame, stored: DataFrame, ts: str = PICKUP) -> DataFrame:
+    """Per date of ``ts``, how many records a stored copy lacks or has too often.
+
+    Records are equal when all columns of ``expected`` are; NULL equals NULL and
+    0.0 equals -0.0. Repeats count: a record expected twice and stored once is
+    missing once. Instants are compared by their UTC wall clock. Rows without a
+    date are one group.
+    """
+    def rows(df: DataFrame, n_expected: int, n_stored: int) -> DataFrame:
+        instants = {f.name for f in df.schema.fields if f.dataType == TimestampType()}
+        utc = F.lit("UTC")
+        return df.select(*[F.convert_timezone(F.current_timezone(), utc, F.col(c).cast("timestamp_ntz"))
+                           .alias(c) if c in instants else F.col(c) for c in expected.columns],
+                         F.lit(n_expected).alias("_expected"), F.lit(n_stored).alias("_stored"))
+
+    counts = (rows(expected, 1, 0).unionByName(rows(stored, 0, 1)).groupBy(*expected.columns)
+              .agg(F.sum("_expected").alias("_expected"), F.sum("_stored").alias("_stored")))
+    more = F.col("_stored") - F.col("_expected")
+    return counts.groupBy(F.to_date(ts).alias("pickup_date")).agg(
+        F.sum("_expected").alias("expected_rows"), F.sum("_stored").alias("stored_rows"),
+        F.sum(F.greatest(-more, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(more, F.lit(0))).alias("surplus_rows"))
+
+
 def run_dedupe_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_raw_trips(raw_trips(spark, data_dir))
 

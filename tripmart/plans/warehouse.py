@@ -14,15 +14,15 @@ from tripmart.functions.timestamps import (clock_text, convert_wall_clock_column
                                            wall_clock_to_instant)
 from tripmart.operators.counting import count_by, count_rows
 from tripmart.operators.ranking import dense_rank_top
-from tripmart.plans.common import (CURATED_TABLE, DAILY_SERIES_TABLE, EXTRACT_TABLE,
-                                   LEADERBOARD_TABLE, SNAPSHOT_TABLE, STANDARD_RUN_DATE,
+from tripmart.plans.common import (BOROUGH_LEADERBOARD_TABLE, CURATED_TABLE, DAILY_SERIES_TABLE,
+                                   EXTRACT_TABLE, LAST_RUN_DATE, LEADERBOARD_TABLE, SNAPSHOT_TABLE, STANDARD_RUN_DATE,
                                    in_db, run_clock)
 from tripmart.session import run_database, run_folder
 from tripmart.sinks import csv as csv_sink
 from tripmart.sinks import tables
 from tripmart.sources.files import preview, query_view
 from tripmart.sources.trips import (CURATED_VENDOR, DROPOFF, PICKUP, PICKUP_ZONE, VENDOR,
-                                    curated_rows, raw_trips, transaction_history)
+                                    curated_rows, raw_trips, taxi_zones, transaction_history)
 
 log = logging.getLogger(__name__)
 
@@ -149,6 +149,42 @@ def publish_top_zones(trips: DataFrame, table: str = LEADERBOARD_TABLE,
                          tables.result_format(trips.sparkSession))
 
 
+# The run after the loaded months: run date 2024-04-01, clock pinned to its midnight.
+ZONE_LEADERBOARD_BY_BOROUGH_SQL = """
+SELECT Borough AS borough, PULocationID AS taxi_zone_id,
+       CAST(dense_rank() OVER (PARTITION BY Borough ORDER BY count(*) DESC) AS INTEGER) AS rank,
+       '2024-04-01 00:00:00' AS calculated_at
+FROM taxi_trips LEFT JOIN taxi_zones ON LocationID = PULocationID
+WHERE VendorID = 2 AND CAST(lpep_pickup_datetime AS DATE) < DATE '2024-03-31'
+GROUP BY Borough, PULocationID QUALIFY rank <= 5
+"""
+
+
+def zone_leaderboard_by_borough(trips: DataFrame, zones: DataFrame,
+                                run_date: str | dt.date | None = None, n: int = 5,
+                                clock: dt.datetime | None = None) -> DataFrame:
+    """Zones in the top ``n`` dense ranks of their borough by all trips before the business day.
+
+    Zones without an entry in the lookup form one group. Ties share a rank, so
+    a borough can have more than ``n`` rows.
+    """
+    day = business_day(parse_day(run_date, default_today=True))
+    counts = count_by(trips.where(F.to_date(F.col(PICKUP)) < F.lit(day)), [PICKUP_ZONE], "trip_count")
+    placed = counts.join(zones.select("LocationID", F.col("Borough").alias("borough")),
+                         F.col(PICKUP_ZONE) == F.col("LocationID"), "left")
+    return dense_rank_top(placed, "trip_count", n, partition_by=["borough"]).select(
+        "borough", F.col(PICKUP_ZONE).alias("taxi_zone_id"), "rank",
+        clock_text(clock).alias("calculated_at"))
+
+
+def publish_borough_leaderboard(trips: DataFrame, zones: DataFrame, table: str = BOROUGH_LEADERBOARD_TABLE,
+                                run_date: str | dt.date | None = None, n: int = 5,
+                                clock: dt.datetime | None = None) -> None:
+    """Replace the stored leaderboard by borough; the old one stays readable until then."""
+    tables.replace_table(zone_leaderboard_by_borough(trips, zones, run_date, n, clock), table,
+                         tables.result_format(trips.sparkSession))
+
+
 ZONE_TRIP_COUNTS_SQL = """
 SELECT PULocationID, count(*) AS trip_count FROM taxi_trips WHERE VendorID = 2 GROUP BY ALL
 """
@@ -300,6 +336,13 @@ def run_top_five_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def run_zone_leaderboard_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = in_db(run_database(spark), BOROUGH_LEADERBOARD_TABLE)
+    publish_borough_leaderboard(curated_rows(raw_trips(spark, data_dir)), taxi_zones(spark, data_dir),
+                                table, LAST_RUN_DATE, 5, run_clock(LAST_RUN_DATE))
+    return spark.table(table)
+
+
 def run_zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_trip_counts(curated_rows(raw_trips(spark, data_dir)))
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tripmart.paths import hadoop_path
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -22,6 +28,25 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, dataset_path(data_dir, name))
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """All Parquet files or folders in ``folder`` as one table, though their columns changed over time.
+
+    Columns match by name, in any position or case. Where types differ, the
+    column takes the wider one, and a column that a delivery lacks is NULL in
+    its rows. The delivery that comes first by name gives the order and spelling
+    of columns; new ones follow. Deliveries with equal columns are read together.
+    """
+    root, fs = hadoop_path(spark, folder)
+    paths = sorted(status.getPath().toString() for status in fs.listStatus(root)
+                   if not status.getPath().getName().startswith(("_", ".")))
+    alike: dict[str, list[str]] = {}
+    for path in paths:
+        alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    tables = [spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*group)
+              for schema, group in alike.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a catalog table by its qualified name."""
     return spark.table(table)

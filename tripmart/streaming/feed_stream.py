@@ -3,10 +3,9 @@
 The feed folder is read as a stream of new Parquet files with the declared
 schema. Progress lives in each query's checkpoint folder, so a stopped job
 restarts after its last committed micro-batch. Sinks are either the built-in
-Parquet file sink (its commit log hides files of uncommitted batches) or a
-``foreachBatch`` function that is idempotent per batch id: it overwrites the
-output partition of its batch id, or upserts by key, so a replayed batch
-leaves the output as the first attempt did.
+Parquet file sink or a ``foreachBatch`` function that writes to a folder with a
+commit log. Both hide files of uncommitted batches. The log also holds the last
+batch of each stream, so a replayed batch is not written twice.
 
 Watermarks need instants, so zone-less times are read as UTC instants in
 helper columns used only for event time; outputs keep zone-less values.
@@ -25,10 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.timestamps import hour_start, wall_clock_to_instant, whole_seconds_between
 from tripmart.operators.gaps import mark_runs, slot_of
-from tripmart.operators.keyed import (KeyedResultTable, finished_batches, path_exists,
-                                      remove_own_path)
+from tripmart.operators.keyed import KeyedResultTable
 from tripmart.operators.ranking import dense_rank_top
 from tripmart.operators.upsert import CurrentTripsTable
+from tripmart.sinks.committed import CommittedFolder
+from tripmart.paths import finished_batches, path_exists, remove_own_path
 from tripmart.sources.feed import (COPY_WINDOW, TRIP_MESSAGE_COLUMNS, message_field,
                                    typed_trip_messages, with_reason)
 
@@ -225,13 +225,13 @@ class VehicleSessions(BatchSnapshots):
 
 
 def vehicle_session_batches(spark: SparkSession, state_root: str, table: KeyedResultTable,
-                            staging_root: str) -> Callable[[DataFrame, int], None]:
+                            stream: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts the sessions each feed batch touched."""
     sessions = VehicleSessions(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         try:
-            table.upsert(sessions.touched(batch, batch_id), f"{staging_root}/{batch_id}")
+            table.upsert(sessions.touched(batch, batch_id), stream, batch_id)
         finally:
             sessions.release()
     return apply
@@ -318,42 +318,29 @@ def run_available(df: DataFrame, checkpoint: str, *, path: str | None = None,
     return query
 
 
-def batch_partitions(path: str, partition_by: tuple[str, ...] = ()
-                     ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink storing each batch under its own ``batch_id`` partition.
+def append_batches(folder: CommittedFolder, stream: str,
+                   change: Callable[[DataFrame], DataFrame] = lambda rows: rows
+                   ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each changed micro-batch to a folder once.
 
-    Only the partitions of that batch id are overwritten (dynamic partition
-    overwrite), so a replayed batch replaces exactly its own rows. Spark's
-    output committer publishes a batch's files only when its write job
-    commits, so a failed write leaves nothing to read.
+    ``stream`` names the query in the folder's log; its checkpoint folder is a good name.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if partition_by:
-            # Size write tasks per partition value, so each folder gets few files.
-            rows = rows.hint("rebalance", *partition_by)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by, "batch_id").parquet(path))
+        folder.append(change(batch), stream, batch_id)
     return apply
 
 
-def upsert_batches(table: KeyedResultTable, staging_root: str) -> Callable[[DataFrame, int], None]:
+def upsert_batches(table: KeyedResultTable, stream: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each micro-batch's updated keys."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, f"{staging_root}/{batch_id}")
+        table.upsert(batch, stream, batch_id)
     return apply
 
 
-def merge_trip_batches(table: CurrentTripsTable, staging_root: str,
-                       after: Callable[[DataFrame, int], None] | None = None
-                       ) -> Callable[[DataFrame, int], None]:
+def merge_trip_batches(table: CurrentTripsTable, stream: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges each micro-batch into the current-trips table."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{staging_root}/{batch_id}"
-        table.merge(batch, staging)
-        remove_own_path(batch.sparkSession, staging)
-        if after is not None:
-            after(batch, batch_id)
+        table.merge(batch, stream, batch_id)
     return apply
 
 
@@ -372,35 +359,32 @@ def revenue_by_day(current: DataFrame) -> DataFrame:
 
 
 def refresh_revenue_days(current: CurrentTripsTable, daily: KeyedResultTable,
-                         staging_root: str) -> Callable[[DataFrame, int], None]:
+                         state_root: str, stream: str) -> Callable[[DataFrame, int], None]:
     """After a merge, recompute revenue only for pick-up dates the batch touched.
 
     Touched dates are those of the batch's trips in their current version and
     in their previous one (the previous dates are captured before the merge).
     """
     def before(batch: DataFrame) -> DataFrame:
-        stored = current.read_stored()
         uids = batch.select("trip_uid").distinct()
-        dates = batch.select(F.to_date("lpep_pickup_datetime").alias("pickup_date"))
-        if stored is not None:
-            dates = dates.unionByName(stored.join(uids, "trip_uid", "left_semi").select(
-                F.to_date("lpep_pickup_datetime").alias("pickup_date")))
+        day = F.to_date("lpep_pickup_datetime").alias("pickup_date")
+        dates = batch.select(day).unionByName(
+            current.read_stored().join(uids, "trip_uid", "left_semi").select(day))
         return dates.where(F.col("pickup_date").isNotNull()).distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched_path = f"{staging_root}/{batch_id}/dates"
+        touched_path = f"{state_root}/{batch_id}"
         # After a stop the merge may be done, and the dates before it are known from here only.
         if not path_exists(spark, f"{touched_path}/_SUCCESS"):
             before(batch).write.mode("overwrite").parquet(touched_path)
-        merge = f"{staging_root}/{batch_id}/merge"
-        current.merge(batch, merge)
+        current.merge(batch, stream, batch_id)
         touched = spark.read.parquet(touched_path)
         fresh = revenue_by_day(current.read().join(
             touched, F.to_date("lpep_pickup_datetime") == touched["pickup_date"], "left_semi"))
         gone = touched.join(fresh, "pickup_date", "left_anti").select(
             "pickup_date", F.lit(0).cast("bigint").alias("trips"),
             F.lit(0.0).alias("revenue"), F.lit(0.0).alias("tips"))
-        daily.upsert(fresh.unionByName(gone), f"{staging_root}/{batch_id}/daily")
-        remove_own_path(spark, f"{staging_root}/{batch_id}")
+        daily.upsert(fresh.unionByName(gone), stream, batch_id)
+        remove_own_path(spark, touched_path)
     return apply

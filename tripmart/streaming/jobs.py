@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tripmart.operators.keyed import KeyedResultTable
 from tripmart.operators.upsert import CurrentTripsTable
 from tripmart.session import run_folder
-from tripmart.sources.feed import TRIP_MESSAGE_COLUMNS, bad_messages, read_feed_stream
-from tripmart.streaming.feed_stream import (batch_partitions, copy_free_batches,
+from tripmart.sinks.committed import CommittedFolder
+from tripmart.sources.feed import bad_messages, read_feed_stream
+from tripmart.streaming.feed_stream import (append_batches, copy_free_batches,
                                             daily_trip_counts, feed_health_by_hour,
                                             hourly_zone_counts, late_messages,
                                             merge_trip_batches, refresh_revenue_days,
@@ -23,98 +24,122 @@ from tripmart.streaming.feed_stream import (batch_partitions, copy_free_batches,
                                             zone_trip_totals)
 
 FEED_FILES = "trip_feed*.parquet"
+TRIP_MESSAGE_SCHEMA = """message_id bigint, received_at timestamp_ntz, vehicle_key string,
+    event_type string, schema_version int, trip_uid string, VendorID int,
+    lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, PULocationID int,
+    DOLocationID int, passenger_count bigint, trip_distance double, fare_amount double,
+    tip_amount double, total_amount double, payment_type bigint, cbd_congestion_fee double"""
 
 
 def _feed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     return read_feed_stream(spark, folder, FEED_FILES, max_files)
 
 
+def _checkpoint(root: str, name: str) -> str:
+    """The checkpoint folder of a job, which also names its stream in commit logs."""
+    return f"{root}/_checkpoints/{name}"
+
+
 def _copy_free(spark: SparkSession, feed_folder: str, root: str, name: str,
                sink, max_files: int | None) -> None:
     """Stream the feed through copy removal into ``sink`` (a ``foreachBatch`` function)."""
-    run_available(_feed(spark, feed_folder, max_files), f"{root}/_checkpoints/{name}",
+    run_available(_feed(spark, feed_folder, max_files), _checkpoint(root, name),
                   batch_fn=copy_free_batches(spark, f"{root}/_state/{name}", sink))
 
 
 def ingest_trip_feed(spark: SparkSession, feed_folder: str, root: str,
-                     max_files: int | None = None) -> None:
+                     max_files: int | None = None) -> CommittedFolder:
     """Curated trip messages to ``root/curated``, bad messages to ``root/quarantine``."""
-    _copy_free(spark, feed_folder, root, "curated", batch_partitions(f"{root}/curated"),
-               max_files)
+    curated = CommittedFolder(spark, f"{root}/curated", TRIP_MESSAGE_SCHEMA)
+    _copy_free(spark, feed_folder, root, "curated",
+               append_batches(curated, _checkpoint(root, "curated")), max_files)
     run_available(bad_messages(_feed(spark, feed_folder, max_files)),
-                  f"{root}/_checkpoints/quarantine", path=f"{root}/quarantine")
+                  _checkpoint(root, "quarantine"), path=f"{root}/quarantine")
+    return curated
 
 
 def trips_to_daily_folders(spark: SparkSession, feed_folder: str, root: str,
-                           max_files: int | None = None) -> None:
-    """Curated trip messages in folders ``pickup_date=…/batch_id=…`` under ``root/trips``."""
-    write = batch_partitions(f"{root}/trips", ("pickup_date",))
-
-    def sink(trips: DataFrame, batch_id: int) -> None:
-        write(trips.withColumn("pickup_date", F.to_date("lpep_pickup_datetime")), batch_id)
-    _copy_free(spark, feed_folder, root, "daily", sink, max_files)
+                           max_files: int | None = None) -> CommittedFolder:
+    """Curated trip messages in a folder for each pick-up date under ``root/trips``."""
+    trips = CommittedFolder(spark, f"{root}/trips", f"{TRIP_MESSAGE_SCHEMA}, pickup_date date",
+                            "pickup_date")
+    _copy_free(spark, feed_folder, root, "daily", append_batches(
+        trips, _checkpoint(root, "daily"), lambda rows: rows.withColumn(
+            "pickup_date", F.to_date("lpep_pickup_datetime"))), max_files)
+    return trips
 
 
 def flag_late_messages(spark: SparkSession, feed_folder: str, root: str,
-                       max_files: int | None = None) -> None:
-    write = batch_partitions(f"{root}/late")
-
-    def sink(trips: DataFrame, batch_id: int) -> None:
-        write(late_messages(trips), batch_id)
-    _copy_free(spark, feed_folder, root, "late", sink, max_files)
+                       max_files: int | None = None) -> CommittedFolder:
+    late = CommittedFolder(spark, f"{root}/late", """message_id bigint, trip_uid string,
+        lpep_dropoff_datetime timestamp_ntz, received_at timestamp_ntz, lateness_seconds bigint""")
+    _copy_free(spark, feed_folder, root, "late",
+               append_batches(late, _checkpoint(root, "late"), late_messages), max_files)
+    return late
 
 
 def upsert_current_trips(spark: SparkSession, feed_folder: str, root: str,
                          max_files: int | None = None) -> CurrentTripsTable:
     table = CurrentTripsTable(spark, f"{root}/current_trips")
     _copy_free(spark, feed_folder, root, "upsert",
-               merge_trip_batches(table, f"{root}/_staging/upsert"), max_files)
+               merge_trip_batches(table, _checkpoint(root, "upsert")), max_files)
     return table
 
 
 def revenue_by_day_stream(spark: SparkSession, feed_folder: str, root: str,
                           max_files: int | None = None) -> KeyedResultTable:
     current = CurrentTripsTable(spark, f"{root}/current_trips")
-    daily = KeyedResultTable(spark, f"{root}/revenue_by_day", ["pickup_date"])
-    _copy_free(spark, feed_folder, root, "revenue",
-               refresh_revenue_days(current, daily, f"{root}/_staging/revenue"), max_files)
+    daily = KeyedResultTable(spark, f"{root}/revenue_by_day",
+                             "pickup_date date, trips bigint, revenue double, tips double", ["pickup_date"])
+    _copy_free(spark, feed_folder, root, "revenue", refresh_revenue_days(
+        current, daily, f"{root}/_state/revenue_days", _checkpoint(root, "revenue")), max_files)
     return daily
 
 
-def _upserted(spark: SparkSession, rows: DataFrame, root: str, name: str, keys: list[str],
-              partition_col: str | None = None) -> KeyedResultTable:
-    table = KeyedResultTable(spark, f"{root}/{name}", keys, partition_col)
-    run_available(rows, f"{root}/_checkpoints/{name}", output_mode="update",
-                  batch_fn=upsert_batches(table, f"{root}/_staging/{name}"))
+def _upserted(table: KeyedResultTable, rows: DataFrame, checkpoint: str) -> KeyedResultTable:
+    run_available(rows, checkpoint, output_mode="update", batch_fn=upsert_batches(table, checkpoint))
     return table
 
 
 def daily_trip_counts_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
-    return _upserted(spark, daily_trip_counts(_feed(spark, feed_folder, max_files)), root,
-                     "daily_trip_counts", ["pickup_date"])
+    table = KeyedResultTable(spark, f"{root}/daily_trip_counts", "pickup_date date, trip_count bigint",
+                             ["pickup_date"])
+    return _upserted(table, daily_trip_counts(_feed(spark, feed_folder, max_files)),
+                     _checkpoint(root, "daily_trip_counts"))
 
 
 def hourly_zone_counts_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
-    return _upserted(spark, hourly_zone_counts(_feed(spark, feed_folder, max_files)), root,
-                     "hourly_zone_counts", ["window_start", "PULocationID"], "pickup_date")
+    table = KeyedResultTable(
+        spark, f"{root}/hourly_zone_counts", """window_start timestamp_ntz, window_end timestamp_ntz,
+        PULocationID int, trip_count bigint, pickup_date date""", ["window_start", "PULocationID"],
+        "pickup_date")
+    return _upserted(table, hourly_zone_counts(_feed(spark, feed_folder, max_files)),
+                     _checkpoint(root, "hourly_zone_counts"))
 
 
 def zone_totals_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
-    return _upserted(spark, zone_trip_totals(_feed(spark, feed_folder, max_files)), root,
-                     "zone_trip_totals", ["PULocationID"])
+    table = KeyedResultTable(spark, f"{root}/zone_trip_totals", "PULocationID int, trip_count bigint",
+                             ["PULocationID"])
+    return _upserted(table, zone_trip_totals(_feed(spark, feed_folder, max_files)),
+                     _checkpoint(root, "zone_trip_totals"))
 
 
 def feed_health_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
-    return _upserted(spark, feed_health_by_hour(_feed(spark, feed_folder, max_files)), root,
-                     "feed_health_by_hour", ["window_start"], "arrival_date")
+    table = KeyedResultTable(
+        spark, f"{root}/feed_health_by_hour", """window_start timestamp_ntz, message_count bigint,
+        bad_count bigint, max_lag_seconds bigint, arrival_date date""", ["window_start"], "arrival_date")
+    return _upserted(table, feed_health_by_hour(_feed(spark, feed_folder, max_files)),
+                     _checkpoint(root, "feed_health_by_hour"))
 
 
 def vehicle_sessions_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
-    table = KeyedResultTable(spark, f"{root}/vehicle_sessions", ["vehicle_key", "session_start"],
-                             "session_date")
-    run_available(_feed(spark, feed_folder, max_files), f"{root}/_checkpoints/vehicle_sessions",
-                  batch_fn=vehicle_session_batches(spark, f"{root}/_state/vehicle_sessions",
-                                                   table, f"{root}/_staging/vehicle_sessions"))
+    table = KeyedResultTable(
+        spark, f"{root}/vehicle_sessions", """vehicle_key string, session_start timestamp_ntz,
+        session_end timestamp_ntz, message_count bigint, session_date date""",
+        ["vehicle_key", "session_start"], "session_date")
+    checkpoint = _checkpoint(root, "vehicle_sessions")
+    run_available(_feed(spark, feed_folder, max_files), checkpoint, batch_fn=vehicle_session_batches(
+        spark, f"{root}/_state/vehicle_sessions", table, checkpoint))
     return table
 
 
@@ -123,23 +148,16 @@ def vehicle_sessions_stream(spark, feed_folder, root, max_files=None) -> KeyedRe
 
 
 def run_stream_ingest_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_ingest_trip_feed")
-    ingest_trip_feed(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/curated").select(*TRIP_MESSAGE_COLUMNS)
+    return ingest_trip_feed(spark, data_dir, run_folder(spark, "stream_ingest_trip_feed")).read()
 
 
 def run_stream_trips_to_daily_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_trips_to_daily_folders")
-    trips_to_daily_folders(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/trips").select(
-        *TRIP_MESSAGE_COLUMNS, F.col("pickup_date").cast("date").alias("pickup_date"))
+    return trips_to_daily_folders(spark, data_dir, root).read()
 
 
 def run_stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_late_messages")
-    flag_late_messages(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/late").select(
-        "message_id", "trip_uid", "lpep_dropoff_datetime", "received_at", "lateness_seconds")
+    return flag_late_messages(spark, data_dir, run_folder(spark, "stream_late_messages")).read()
 
 
 def run_stream_upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +168,7 @@ def run_stream_upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_revenue_by_day")
     daily = revenue_by_day_stream(spark, data_dir, root)
-    return daily.read().where(F.col("trips") > 0).select(
-        F.col("pickup_date").cast("date").alias("pickup_date"), "trips", "revenue", "tips")
+    return daily.read().where(F.col("trips") > 0)
 
 
 def run_stream_daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
