@@ -125,6 +125,51 @@ def test_daily_counts_match_first_completed_messages(spark, feed, scratch_dir):
     assert got.sum() >= want.sum() * 0.99
 
 
+def _differing_copies(feed: pd.DataFrame) -> pd.DataFrame:
+    """Made-up copies of completed messages with later ids and another zone."""
+    good = classified(feed)
+    copies = feed[good.reason.isna() & (good.event_type == "trip_completed")].head(60).copy()
+    copies["payload"] = [json.dumps(json.loads(p) | {"PULocationID": 263}) for p in copies.payload]
+    copies["message_id"] += int(feed.message_id.max())
+    return pd.concat([feed, copies])
+
+
+@pytest.mark.parametrize("turned", [False, True])
+def test_trips_count_where_their_first_message_puts_them(spark, feed, scratch_dir, turned):
+    """Also when the files with the first messages come last."""
+    feed = _differing_copies(feed)
+    if turned:
+        os.makedirs(f"{scratch_dir}/feed")
+        for i, part in enumerate(np.array_split(np.arange(len(feed)), 3)[::-1]):
+            feed.iloc[part].to_parquet(f"{scratch_dir}/feed/trip_feed-{i}.parquet", index=False)
+            J.zone_totals_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out")
+        table = J.zone_totals_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out")
+    else:
+        table = _run_with_restart(spark, feed, scratch_dir, J.zone_totals_stream)
+    want = _completed_first(feed).zone.value_counts(dropna=False)
+    got = {r.PULocationID: r.trip_count for r in table.read().where("trip_count > 0").collect()}
+    assert got == {None if pd.isna(zone) else int(zone): n for zone, n in want.items()}
+
+
+def test_hourly_windows_are_published_once_and_never_change(spark, feed, scratch_dir):
+    source = f"{scratch_dir}/feed"
+    paths = _split(feed, source)
+    published = []
+    for path in paths:
+        os.rename(path + ".tmp", path)
+        table = J.hourly_zone_counts_stream(spark, source, f"{scratch_dir}/out", 1)
+        published.append({(r.window_start, r.PULocationID): r.trip_count for r in table.read().collect()})
+    rows = J.hourly_zone_counts_stream(spark, source, f"{scratch_dir}/out", 1, feed_ended=True).read().collect()
+    last = {(r.window_start, r.PULocationID): r.trip_count for r in rows}
+    assert len(rows) == len(last) and 0 < len(published[1]) < len(last)
+    for before, after in zip(published, [*published[1:], last]):
+        assert before.items() <= after.items()
+    trips = _completed_first(feed)
+    want = trips.groupby([trips.pickup.dt.floor("h"), "zone"], dropna=False).size()
+    found = pd.Series({(start, float("nan") if zone is None else zone): n for (start, zone), n in last.items()})
+    assert (found <= want.reindex(found.index)).all() and found.sum() >= 0.99 * want.sum()
+
+
 def test_zone_leaderboard_counts_every_trip(spark, feed, scratch_dir):
     from tripmart.streaming.feed_stream import zone_leaderboard
 

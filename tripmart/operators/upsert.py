@@ -37,23 +37,28 @@ _SCHEMA = """trip_uid string, message_id bigint, received_at timestamp_ntz, even
 _STORED = (*CURRENT_TRIP_COLUMNS, "merged_ids", "first_received_at")
 
 
-def merge_trip_versions(before: DataFrame, applied: DataFrame, messages: DataFrame) -> DataFrame:
+def merge_trip_versions(before: DataFrame | None, applied: DataFrame | None,
+                        messages: DataFrame) -> DataFrame:
     """Merge typed, de-duplicated messages into current-trip rows (only affected trips).
 
     ``before`` holds the stored rows of the trips the messages touch (or more),
     ``applied`` their ``(trip_uid, merged_ids)``.
     """
-    fresh = (messages.select("trip_uid", *TRIP_FIELDS).join(applied, "trip_uid", "left")
-             .where(~F.coalesce(F.array_contains("merged_ids", F.col("message_id")), F.lit(False)))
-             .drop("merged_ids"))
+    fresh = messages.select("trip_uid", *TRIP_FIELDS)
+    if applied is not None:
+        fresh = (fresh.join(applied, "trip_uid", "left")
+                 .where(~F.coalesce(F.array_contains("merged_ids", F.col("message_id")),
+                                    F.lit(False)))
+                 .drop("merged_ids"))
     candidates = fresh.select("trip_uid", *TRIP_FIELDS, F.lit(1).cast("bigint").alias("n"),
                               F.array("message_id").alias("merged_ids"),
                               F.lit(None).cast("timestamp_ntz").alias("first_received_at"))
-    touched = candidates.select("trip_uid").distinct()
-    candidates = candidates.unionByName(
-        before.join(touched, "trip_uid", "left_semi")
-        .select("trip_uid", *TRIP_FIELDS, F.col("versions").alias("n"), "merged_ids",
-                "first_received_at"))
+    if before is not None:
+        touched = candidates.select("trip_uid").distinct()
+        candidates = candidates.unionByName(
+            before.join(touched, "trip_uid", "left_semi")
+            .select("trip_uid", *TRIP_FIELDS, F.col("versions").alias("n"), "merged_ids",
+                    "first_received_at"))
     winner = F.max_by(F.struct(*TRIP_FIELDS), F.struct("received_at", "message_id"))
     merged = candidates.groupBy("trip_uid").agg(
         winner.alias("w"), F.sum("n").cast("bigint").alias("versions"),
@@ -83,6 +88,10 @@ class CurrentTripsTable:
         interrupted merge changes nothing and can be run again.
         """
         current = self.read_stored()
+        if not self.folder.files():
+            merged = merge_trip_versions(None, None, messages)
+            self.folder.replace(merged.withColumn("first_seen", F.to_date("first_received_at")), stream, batch)
+            return
         # Several actions read the batch, the located trips and the result: keep them.
         messages = messages.persist()
         # Locate the batch's trips through narrow columns, then read whole rows

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.paths import hadoop_path, remove_own_path
+from tripmart.sinks.tables import session_conf
 
 LOG = "_log"
 PIECE = "piece_of_partition"
@@ -115,8 +116,12 @@ class CommittedFolder:
     def _read(self, files: list[str]) -> DataFrame:
         if not files:
             return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.schema(self.schema).option("basePath", self.path)
-                .parquet(*[f"{self.path}/{file}" for file in files]).select(*self.schema.names))
+        # Spark looks the files up at once, by default in a task for each of them.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with session_conf(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(
+                *[f"{self.path}/{file}" for file in files])
+        return rows.select(*self.schema.names)
 
     def read(self) -> DataFrame:
         """The committed rows. They stay readable while later commits replace them once."""

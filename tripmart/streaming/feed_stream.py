@@ -17,10 +17,13 @@ of the state each key carries into the next batch.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from operator import itemgetter
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripmart.functions.timestamps import hour_start, wall_clock_to_instant, whole_seconds_between
 from tripmart.operators.gaps import mark_runs, slot_of
@@ -157,18 +160,55 @@ def good_typed(feed: DataFrame) -> DataFrame:
                                keep=("payload_hash",))
 
 
-def completed_trips(feed: DataFrame, lateness: str | None) -> DataFrame:
-    """One row per trip with a good ``trip_completed`` message (its first such message).
+# ---------------------------------------------------------------------------
+# Trip counts: a trip counts once, where its completed message with the smallest
+# message id puts it. Messages can arrive in another order, so the state keeps
+# that message for each trip, and a trip that moves is taken back from its old
+# place. The changes are added up by key in tables that remember each batch.
+
+
+def _keep_first(lateness: str | None) -> Callable:
+    """A stateful function that keeps a trip's first message and yields what changes in the counts."""
+    def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        known = state.get if state.exists else None
+        closed = state.getCurrentWatermarkMs() if lateness else 0
+        first = min((row for batch in batches for row in zip(
+            batch["message_id"].tolist(), batch["at"].tolist(), batch["zone"].tolist())), key=itemgetter(0))
+        changes = []
+        # What happened before the watermark has been published.
+        if known is None or first[0] < known[0] and not (lateness and known[1] < closed):
+            changes = [(first[1], first[2], 1)] + ([(known[1], known[2], -1)] if known else [])
+            known = first
+            state.update(first)
+        if lateness:
+            state.setTimeoutTimestamp(max(known[1], closed) + 1)
+        yield pd.DataFrame(changes, columns=["at", "zone", "change"])
+    return apply
+
+
+def trip_count_changes(feed: DataFrame, lateness: str | None) -> DataFrame:
+    """``(lpep_pickup_datetime, PULocationID, trip_count)``: 1 for a trip that is new there, -1 for one that left.
 
     With ``lateness``, trips whose pick-up is that far behind the newest
-    pick-up already seen may be left out, which bounds the de-duplication state.
+    pick-up already seen may be left out, which bounds the state.
     """
-    done = good_typed(feed).where(F.col("event_type") == "trip_completed")
-    if lateness is None:
-        return done.dropDuplicates(["trip_uid"])
-    return (done.withColumn("_pickup_time", _event_time("lpep_pickup_datetime"))
-            .withWatermark("_pickup_time", lateness)
-            .dropDuplicatesWithinWatermark(["trip_uid"]))
+    done = good_typed(feed).where(F.col("event_type") == "trip_completed").select(
+        "trip_uid", "message_id", F.col("PULocationID").cast("string").alias("zone"),
+        _event_time("lpep_pickup_datetime").alias("pickup"))
+    if lateness:
+        done = done.withWatermark("pickup", lateness)
+    done = done.withColumn("at", F.unix_millis("pickup"))
+    changes = done.groupBy("trip_uid").applyInPandasWithState(
+        _keep_first(lateness), "at bigint, zone string, change bigint",
+        "message_id bigint, at bigint, zone string", "update",
+        GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout)
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                             F.timestamp_millis("at").cast("timestamp_ntz"))
+    return changes.select(utc.alias("lpep_pickup_datetime"), F.col("zone").cast("int").alias("PULocationID"),
+                          F.col("change").alias("trip_count"))
 
 
 # ---------------------------------------------------------------------------
@@ -238,34 +278,31 @@ def vehicle_session_batches(spark: SparkSession, state_root: str, table: KeyedRe
 
 
 # ---------------------------------------------------------------------------
-# Windowed counts (update mode, upserted by key)
+# Counts by key
 
 
-def daily_trip_counts(feed: DataFrame) -> DataFrame:
-    """Running count of completed trips per pick-up date, updated per micro-batch."""
-    trips = completed_trips(feed, PICKUP_LATENESS)
-    return (trips.groupBy(F.window("_pickup_time", "1 day"),
-                          F.to_date("lpep_pickup_datetime").alias("pickup_date"))
-            .agg(F.count(F.lit(1)).alias("trip_count"))
-            .select("pickup_date", "trip_count"))
+def by_day(changes: DataFrame) -> DataFrame:
+    return changes.select(F.to_date("lpep_pickup_datetime").alias("pickup_date"), "trip_count")
 
 
-def hourly_zone_counts(feed: DataFrame) -> DataFrame:
-    """Running count of completed trips per (pick-up hour, zone)."""
-    trips = completed_trips(feed, PICKUP_LATENESS)
+def by_hour_and_zone(changes: DataFrame) -> DataFrame:
     start = hour_start("lpep_pickup_datetime")
-    return (trips.groupBy(F.window("_pickup_time", "1 hour"), start.alias("window_start"),
-                          "PULocationID")
-            .agg(F.count(F.lit(1)).alias("trip_count"))
-            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-                    .alias("window_end"), "PULocationID", "trip_count",
-                    F.to_date("window_start").alias("pickup_date")))
+    return changes.select(start.alias("window_start"), (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                          "PULocationID", "trip_count", F.to_date("lpep_pickup_datetime").alias("pickup_date"))
+
 
+def by_zone(changes: DataFrame) -> DataFrame:
+    return changes.select("PULocationID", "trip_count")
 
-def zone_trip_totals(feed: DataFrame) -> DataFrame:
-    """Running count of completed trips per pick-up zone (no lateness cut)."""
-    return (completed_trips(feed, None).groupBy("PULocationID")
-            .agg(F.count(F.lit(1)).alias("trip_count")))
+
+def final_windows(counts: DataFrame, published: DataFrame, feed_ended: bool = False) -> DataFrame:
+    """Windows not yet published that no message can change any more; at the end of a feed, all others."""
+    new = counts.where(F.col("trip_count") > 0).join(
+        published.select("window_start").distinct(), "window_start", "left_anti")
+    if not feed_ended:
+        newest = counts.agg(F.max("window_start").alias("newest"))
+        new = new.join(newest, F.col("window_end") <= F.col("newest") - F.expr(f"INTERVAL {PICKUP_LATENESS}"))
+    return new.select(*published.columns)
 
 
 def feed_health_by_hour(feed: DataFrame) -> DataFrame:
@@ -330,6 +367,15 @@ def append_batches(folder: CommittedFolder, stream: str,
     return apply
 
 
+def add_batches(table: KeyedResultTable, stream: str, by: Callable[[DataFrame], DataFrame],
+                after: Callable[[int], None] = lambda batch_id: None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each micro-batch's count changes to a table, then calls ``after``."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.add(by(batch), "trip_count", stream, batch_id)
+        after(batch_id)
+    return apply
+
+
 def upsert_batches(table: KeyedResultTable, stream: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each micro-batch's updated keys."""
     def apply(batch: DataFrame, batch_id: int) -> None:

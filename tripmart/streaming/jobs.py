@@ -15,13 +15,10 @@ from tripmart.operators.upsert import CurrentTripsTable
 from tripmart.session import run_folder
 from tripmart.sinks.committed import CommittedFolder
 from tripmart.sources.feed import bad_messages, read_feed_stream
-from tripmart.streaming.feed_stream import (append_batches, copy_free_batches,
-                                            daily_trip_counts, feed_health_by_hour,
-                                            hourly_zone_counts, late_messages,
-                                            merge_trip_batches, refresh_revenue_days,
-                                            run_available, upsert_batches,
-                                            vehicle_session_batches, zone_leaderboard,
-                                            zone_trip_totals)
+from tripmart.streaming.feed_stream import (
+    PICKUP_LATENESS, add_batches, append_batches, by_day, by_hour_and_zone, by_zone, copy_free_batches,
+    feed_health_by_hour, final_windows, late_messages, merge_trip_batches, refresh_revenue_days,
+    run_available, trip_count_changes, upsert_batches, vehicle_session_batches, zone_leaderboard)
 
 FEED_FILES = "trip_feed*.parquet"
 TRIP_MESSAGE_SCHEMA = """message_id bigint, received_at timestamp_ntz, vehicle_key string,
@@ -101,27 +98,42 @@ def _upserted(table: KeyedResultTable, rows: DataFrame, checkpoint: str) -> Keye
     return table
 
 
+def _counted(spark, feed_folder, root, name, max_files, table: KeyedResultTable, by, lateness=PICKUP_LATENESS,
+             **after) -> KeyedResultTable:
+    """Count the feed's trips in ``table`` by the keys that ``by`` gives them."""
+    checkpoint = _checkpoint(root, name)
+    run_available(trip_count_changes(_feed(spark, feed_folder, max_files), lateness), checkpoint,
+                  output_mode="update", batch_fn=add_batches(table, checkpoint, by, **after))
+    return table
+
+
 def daily_trip_counts_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
     table = KeyedResultTable(spark, f"{root}/daily_trip_counts", "pickup_date date, trip_count bigint",
                              ["pickup_date"])
-    return _upserted(table, daily_trip_counts(_feed(spark, feed_folder, max_files)),
-                     _checkpoint(root, "daily_trip_counts"))
+    return _counted(spark, feed_folder, root, "daily_trip_counts", max_files, table, by_day)
 
 
-def hourly_zone_counts_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
-    table = KeyedResultTable(
-        spark, f"{root}/hourly_zone_counts", """window_start timestamp_ntz, window_end timestamp_ntz,
-        PULocationID int, trip_count bigint, pickup_date date""", ["window_start", "PULocationID"],
-        "pickup_date")
-    return _upserted(table, hourly_zone_counts(_feed(spark, feed_folder, max_files)),
-                     _checkpoint(root, "hourly_zone_counts"))
+def hourly_zone_counts_stream(spark, feed_folder, root, max_files=None,
+                              feed_ended: bool = False) -> CommittedFolder:
+    """Publish each window once, as soon as no message can change it; at the feed's end, the last ones too."""
+    window = "window_start timestamp_ntz, window_end timestamp_ntz, PULocationID int, trip_count bigint"
+    counts = KeyedResultTable(spark, f"{root}/_state/hourly_zone_counts", f"{window}, pickup_date date",
+                              ["window_start", "PULocationID"], "pickup_date")
+    published = CommittedFolder(spark, f"{root}/hourly_zone_counts", window)
+
+    def publish(batch_id: int) -> None:
+        published.append(final_windows(counts.read(), published.read()), "windows", batch_id)
+
+    _counted(spark, feed_folder, root, "hourly_zone_counts", max_files, counts, by_hour_and_zone, after=publish)
+    if feed_ended:
+        published.append(final_windows(counts.read(), published.read(), feed_ended))
+    return published
 
 
 def zone_totals_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
     table = KeyedResultTable(spark, f"{root}/zone_trip_totals", "PULocationID int, trip_count bigint",
                              ["PULocationID"])
-    return _upserted(table, zone_trip_totals(_feed(spark, feed_folder, max_files)),
-                     _checkpoint(root, "zone_trip_totals"))
+    return _counted(spark, feed_folder, root, "zone_trip_totals", max_files, table, by_zone, None)
 
 
 def feed_health_stream(spark, feed_folder, root, max_files=None) -> KeyedResultTable:
@@ -173,19 +185,17 @@ def run_stream_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_daily_trip_counts")
-    return daily_trip_counts_stream(spark, data_dir, root).read().select(
-        "pickup_date", "trip_count")
+    return daily_trip_counts_stream(spark, data_dir, root).read().where("trip_count > 0")
 
 
 def run_stream_hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_hourly_zone_counts")
-    return hourly_zone_counts_stream(spark, data_dir, root).read().select(
-        "window_start", "window_end", "PULocationID", "trip_count")
+    return hourly_zone_counts_stream(spark, data_dir, root, feed_ended=True).read()
 
 
 def run_stream_zone_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_zone_leaderboard")
-    return zone_leaderboard(zone_totals_stream(spark, data_dir, root).read())
+    return zone_leaderboard(zone_totals_stream(spark, data_dir, root).read().where("trip_count > 0"))
 
 
 def run_stream_feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
