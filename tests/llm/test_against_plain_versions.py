@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -13,7 +15,7 @@ import pytest
 
 from tests.llm.corpora import TEXTS, edited_copies, odd_documents, random_documents
 from tripmart.llm import bpe, embedding_dedup, exact_dedup, mixing, quality, sharding
-from tripmart.llm.licences import evaluate, scan
+from tripmart.llm.licences import evaluate, licence_summary, scan
 from tripmart.llm.near_dedup import Similarity, near_duplicates
 from tripmart.llm.personal_data import find_spans
 from tripmart.llm.repeats import LENGTH, without_repeats
@@ -117,6 +119,18 @@ def test_embedding_links_are_those_of_all_pairs(spark):
     assert {r["vec_id"]: r["component_id"] for r in found} == smallest_reachable(range(304), links)
 
 
+def test_copies_are_the_texts_without_white_space(spark):
+    docs = [*enumerate(["a b", "ab", " ab", "A b", None, "", "\n", "\u00a0", "a\x1cb", "b a", "a  b"])]
+    groups = {}
+    for i, text in docs:
+        groups.setdefault(re.sub("[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), i))
+    want = {i: (min(group)[1], len(group), min(group)[1] == i, hashlib.sha256(text.encode()).hexdigest())
+            for text, group in groups.items() for _, i in group}
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"))
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"], r["digest"].hex())
+            for r in found.collect()} == want
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(7)
     docs = [(i, "w " * draw.randint(0, 50), f"s{i % 4}" if i % 9 else None) for i in range(3000)]
@@ -191,6 +205,34 @@ def test_text_after_a_licence_expression(text):
     assert scan(text)[2:] == ({"mit"}, True)
 
 
+@pytest.mark.parametrize(("expression", "families"), [
+    ("MIT and this file is free", {"mit"}), ("see LICENSE", None), ("MIT OR -- end", {"mit"}),
+    ("MITRE-x", None), ("GPL-2.0-only with the rest", {"gpl"}), ("(MIT OR Apache-2.0) and more", {"mit", "apache"}),
+    ("GPL-2.0+ WITH GCC-exception-3.1 OR BSD-3-Clause.", {"gpl", "bsd"}), ("MIT) text", {"mit"}),
+    ("(MIT OR this", None), ("cc-by-sa-4.0", {"cc-by-sa"})])
+def test_only_known_identifiers_count(expression, families):
+    found = evaluate(expression)
+    assert (None if found is None else set(found[0])) == families
+
+
+def test_notices_are_found_at_every_place(spark):
+    phrases = {("mit", "license"): "mit", ("cc", "by"): "cc-by", ("apache", "license"): "apache",
+               ("gnu", "general", "public", "license"): "gpl"}
+    draw = random.Random(11)
+    parts = ["MIT", "License", "cc", "BY", "apache", "GNU general", "public", "é", ".", "-", "\n", "x1"]
+    texts = [" ".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in licence_summary(docs).collect():
+        text = re.sub("[A-Z]", lambda letter: letter[0].lower(), texts[row["doc_id"]])
+        words = re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = [(at, label) for at in range(len(words)) for phrase, label in phrases.items()
+                  if tuple(words[at:at + len(phrase)]) == phrase]
+        assert (row["n_words"], row["n_base"]) == (len(words), len(places))
+        assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
+        assert (row["first_word"], row["last_word"]) == (
+            (places[0][0], places[-1][0]) if places else (None, None))
+
+
 def test_personal_data_spans():
     found = [(kind, TEXTS[10][start:end]) for kind, start, end in find_spans(TEXTS[10])]
     assert found == [("email", "jo.e@mail.example.com"), ("ip", "10.0.0.1"),
@@ -200,6 +242,36 @@ def test_personal_data_spans():
             ] == ["account", "secret"]
 
 
+def test_base_spans_equal_those_of_plain_patterns():
+    """All base kinds, by their patterns from left to right, on made-up texts."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+                "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([ -]?[0-9])+",
+                "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def digits(text):
+        return [int(c) for c in text if c in "0123456789"]
+
+    def valid(kind, text):
+        if kind == "ip":
+            return all(int(part) <= 255 for part in text.split("."))
+        if kind == "phone":
+            return 9 <= len(digits(text)) <= 15
+        turned = digits(text)[::-1]
+        return kind == "email" or 13 <= len(turned) <= 19 and sum(
+            turned[::2] + [sum(divmod(2 * d, 10)) for d in turned[1::2]]) % 10 == 0
+
+    draw, seen = random.Random(12), Counter()
+    parts = ["a", "b.c", "@", "@x.de", ".", "-", " ", "+", "1", "25", "255", "4111 1111 1111 1111", "10.0.0.1",
+             "(0)", "é", "0", "+49 30 1234567"]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
+        want = [(kind, *m.span()) for kind, pattern in patterns.items() for m in re.finditer(pattern, text)
+                if valid(kind, m[0])]
+        assert [span for span in find_spans(text) if span[0] in patterns] == want, text
+        seen.update(kind for kind, *_ in want)
+    assert min(seen[kind] for kind in patterns) > 50
+
+
 @pytest.mark.parametrize(("before", "number", "after"), [
     ("Account number: ", "ES91 2100 0418 4502 0005 1332", "."),
     ("IBAN No. ", "GB82 WEST 1234 5698 7654 32", ""),

@@ -27,10 +27,13 @@ MORE_NOTICES = {"gnu lesser general public license": "lgpl",
                 "creative commons attribution": "cc-by"}
 TAG = "spdx license identifier"
 TAGGED = re.compile(r"(?i)spdx-license-identifier:[ \t]*([A-Za-z0-9.+ ()-]+)")
-# Families of SPDX identifiers by their beginning, and whether they allow closed reuse.
-FAMILIES = {"agpl": False, "lgpl": False, "gpl": False, "mpl": False, "cc-by-nc": False,
-            "cc-by-sa": False, "cc-by": True, "cc0": True, "apache": True, "mit": True,
-            "bsd": True, "isc": True, "unlicense": True}
+# Families of SPDX identifiers, and whether they allow closed reuse. An identifier is a family's
+# name, or that name with parts after hyphens.
+FAMILIES = {"agpl": False, "lgpl": False, "gpl": False, "mpl": False, "epl": False, "eupl": False,
+            "cc-by-nc": False, "cc-by-sa": False, "cc-by": True, "cc0": True, "apache": True, "mit": True,
+            "bsd": True, "0bsd": True, "isc": True, "unlicense": True, "zlib": True, "bsl": True,
+            "licenseref": False}
+IDENTIFIER = re.compile("(" + "|".join(map(re.escape, FAMILIES)) + r")(?:-[a-z0-9.]+)*\+?")
 BINDS = {"or": 1, "and": 2, "with": 3}
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isdigit() and b < 128
                    or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -41,51 +44,54 @@ def evaluate(expression: str) -> tuple[frozenset[str], bool] | None:
     """The licence families an expression names, and whether it allows closed reuse.
 
     ``or`` leaves the choice to the user, ``and`` demands both, an exception
-    after ``with`` changes neither. The expression ends before the first token
-    that cannot continue it, such as a comment's end or further text. None for
-    an expression that is not valid.
+    after ``with`` changes neither. Only identifiers of known families count.
+    The expression ends before the first token that cannot continue it, such as
+    further text, and before an operator that leads to one. None where no valid
+    expression begins, or where it breaks off within itself.
     """
     values: list[tuple[frozenset[str], bool]] = []
     waiting: list[str] = []
 
     def apply() -> None:
-        operator, right, left = waiting.pop(), values.pop(), values.pop()
-        if operator == "with":
-            values.append(left)
-        else:
+        operator = waiting.pop()
+        if operator != "with":
+            right, left = values.pop(), values.pop()
             allows = any if operator == "or" else all
             values.append((left[0] | right[0], allows((left[1], right[1]))))
 
     want_value = True
     for token in re.findall(r"[()]|[^\s()]+", expression.lower()):
-        is_value = token[0].isalnum() and token not in BINDS
-        if want_value and not is_value and token != "(":
-            return None
-        if not want_value and token not in BINDS and token != ")":
-            break
-        if token in BINDS:
+        after = waiting[-1] if waiting else None
+        if want_value:
+            known = IDENTIFIER.fullmatch(token.rstrip(".-"))
+            if after == "with" and "exception" in token:
+                want_value = False
+            elif after != "with" and known:
+                values.append((frozenset([known[1]]), FAMILIES[known[1]]))
+                want_value = False
+            elif after != "with" and token == "(":
+                waiting.append(token)
+            else:
+                if after in BINDS:
+                    waiting.pop()
+                    want_value = False
+                break
+        elif token in BINDS:
             while waiting and waiting[-1] != "(" and BINDS[waiting[-1]] >= BINDS[token]:
                 apply()
             waiting.append(token)
             want_value = True
-        elif token == "(":
-            waiting.append(token)
-        elif token == ")":
-            while waiting and waiting[-1] != "(":
+        elif token == ")" and "(" in waiting:
+            while waiting[-1] != "(":
                 apply()
-            if not waiting:
-                break
             waiting.pop()
         else:
-            token = token.rstrip(".-")
-            family = next((f for f in FAMILIES if token.startswith(f)), token)
-            values.append((frozenset([family]), FAMILIES.get(family, False)))
-            want_value = False
+            break
+    if want_value or "(" in waiting:
+        return None
     while waiting:
-        if waiting[-1] == "(" or want_value:
-            return None
         apply()
-    return values[0] if values else None
+    return values[0]
 
 
 @lru_cache(maxsize=1)
