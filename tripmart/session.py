@@ -41,12 +41,14 @@ def build_session(app_name: str = "tripmart", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """Folder on shared storage for lineage cuts and job outputs.
 
-    It is the cluster's ``spark.checkpoint.dir``. Where that is unset (as in a
-    local test session) the warehouse folder is used and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint`` works everywhere.
+    It is the cluster's ``spark.checkpoint.dir``. A local session may leave that
+    unset; the warehouse folder is then used and registered as the checkpoint
+    folder, so ``DataFrame.checkpoint`` works everywhere.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tripmart"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
