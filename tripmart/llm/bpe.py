@@ -31,10 +31,10 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 BREAK = regex.compile(r" (?=\S)")
 # Bytes that each of an encoder's two memories may take, the longest text they keep, and about what
 # an entry takes besides its text and ids. Token pairs are kept in the given number.
-REMEMBERED_BYTES = 80_000_000
+REMEMBERED_BYTES = 120_000_000
 REMEMBERED_LENGTH = 48
 ENTRY_BYTES = 200
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_PAIRS = 500_000
 # Stands before the first token of a word.
 START = (-1, 0, b"")
 # Documents that are encoded before their ids leave the worker.
@@ -152,6 +152,8 @@ class BytePairEncoder:
     def encode_after_space(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise LongerSpace
+        if piece.isascii() and piece.isalpha():
+            return self.encode_word(" " + piece)
         words = WORDS.findall(" " + piece)
         # A single word is remembered as a piece already.
         return self.encode_word(words[0]) if len(words) == 1 else b"".join(
