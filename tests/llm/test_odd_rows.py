@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpora import odd_documents
 from tripmart.llm import (
-    bpe, exact_dedup, licences, mixing, near_dedup, personal_data, quality, repeats, sharding,
+    bpe, exact_dedup, licences, mixing, near_dedup, personal_data, quality, quality_rules, repeats, sharding,
 )
 
 
@@ -22,6 +22,7 @@ PER_ROW = {
     "near": lambda spark, docs: near_dedup.near_duplicates(docs),
     "personal": lambda spark, docs: personal_data.personal_data_summary(docs),
     "quality": lambda spark, docs: quality.score_documents(docs, labels(spark)),
+    "rules": lambda spark, docs: quality_rules.rule_verdicts(docs),
     "repeats": lambda spark, docs: repeats.without_repeats(docs),
     "sharding": lambda spark, docs: sharding.shard_documents(docs),
 }
