@@ -8,7 +8,8 @@ import pytest
 from tests.compare import data_root
 from tests.feed_reference import classified, current_trips, originals
 from tripmart.plans import feed as FD
-from tripmart.sources.feed import read_feed
+from tripmart.session import run_database
+from tripmart.sources.feed import read_feed, with_reason
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -155,3 +156,22 @@ def test_batches_merge_to_the_same_trips_in_any_order(spark, sf_small, scratch_d
             FD.merge_feed_batch(feed, table, start, end)
         tables.append(table.read().toPandas().sort_values("trip_uid").reset_index(drop=True))
     pd.testing.assert_frame_equal(*tables)
+
+
+def test_only_whole_objects_are_good_and_unknown_fields_may_repeat(spark):
+    """Made-up payloads; the second one is followed by its own length."""
+    good = '{"trip_uid": "a", "lpep_pickup_datetime": "2024-01-01 10:00:00"}'
+    text = f"{good},{len(good) + 3}"
+    assert text.endswith(f",{len(text)}")
+    payloads = [good, text, good[:-1] + ', "note": 1, "note": "x"}', good + " ", good + "]"]
+    feed = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "message_id bigint, payload string")
+    reasons = [r.reason for r in with_reason(feed).orderBy("message_id").collect()]
+    assert reasons == [None, "not_json", None, None, "not_json"]
+
+
+def test_bad_messages_are_kept_in_the_quarantine_table(spark, feed_dir):
+    table = f"{run_database(spark)}.bad_messages"
+    feed = read_feed(spark, f"{feed_dir}/trip_feed.parquet")
+    good = FD.typed_or_quarantined(feed, table)
+    assert spark.table(table).exceptAll(FD.bad_messages(feed)).count() == 0
+    assert good.count() + spark.table(table).count() == feed.count()

@@ -93,3 +93,21 @@ def test_vehicle_sessions_across_restarts_match_the_rule(spark, scratch_dir):
     got = sorted(tuple(r) for r in table.read().select(
         "vehicle_key", "session_start", "session_end", "message_count").collect())
     assert got == _brute_sessions(msgs)
+
+
+def test_late_files_extend_and_join_sessions(spark, scratch_dir):
+    """The messages are spread over files at random, so most of them come late."""
+    msgs = _messages(SESSION_GAPS, ["VH1", "VH2", "VH3"], 500, seed=8)
+    files, rng = [[], [], [], []], random.Random(2)
+    for msg in msgs:
+        rng.choice(files).append(msg)
+    os.makedirs(f"{scratch_dir}/feed")
+    for i, part in enumerate(files):
+        frame = pd.DataFrame({
+            "message_id": [m for m, _, _ in part], "received_at": [a for _, _, a in part],
+            "vehicle_key": [k for _, k, _ in part]}).astype({"received_at": "datetime64[us]"})
+        frame.to_parquet(f"{scratch_dir}/feed/trip_feed-{i}.parquet", index=False)
+        table = J.vehicle_sessions_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out", 1)
+    got = sorted(tuple(r) for r in table.read().where("message_count > 0").select(
+        "vehicle_key", "session_start", "session_end", "message_count").collect())
+    assert got == _brute_sessions(msgs)

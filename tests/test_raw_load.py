@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 
 from tests.compare import data_root
+from tripmart.session import run_database
 from tripmart.streaming.raw_load import incremental_raw_load
 
 KEY = ("lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID",
@@ -57,3 +58,15 @@ def test_a_table_may_be_a_folder_of_part_files(spark, scratch_dir):
                          "taxi_trips*.parquet")
     loaded = spark.read.parquet(f"{scratch_dir}/curated").toPandas()
     assert _multiset(loaded) == _multiset(raw[raw.VendorID == 2])
+
+
+def test_the_catalog_table_shows_later_deliveries(spark, scratch_dir):
+    raw = pd.read_parquet(str(data_root() / "odd" / "taxi_trips.parquet"))
+    table = f"{run_database(spark)}.curated"
+    os.makedirs(f"{scratch_dir}/raw")
+    for i, rows in enumerate(np.array_split(np.arange(len(raw)), 2)):
+        raw.iloc[rows].to_parquet(f"{scratch_dir}/raw/taxi_trips-{i}.parquet", index=False)
+        incremental_raw_load(spark, f"{scratch_dir}/raw", f"{scratch_dir}/curated", f"{scratch_dir}/ck",
+                             "taxi_trips*.parquet", table=table)
+        loaded = raw.iloc[:rows[-1] + 1]
+        assert _multiset(spark.table(table).toPandas()) == _multiset(loaded[loaded.VendorID == 2])

@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import data_root
 from tests.feed_reference import classified, current_trips, originals
@@ -234,7 +235,12 @@ def test_an_empty_feed_gives_empty_results(spark, feed, scratch_dir, job):
     (J.revenue_by_day_stream, 5), (J.vehicle_sessions_stream, 3)])
 def test_a_stop_before_a_commit_loses_nothing(spark, feed, scratch_dir, monkeypatch, job, stop):
     """The files of a batch are written, but the stop comes before they count."""
-    whole = job(spark, str(data_root() / "sf0.001"), f"{scratch_dir}/whole").read()
+    def rounded(table):
+        # Sums of doubles depend on their order in the last digits.
+        rows = table.read()
+        return rows.select(*[F.round(c, 6).alias(c) if kind == "double" else F.col(c) for c, kind in rows.dtypes])
+
+    whole = rounded(job(spark, str(data_root() / "sf0.001"), f"{scratch_dir}/whole"))
     source, commit, left = f"{scratch_dir}/feed", CommittedFolder._commit, [stop]
     for path in _split(feed, source):
         os.rename(path + ".tmp", path)
@@ -248,5 +254,5 @@ def test_a_stop_before_a_commit_loses_nothing(spark, feed, scratch_dir, monkeypa
     monkeypatch.setattr(CommittedFolder, "_commit", stopped)
     with pytest.raises(Exception, match="stopped"):
         job(spark, source, f"{scratch_dir}/out", 1)
-    found = job(spark, source, f"{scratch_dir}/out", 1).read()
+    found = rounded(job(spark, source, f"{scratch_dir}/out", 1))
     assert found.exceptAll(whole).count() == whole.exceptAll(found).count() == 0

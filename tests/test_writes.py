@@ -221,7 +221,7 @@ def test_history_days_that_lost_their_trips_are_dropped(spark):
 
 
 def test_validation_counts_the_rows_of_one_load(spark, odd_dir):
-    from tripmart.plans.quality import validate_and_route
+    from tripmart.plans.quality import validate_and_route, validate_trips
     from tripmart.session import run_database
     from tripmart.sources.trips import raw_trips, taxi_zones
 
@@ -229,3 +229,9 @@ def test_validation_counts_the_rows_of_one_load(spark, odd_dir):
     for _ in range(2):
         counts = validate_and_route(raw, taxi_zones(spark, odd_dir), f"{db}.good", f"{db}.bad")
         assert sum(r["rows"] for r in counts.collect()) == raw.count()
+    judged = validate_trips(raw, taxi_zones(spark, odd_dir))
+    assert {(r.quarantine_reason, r.rows) for r in counts.collect()} == {
+        (r.quarantine_reason, r["count"]) for r in judged.groupBy("quarantine_reason").count().collect()}
+    assert spark.table(f"{db}.good").count() == 2 * judged.where("quarantine_reason IS NULL AND VendorID = 2").count()
+    assert spark.table(f"{db}.good").schema["lpep_pickup_datetime"].dataType.simpleString() == "timestamp"
+    assert spark.table(f"{db}.bad").count() == 2 * judged.where("quarantine_reason IS NOT NULL").count()

@@ -3,18 +3,22 @@ quarantine, column profiles and physically implausible trips."""
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 from tripmart.functions.timestamps import seconds_between
-from tripmart.plans.common import WINDOW_END, WINDOW_START, in_db
+from tripmart.plans.common import CURATED_TABLE, WINDOW_END, WINDOW_START, in_db
+from tripmart.plans.warehouse import curate_trips
 from tripmart.session import run_database
 from tripmart.sinks import tables
 from tripmart.sources.trips import (DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE,
                                     RAW_TRIP_COLUMNS, raw_trips, taxi_zones)
 
+log = logging.getLogger(__name__)
+
 DEDUPE_RAW_TRIPS_SQL = """
 SELECT *, count(*) AS copies FROM taxi_trips GROUP BY ALL
 """
@@ -70,15 +74,22 @@ def validate_trips(raw: DataFrame, zones: DataFrame, start: str = WINDOW_START,
     return joined.select(*raw.columns, reason.alias("quarantine_reason"))
 
 
-def validate_and_route(raw: DataFrame, zones: DataFrame, clean_table: str,
+def validate_and_route(raw: DataFrame, zones: DataFrame, curated_table: str,
                        quarantine_table: str) -> DataFrame:
-    """Append rows that pass to ``clean_table`` and the others, with their reason, to
-    ``quarantine_table``. Returns how many rows of this load have each reason (NULL = passed)."""
-    checked = validate_trips(raw, zones)
-    reason = F.col("quarantine_reason")
-    tables.append_table(checked.where(reason.isNull()).drop("quarantine_reason"), clean_table)
+    """Load rows that pass into the curated table, and the others, with their reason, into ``quarantine_table``.
+
+    The curated table takes its vendor's rows, as in ``curate_trips``. Returns how
+    many rows of this load have each reason (NULL = passed), of all vendors. They
+    are counted while the curated rows are written.
+    """
+    checked, reason = validate_trips(raw, zones), F.col("quarantine_reason")
+    seen = Observation()
+    counted = checked.observe(seen, F.count_if(reason.isNull()).alias("passed"),
+                              *[F.count_if(reason == name).alias(name) for name in QUARANTINE_REASONS])
+    curate_trips(counted.where(reason.isNull()).drop("quarantine_reason"), curated_table)
     tables.append_table(checked.where(reason.isNotNull()), quarantine_table)
-    return checked.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("rows"))
+    rows = [(None if name == "passed" else name, n) for name, n in seen.get.items() if n]
+    return raw.sparkSession.createDataFrame(rows, "quarantine_reason string, rows bigint")
 
 
 def _normalised(df: DataFrame, name: str) -> F.Column:
@@ -157,11 +168,10 @@ def run_dedupe_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    db = run_database(spark)
-    clean, quarantine = in_db(db, "validated_trips"), in_db(db, "quarantined_trips")
-    validate_and_route(raw_trips(spark, data_dir), taxi_zones(spark, data_dir), clean, quarantine)
-    return (spark.table(clean).withColumn("quarantine_reason", F.lit(None).cast("string"))
-            .unionByName(spark.table(quarantine)))
+    db, raw, zones = run_database(spark), raw_trips(spark, data_dir), taxi_zones(spark, data_dir)
+    counts = validate_and_route(raw, zones, in_db(db, CURATED_TABLE), in_db(db, "quarantined_trips"))
+    log.info("rows by quarantine reason: %s", {r.quarantine_reason: r.rows for r in counts.collect()})
+    return validate_trips(raw, zones)
 
 
 def run_profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:

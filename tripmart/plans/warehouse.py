@@ -20,7 +20,7 @@ from tripmart.plans.common import (BOROUGH_LEADERBOARD_TABLE, CURATED_TABLE, DAI
 from tripmart.session import run_database, run_folder
 from tripmart.sinks import csv as csv_sink
 from tripmart.sinks import tables
-from tripmart.sources.files import preview, query_view
+from tripmart.sources.files import preview, query_view, read_table_sql
 from tripmart.sources.trips import (CURATED_VENDOR, DROPOFF, PICKUP, PICKUP_ZONE, VENDOR,
                                     curated_rows, raw_trips, taxi_zones, transaction_history)
 
@@ -374,7 +374,9 @@ def run_latest_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = transaction_history(spark, data_dir)
+    table = in_db(run_database(spark), DAILY_SERIES_TABLE)
+    tables.append_table(transaction_history(spark, data_dir), table, tables.result_format(spark))
+    series = read_table_sql(spark, table)
     path = run_folder(spark, "daily_count_report")
     daily_count_report(series, path)
     return csv_sink.read_csv(spark, path, series.select(
@@ -382,8 +384,10 @@ def run_daily_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_zones_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = curated_rows(raw_trips(spark, data_dir))
-    board = top_five_pickup_zones(trips, STANDARD_RUN_DATE, 5, run_clock(STANDARD_RUN_DATE))
+    table = in_db(run_database(spark), LEADERBOARD_TABLE)
+    publish_top_zones(curated_rows(raw_trips(spark, data_dir)), table, STANDARD_RUN_DATE, 5,
+                      run_clock(STANDARD_RUN_DATE))
+    board = read_table_sql(spark, table)
     path = run_folder(spark, "top_zones_report")
     top_zones_report(board, path)
     return csv_sink.read_csv(spark, path, board.schema)

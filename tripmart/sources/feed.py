@@ -78,13 +78,16 @@ def with_reason(feed: DataFrame) -> DataFrame:
     """``feed`` with its parsed ``message`` and the ``reason`` why it is no trip (NULL when good).
 
     The parser ignores what follows a value. So the payload is read as the first
-    element of an array, where its length must come next.
+    of two elements of an array, where its length must come next. Where an object
+    repeats a field, the last value counts.
     """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col("payload")
     pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), F.length(payload), F.lit("]")))
     # As the output of a generator, the parsed value is not computed again for each use.
     parsed = feed.select("*", F.explode(F.array(pair)).alias("message"))
-    whole = F.try_variant_get("message", "$[1]", "int") == F.length(payload)
+    whole = ((F.try_variant_get("message", "$[1]", "int") == F.length(payload))
+             & F.try_variant_get("message", "$[2]", "variant").isNull())
     is_object = F.coalesce(whole & F.schema_of_variant(
         F.try_variant_get("message", "$[0]", "variant")).startswith("OBJECT"), F.lit(False))
     pickup, dropoff = (message_field(f"lpep_{end}_datetime", "string") for end in ("pickup", "dropoff"))

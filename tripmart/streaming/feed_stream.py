@@ -10,8 +10,8 @@ batch of each stream, so a replayed batch is not written twice.
 Watermarks need instants, so zone-less times are read as UTC instants in
 helper columns used only for event time; outputs keep zone-less values.
 Copy removal and vehicle sessions run JVM-side in ``foreachBatch`` over
-chunk summaries per key (``operators.gaps``), seeded by a per-batch snapshot
-of the state each key carries into the next batch.
+chunk summaries per key (``operators.gaps``). Copy removal carries the state of
+each key into the next batch in a snapshot; sessions start from the stored ones.
 """
 
 from __future__ import annotations
@@ -214,66 +214,52 @@ def trip_count_changes(feed: DataFrame, lateness: str | None) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Vehicle sessions: a new session starts after a gap of more than 30 minutes.
 #
-# A micro-batch is cut into (vehicle, 30-minute slot) chunks, which never
-# split a session; chunk summaries and each vehicle's open session from the
-# previous batch's snapshot are split into runs by gaps (``operators.gaps``).
-# Every session the batch touched is upserted by (vehicle, session start).
+# Files can arrive in any order, so a message may extend a stored session at
+# either end or join several. The stored sessions are all the state there is:
+# those that a micro-batch reaches are split into runs together with its own
+# messages, which are first reduced to one row per (vehicle, 30-minute slot).
 
 SESSION_GAP = "30 minutes"
 _SESSION_SLOT_MINUTES = 30
 
 
-class VehicleSessions(BatchSnapshots):
-    """Sessions of each vehicle's messages, updated per micro-batch."""
-
-    def touched(self, feed: DataFrame, batch_id: int) -> DataFrame:
-        """``(vehicle_key, session_start, session_end, message_count, session_date)`` of
-        sessions with messages in this batch, as they stand after it. Writes this batch's
-        snapshot. A session's start, and so its date, never changes."""
-        chunks = (feed.where(F.col("vehicle_key").isNotNull())
-                  .groupBy("vehicle_key",
-                           slot_of("received_at", _SESSION_SLOT_MINUTES).alias("_slot"))
-                  .agg(F.min("received_at").alias("_from"), F.max("received_at").alias("_to"),
-                       F.count(F.lit(1)).alias("_n"))
-                  .select("vehicle_key", "_from", "_to", "_n", F.col("_from").alias("_start"),
-                          F.lit(True).alias("_fresh")))
-        prior = self.prior(batch_id)
-        if prior is not None:
-            chunks = chunks.unionByName(prior.select(
-                "vehicle_key", F.col("last_arrival").alias("_from"),
-                F.col("last_arrival").alias("_to"), F.col("message_count").alias("_n"),
-                F.col("session_start").alias("_start"), F.lit(False).alias("_fresh")))
-        sessions = (mark_runs(chunks, ["vehicle_key"], SESSION_GAP)
-                    .groupBy("vehicle_key", "_run")
-                    .agg(F.min("_start").alias("session_start"),
-                         F.max("_to").alias("last_arrival"),
-                         F.sum("_n").cast("bigint").alias("message_count"),
-                         F.max("_fresh").alias("_fresh")))
-        sessions = self.hold(sessions)
-        newest = sessions.agg(F.max("last_arrival")).first()[0]
-        latest = F.max_by(F.struct("session_start", "last_arrival", "message_count"),
-                          F.col("last_arrival"))
-        state = sessions.groupBy("vehicle_key").agg(latest.alias("s")).select("vehicle_key", "s.*")
-        if newest is not None:
-            state = state.where(F.col("last_arrival") >= F.lit(
-                newest - dt.timedelta(minutes=_SESSION_SLOT_MINUTES) - self.lateness))
-        self.save(state, batch_id)
-        return sessions.where(F.col("_fresh")).select(
-            "vehicle_key", "session_start",
-            (F.col("last_arrival") + F.expr(f"INTERVAL {SESSION_GAP}")).alias("session_end"),
-            "message_count", F.to_date("session_start").alias("session_date"))
-
-
-def vehicle_session_batches(spark: SparkSession, state_root: str, table: KeyedResultTable,
-                            stream: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts the sessions each feed batch touched."""
-    sessions = VehicleSessions(spark, state_root)
+def changed_sessions(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sessions that messages of ``feed`` start, extend or join, beside the ``stored`` ones.
 
+    A stored session that became part of an earlier one is among them, with no
+    messages; so readers leave out sessions without messages.
+    """
+    gap = F.expr(f"INTERVAL {SESSION_GAP}")
+    feed = feed.where(F.col("vehicle_key").isNotNull())
+    first, last = feed.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+    near = ((F.col("session_end") >= F.lit(first).cast("timestamp_ntz"))
+            & (F.col("session_start") <= F.lit(last).cast("timestamp_ntz") + gap)
+            & (F.col("session_date") <= F.to_date(F.lit(last).cast("timestamp_ntz") + gap)))
+    slots = (feed.groupBy("vehicle_key", slot_of("received_at", _SESSION_SLOT_MINUTES).alias("_slot"))
+             .agg(F.min("received_at").alias("_from"), F.max("received_at").alias("_to"),
+                  F.count(F.lit(1)).alias("_n"), F.lit(True).alias("_fresh")).drop("_slot"))
+    known = (stored.where((F.col("message_count") > 0) & near)
+             .join(slots.select("vehicle_key").distinct(), "vehicle_key", "left_semi")
+             .select("vehicle_key", F.col("session_start").alias("_from"), (F.col("session_end") - gap).alias("_to"),
+                     F.col("message_count").alias("_n"), F.lit(False).alias("_fresh")))
+    start = F.min("_from")
+    sessions = (mark_runs(slots.unionByName(known), ["vehicle_key"], SESSION_GAP)
+                .groupBy("vehicle_key", "_run")
+                .agg(start.alias("_start"), (F.max("_to") + gap).alias("session_end"), F.sum("_n").alias("_n"),
+                     F.max("_fresh").alias("_fresh"),
+                     F.collect_set(F.when(~F.col("_fresh"), F.col("_from"))).alias("_known"))
+                .where(F.col("_fresh")))
+    rows = sessions.withColumn("session_start", F.explode(F.array_union(F.array("_start"), F.col("_known"))))
+    count = F.when(F.col("session_start") == F.col("_start"), F.col("_n")).otherwise(0)
+    return rows.select("vehicle_key", "session_start", "session_end", count.cast("bigint").alias("message_count"),
+                       F.to_date("session_start").alias("session_date"))
+
+
+def vehicle_session_batches(table: KeyedResultTable, stream: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that brings the sessions that each feed batch reaches up to date."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        try:
-            table.upsert(sessions.touched(batch, batch_id), stream, batch_id)
-        finally:
-            sessions.release()
+        if not table.folder.has(stream, batch_id):
+            table.upsert(changed_sessions(batch, table.read()), stream, batch_id)
     return apply
 
 

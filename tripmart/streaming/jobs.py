@@ -150,8 +150,8 @@ def vehicle_sessions_stream(spark, feed_folder, root, max_files=None) -> KeyedRe
         session_end timestamp_ntz, message_count bigint, session_date date""",
         ["vehicle_key", "session_start"], "session_date")
     checkpoint = _checkpoint(root, "vehicle_sessions")
-    run_available(_feed(spark, feed_folder, max_files), checkpoint, batch_fn=vehicle_session_batches(
-        spark, f"{root}/_state/vehicle_sessions", table, checkpoint))
+    run_available(_feed(spark, feed_folder, max_files), checkpoint,
+                  batch_fn=vehicle_session_batches(table, checkpoint))
     return table
 
 
@@ -206,5 +206,5 @@ def run_stream_feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_vehicle_sessions")
-    return vehicle_sessions_stream(spark, data_dir, root).read().select(
+    return vehicle_sessions_stream(spark, data_dir, root).read().where("message_count > 0").select(
         "vehicle_key", "session_start", "session_end", "message_count")
