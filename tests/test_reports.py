@@ -7,6 +7,8 @@ import pytest
 
 from tests.compare import data_root
 from tripmart.plans import warehouse as W
+from tripmart.plans.backfill import run_history_latest_per_day
+from tripmart.plans.quality import run_profile_trip_columns
 from tripmart.session import run_database
 from tripmart.sinks.tables import append_table
 from tripmart.sources.files import read_table_sql
@@ -34,3 +36,21 @@ def test_a_stored_table_reads_the_same_by_sql(spark):
     table = f"{run_database(spark)}.numbers"
     append_table(spark.range(5), table)
     assert sorted(r.id for r in read_table_sql(spark, table).collect()) == list(range(5))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_column_profile_counts_rows_nulls_and_values(spark, folder):
+    raw = pd.read_parquet(data_root() / folder / "taxi_trips.parquet")
+    found = {r.column_name: (r.row_count, r.null_count, r.distinct_count)
+             for r in run_profile_trip_columns(spark, str(data_root() / folder)).collect()}
+    assert found == {c: (len(raw), raw[c].isna().sum(), raw[c].nunique()) for c in raw.columns}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_latest_count_of_each_business_day(spark, folder):
+    series = pd.read_parquet(data_root() / folder / "transaction_history.parquet")
+    latest = series.groupby("transaction_date").calculated_at.max().to_dict()
+    found = run_history_latest_per_day(spark, str(data_root() / folder)).collect()
+    assert {r.transaction_date: r.calculated_at for r in found} == latest and len(found) == len(latest)
+    stored = set(series.itertuples(index=False, name=None))
+    assert all((r.transaction_date, r.total_transactions, r.calculated_at) in stored for r in found)
