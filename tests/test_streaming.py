@@ -126,6 +126,14 @@ def test_daily_counts_match_first_completed_messages(spark, feed, scratch_dir):
     assert got.sum() >= want.sum() * 0.99
 
 
+def test_first_places_need_no_python_function_per_trip(spark, odd_dir):
+    from tests.test_plans import _plan
+    from tripmart.sources.feed import read_feed
+    from tripmart.streaming.feed_stream import first_trip_places
+
+    assert "Python" not in _plan(first_trip_places(read_feed(spark, f"{odd_dir}/trip_feed.parquet")))
+
+
 def _differing_copies(feed: pd.DataFrame) -> pd.DataFrame:
     """Made-up copies of completed messages with later ids and another zone."""
     good = classified(feed)

@@ -135,6 +135,13 @@ class CommittedFolder:
         """Replace the partitions that ``rows`` has rows of; without partitions, the whole table."""
         self._add(rows, stream, batch, replace=True)
 
+    def drop_before(self, value: str) -> None:
+        """Drop the partitions whose value comes before ``value`` as text; the one of NULL stays."""
+        state = self._state()
+        old = {file for file in state["files"] if (_value(_folder(file)) or value) < value}
+        if old:
+            self._swap(state, old, {}, {})
+
     def _add(self, rows: DataFrame, stream: str, batch: int | None, replace: bool) -> None:
         if batch is not None and self.has(stream, batch):
             return

@@ -7,25 +7,22 @@ Parquet file sink or a ``foreachBatch`` function that writes to a folder with a
 commit log. Both hide files of uncommitted batches. The log also holds the last
 batch of each stream, so a replayed batch is not written twice.
 
-Watermarks need instants, so zone-less times are read as UTC instants in
-helper columns used only for event time; outputs keep zone-less values.
 Copy removal and vehicle sessions run JVM-side in ``foreachBatch`` over
 chunk summaries per key (``operators.gaps``). Copy removal carries the state of
 each key into the next batch in a snapshot; sessions start from the stored ones.
+Trip counts join each batch with a folder of the places where trips count.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
-from operator import itemgetter
+import uuid
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tripmart.functions.timestamps import hour_start, wall_clock_to_instant, whole_seconds_between
+from tripmart.functions.timestamps import hour_start, whole_seconds_between
 from tripmart.operators.gaps import mark_runs, slot_of
 from tripmart.operators.keyed import KeyedResultTable
 from tripmart.operators.ranking import dense_rank_top
@@ -39,11 +36,6 @@ from tripmart.sources.feed import (COPY_WINDOW, TRIP_MESSAGE_COLUMNS, message_fi
 PICKUP_LATENESS = "7 days"
 
 
-def _event_time(col: str) -> F.Column:
-    """An instant for watermarking: the zone-less value read as UTC."""
-    return wall_clock_to_instant(col, "UTC")
-
-
 # ---------------------------------------------------------------------------
 # Copy removal: a good message is a copy when a good message with the same
 # vehicle, event type and payload arrived at most one day before it.
@@ -162,53 +154,49 @@ def good_typed(feed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Trip counts: a trip counts once, where its completed message with the smallest
-# message id puts it. Messages can arrive in another order, so the state keeps
-# that message for each trip, and a trip that moves is taken back from its old
-# place. The changes are added up by key in tables that remember each batch.
+# message id puts it. Messages can arrive in another order, so a folder keeps the
+# place of each trip, and a trip that moves is taken back from its old place. The
+# changes are added up by key in tables that remember each batch. A batch adds
+# only new places to the folder, after its counts are stored; so one that is
+# replayed finds the places as they were before it.
 
+_PLACE = "trip_uid string, message_id bigint, pickup timestamp_ntz, zone int"
+TRIP_PLACES = f"{_PLACE}, pickup_date date"
 
-def _keep_first(lateness: str | None) -> Callable:
-    """A stateful function that keeps a trip's first message and yields what changes in the counts."""
-    def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        known = state.get if state.exists else None
-        closed = state.getCurrentWatermarkMs() if lateness else 0
-        first = min((row for batch in batches for row in zip(
-            batch["message_id"].tolist(), batch["at"].tolist(), batch["zone"].tolist())), key=itemgetter(0))
-        changes = []
-        # What happened before the watermark has been published.
-        if known is None or first[0] < known[0] and not (lateness and known[1] < closed):
-            changes = [(first[1], first[2], 1)] + ([(known[1], known[2], -1)] if known else [])
-            known = first
-            state.update(first)
-        if lateness:
-            state.setTimeoutTimestamp(max(known[1], closed) + 1)
-        yield pd.DataFrame(changes, columns=["at", "zone", "change"])
-    return apply
 
+def _first_places(rows: DataFrame) -> DataFrame:
+    """``(trip_uid, message_id, pickup, zone)`` of each trip's message with the smallest id."""
+    return rows.groupBy("trip_uid").agg(
+        F.min("message_id").alias("message_id"), F.min_by("pickup", "message_id").alias("pickup"),
+        F.min_by("zone", "message_id").alias("zone"))
 
-def trip_count_changes(feed: DataFrame, lateness: str | None) -> DataFrame:
-    """``(lpep_pickup_datetime, PULocationID, trip_count)``: 1 for a trip that is new there, -1 for one that left.
 
-    With ``lateness``, trips whose pick-up is that far behind the newest
-    pick-up already seen may be left out, which bounds the state.
-    """
+def first_trip_places(feed: DataFrame, closed: str | None = None) -> DataFrame:
+    """Where the completed messages of ``feed`` put its trips; messages of pick-ups before ``closed`` are left out."""
     done = good_typed(feed).where(F.col("event_type") == "trip_completed").select(
-        "trip_uid", "message_id", F.col("PULocationID").cast("string").alias("zone"),
-        _event_time("lpep_pickup_datetime").alias("pickup"))
-    if lateness:
-        done = done.withWatermark("pickup", lateness)
-    done = done.withColumn("at", F.unix_millis("pickup"))
-    changes = done.groupBy("trip_uid").applyInPandasWithState(
-        _keep_first(lateness), "at bigint, zone string, change bigint",
-        "message_id bigint, at bigint, zone string", "update",
-        GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout)
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                             F.timestamp_millis("at").cast("timestamp_ntz"))
-    return changes.select(utc.alias("lpep_pickup_datetime"), F.col("zone").cast("int").alias("PULocationID"),
-                          F.col("change").alias("trip_count"))
+        "trip_uid", "message_id", F.col("lpep_pickup_datetime").alias("pickup"), F.col("PULocationID").alias("zone"))
+    return _first_places(done if closed is None else done.where(F.col("pickup") >= F.lit(closed).cast("timestamp_ntz")))
+
+
+def moved_trips(first: DataFrame, places: DataFrame, closed: str | None) -> DataFrame:
+    """The rows of ``first`` whose trip is new or comes from another place, ``old``; NULL for new trips.
+
+    A trip picked up before ``closed`` stays where it is.
+    """
+    known = _first_places(places.join(first.select("trip_uid"), "trip_uid", "left_semi")).select(
+        "trip_uid", F.struct("message_id", "pickup", "zone").alias("old"))
+    moves = F.col("message_id") < F.col("old.message_id")
+    if closed is not None:
+        moves = moves & (F.col("old.pickup") >= F.lit(closed).cast("timestamp_ntz"))
+    return first.join(known, "trip_uid", "left").where(F.col("old").isNull() | moves)
+
+
+def trip_count_changes(moved: DataFrame) -> DataFrame:
+    """``(lpep_pickup_datetime, PULocationID, trip_count)``: 1 for a trip that is new there, -1 for one that left."""
+    def at(place: str, change: int) -> list[F.Column]:
+        return [F.col(f"{place}pickup").alias("lpep_pickup_datetime"), F.col(f"{place}zone").alias("PULocationID"),
+                F.lit(change).cast("bigint").alias("trip_count")]
+    return moved.select(*at("", 1)).unionByName(moved.where(F.col("old").isNotNull()).select(*at("old.", -1)))
 
 
 # ---------------------------------------------------------------------------
@@ -353,12 +341,34 @@ def append_batches(folder: CommittedFolder, stream: str,
     return apply
 
 
-def add_batches(table: KeyedResultTable, stream: str, by: Callable[[DataFrame], DataFrame],
-                after: Callable[[int], None] = lambda batch_id: None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that adds each micro-batch's count changes to a table, then calls ``after``."""
+def trip_count_batches(table: KeyedResultTable, places: CommittedFolder, stream: str,
+                       by: Callable[[DataFrame], DataFrame], lateness: str | None,
+                       after: Callable[[int], None] = lambda batch_id: None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each feed batch's count changes to a table, then calls ``after``.
+
+    ``places`` keeps where trips count. With ``lateness`` it is partitioned by
+    pick-up date, and trips whose pick-up is that far behind the newest one of
+    earlier batches are left out and forgotten, which bounds it.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.add(by(batch), "trip_count", stream, batch_id)
-        after(batch_id)
+        if places.has(stream, batch_id):
+            return
+        known, closed = places.read(), None
+        if lateness:
+            closed = known.agg((F.max("pickup") - F.expr(f"INTERVAL {lateness}")).cast("string")).first()[0]
+        # Stored and not cached, so that the messages are parsed once.
+        staged = f"{places.path}_staged/{uuid.uuid4().hex}"
+        first_trip_places(batch, closed).write.parquet(staged)
+        moved = moved_trips(batch.sparkSession.read.schema(_PLACE).parquet(staged), known, closed).persist()
+        try:
+            table.add(by(trip_count_changes(moved)), "trip_count", stream, batch_id)
+            after(batch_id)
+            places.append(moved.withColumn("pickup_date", F.to_date("pickup")), stream, batch_id)
+        finally:
+            moved.unpersist()
+        remove_own_path(batch.sparkSession, staged)
+        if closed is not None:
+            places.drop_before(closed[:10])
     return apply
 
 

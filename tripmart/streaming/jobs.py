@@ -16,9 +16,9 @@ from tripmart.session import run_folder
 from tripmart.sinks.committed import CommittedFolder
 from tripmart.sources.feed import bad_messages, read_feed_stream
 from tripmart.streaming.feed_stream import (
-    PICKUP_LATENESS, add_batches, append_batches, by_day, by_hour_and_zone, by_zone, copy_free_batches,
+    PICKUP_LATENESS, TRIP_PLACES, append_batches, by_day, by_hour_and_zone, by_zone, copy_free_batches,
     feed_health_by_hour, final_windows, late_messages, merge_trip_batches, refresh_revenue_days,
-    run_available, trip_count_changes, upsert_batches, vehicle_session_batches, zone_leaderboard)
+    run_available, trip_count_batches, upsert_batches, vehicle_session_batches, zone_leaderboard)
 
 FEED_FILES = "trip_feed*.parquet"
 TRIP_MESSAGE_SCHEMA = """message_id bigint, received_at timestamp_ntz, vehicle_key string,
@@ -102,8 +102,9 @@ def _counted(spark, feed_folder, root, name, max_files, table: KeyedResultTable,
              **after) -> KeyedResultTable:
     """Count the feed's trips in ``table`` by the keys that ``by`` gives them."""
     checkpoint = _checkpoint(root, name)
-    run_available(trip_count_changes(_feed(spark, feed_folder, max_files), lateness), checkpoint,
-                  output_mode="update", batch_fn=add_batches(table, checkpoint, by, **after))
+    places = CommittedFolder(spark, f"{root}/_state/{name}_places", TRIP_PLACES, "pickup_date" if lateness else None)
+    run_available(_feed(spark, feed_folder, max_files), checkpoint,
+                  batch_fn=trip_count_batches(table, places, checkpoint, by, lateness, **after))
     return table
 
 
