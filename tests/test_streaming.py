@@ -134,6 +134,15 @@ def test_first_places_need_no_python_function_per_trip(spark, odd_dir):
     assert "Python" not in _plan(first_trip_places(read_feed(spark, f"{odd_dir}/trip_feed.parquet")))
 
 
+def test_places_of_trips_are_forgotten_after_seven_days(spark, feed, scratch_dir):
+    _run_with_restart(spark, feed, scratch_dir, J.daily_trip_counts_stream)
+    places = CommittedFolder(spark, f"{scratch_dir}/out/_state/daily_trip_counts_places", J.TRIP_PLACES, "pickup_date")
+    kept = places.read().toPandas()
+    before_last = _completed_first(feed.sort_values("message_id").head(len(feed) * (PARTS - 1) // PARTS)).pickup.max()
+    assert 0 < len(kept) < len(_completed_first(feed))
+    assert kept.pickup_date.min() >= (before_last - pd.Timedelta(days=7)).date()
+
+
 def _differing_copies(feed: pd.DataFrame) -> pd.DataFrame:
     """Made-up copies of completed messages with later ids and another zone."""
     good = classified(feed)
