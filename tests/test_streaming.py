@@ -143,6 +143,22 @@ def test_places_of_trips_are_forgotten_after_seven_days(spark, feed, scratch_dir
     assert kept.pickup_date.min() >= (before_last - pd.Timedelta(days=7)).date()
 
 
+def test_published_windows_keep_their_trips(spark, feed, scratch_dir):
+    """Made-up copies with smaller ids and another zone arrive after the windows of their trips are published."""
+    first = _completed_first(feed)
+    early = first[first.pickup < first.pickup.min() + pd.Timedelta(days=2)].head(20)
+    moved = feed[feed.message_id.isin(early.message_id)].copy()
+    moved["payload"] = [json.dumps(json.loads(p) | {"PULocationID": 263}) for p in moved.payload]
+    moved["message_id"] = -1 - np.arange(len(moved))
+    os.makedirs(f"{scratch_dir}/feed")
+    results = []
+    for i, part in enumerate([feed, moved]):
+        part.to_parquet(f"{scratch_dir}/feed/trip_feed-{i}.parquet", index=False)
+        table = J.hourly_zone_counts_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out")
+        results.append(sorted(map(str, table.read().collect())))
+    assert results[0] and results[0] == results[1]
+
+
 def _differing_copies(feed: pd.DataFrame) -> pd.DataFrame:
     """Made-up copies of completed messages with later ids and another zone."""
     good = classified(feed)
