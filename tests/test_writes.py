@@ -235,3 +235,12 @@ def test_validation_counts_the_rows_of_one_load(spark, odd_dir):
     assert spark.table(f"{db}.good").count() == 2 * judged.where("quarantine_reason IS NULL AND VendorID = 2").count()
     assert spark.table(f"{db}.good").schema["lpep_pickup_datetime"].dataType.simpleString() == "timestamp"
     assert spark.table(f"{db}.bad").count() == 2 * judged.where("quarantine_reason IS NOT NULL").count()
+
+
+def test_csv_files_hold_a_limited_number_of_rows(spark, scratch_dir):
+    rows = spark.range(25).coalesce(1)
+    csv_sink.export_csv(rows, f"{scratch_dir}/parts", rows_per_file=10)
+    csv_sink.export_csv_single(rows, f"{scratch_dir}/single")
+    parts, single = (csv_sink.read_csv(spark, f"{scratch_dir}/{name}", rows.schema) for name in ("parts", "single"))
+    assert (len(parts.inputFiles()), len(single.inputFiles())) == (3, 1)
+    assert sorted(r.id for r in parts.collect()) == sorted(r.id for r in single.collect()) == list(range(25))

@@ -16,16 +16,22 @@ CSV_OPTIONS = {
 }
 # The writer trims spaces by default; text must keep its spaces.
 _WRITE_ONLY = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Texts may hold line breaks, so a file is read by one task: about 100 MB of trips.
+ROWS_PER_FILE = 1_000_000
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with CSV part files that have a header row."""
-    df.write.options(**CSV_OPTIONS, **_WRITE_ONLY).mode("overwrite").csv(path)
+def export_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace the folder at ``path`` with CSV part files that have a header row.
+
+    No file holds more than ``rows_per_file`` rows; 0 sets no limit.
+    """
+    (df.write.options(**CSV_OPTIONS, **_WRITE_ONLY).option("maxRecordsPerFile", rows_per_file)
+     .mode("overwrite").csv(path))
 
 
 def export_csv_single(df: DataFrame, path: str) -> None:
     """The same as one part file; only for results of bounded size."""
-    export_csv(df.coalesce(1), path)
+    export_csv(df.coalesce(1), path, rows_per_file=0)
 
 
 def export_csv_sorted(df: DataFrame, path: str, keys: list[str]) -> None:
