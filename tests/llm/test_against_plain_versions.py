@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import TEXTS, edited_copies, odd_documents, random_documents
-from tripmart.llm import bpe, embedding_dedup, exact_dedup, mixing, quality, sharding
+from tripmart.llm import bpe, embedding_dedup, exact_dedup, mixing, near_dedup, quality, sharding
 from tripmart.llm.licences import evaluate, licence_summary, scan
 from tripmart.llm.near_dedup import Similarity, near_duplicates
 from tripmart.llm.personal_data import find_spans
@@ -78,6 +78,17 @@ def test_near_duplicates_are_those_of_all_pairs(spark, docs, percent):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_copies_are_compared_with_one_text_of_their_group(spark):
+    # Made up: node 1 leads one bucket, and nodes 2 to 5, which all meet it there, lead one each.
+    buckets = [(0, n, 1, 90) for n in range(1, 6)] + [
+        (lead, n, lead, 50) for lead in range(2, 6) for n in (lead, *range(10, 30))]
+    shared = spark.createDataFrame(buckets, "bucket bigint, node bigint, leader bigint, company bigint")
+    joined = spark.createDataFrame([(n, 1) for n in (2, 3, 10, 11)], "node bigint, component bigint")
+    known = near_dedup._with_components(shared, joined).where("node <> leader")
+    found = near_dedup._around_chiefs(known, shared, joined).where("b >= 10").collect()
+    assert sorted(tuple(r) for r in found) == [(1, n, n > 11) for n in range(10, 30)]
+
+
 def test_repeated_strings_go_but_for_the_first(spark):
     docs, seen, expected = random_documents(4), set(), {}
     for i, text in docs:

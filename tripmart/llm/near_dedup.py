@@ -10,8 +10,8 @@ Within a band's bucket every class is first compared with one leader only.
 Classes that are connected by then need no further comparison, so a bucket with
 a million near copies costs a million comparisons, not their square. Where many
 classes stay apart from the leader, the bucket is dealt anew by the shingles in
-which its classes differ from the leader: two that are similar to each other,
-though not both to the leader, must share some of these.
+which its classes differ from one text of their group: two that are similar to
+each other, though not both to that text, must share some of these.
 """
 
 from __future__ import annotations
@@ -215,67 +215,83 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame,
                  .mapInArrow(_by_batch(compare), "a bigint, b bigint"), "similar_pairs")
 
 
-def differences(leader: np.ndarray, other: np.ndarray, apart: bool, percent: int) -> dict:
-    """How a set differs from its bucket's leader, and what that asks of sets similar to it.
+def differences(leader: np.ndarray, other: np.ndarray, percent: int) -> dict:
+    """How a set differs from a leader, and what that asks of sets similar to it.
 
-    Let ``h = (100 * missing + percent * added) / (100 + percent)`` for a set
-    that lacks and adds so many of the leader's shingles, and ``s = (100 -
-    percent) * size / (100 + percent)`` for the leader's size. Two sets are
-    similar exactly if they share ``h1 + h2 - s`` of these differences or more;
-    a set is similar to the leader if ``h <= s``. So a set that is not shares
-    ``h1 - s`` or more with any that it is similar to, and more than ``h2``.
+    Let ``h = 100 * missing + percent * added`` for a set that lacks and adds so
+    many of the leader's shingles, and ``s = (100 - percent) * size`` for the
+    leader's size. Two sets are similar exactly if ``100 + percent`` times the
+    number of these differences that they share is ``h1 + h2 - s`` or more; a
+    set is similar to the leader if ``h <= s``.
 
-    ``least`` is the number that must be shared with any set to be found;
-    ``need`` is ``2 * h - s`` times ``100 + percent``; ``sketch`` has a bit for
-    each difference, by its last eight bits.
+    ``sketch`` has a bit for each difference, by its last eight bits.
     """
     differ = np.setxor1d(leader, other, assume_unique=True)
     lacks = np.isin(differ, leader, assume_unique=True)
-    h = 100 * int(lacks.sum()) + percent * int((~lacks).sum())
-    s = (100 - percent) * len(leader)
     bits = np.zeros(256, bool)
     bits[(differ & np.uint64(255)).astype(np.int64)] = True
     return {"added": differ[~lacks].view(np.int64), "missing": differ[lacks].view(np.int64),
-            "least": max(1, -(-(h - s if apart else h + 1) // (100 + percent))),
-            "need": 2 * h - s, "sketch": np.packbits(bits).view(np.int64)}
+            "h": 100 * int(lacks.sum()) + percent * int((~lacks).sum()),
+            "s": (100 - percent) * len(leader), "sketch": np.packbits(bits).view(np.int64)}
 
 
-def dealt_by_differences(crowded: DataFrame, classes: DataFrame, docs: DataFrame,
-                         rule: Similarity) -> DataFrame:
-    """``crowded (a, b, apart)``, leaders with their bucket mates, in new and smaller buckets.
-
-    Each bucket is a difference from a leader. If all follow one order, two
-    sets that share ``least`` differences share one before the last ``least -
-    1`` of both, so a node needs no buckets for these. Common shingles come
-    last. Returns ``node, bucket, n_differ, need, sketch``, without the buckets
-    in which no node is apart from the old leader.
-    """
-    fields = ("added array<bigint>, missing array<bigint>, least bigint, need bigint, "
-              "sketch array<bigint>")
+def crowded_differences(crowded: DataFrame, classes: DataFrame, docs: DataFrame,
+                        rule: Similarity) -> DataFrame:
+    """``crowded (a, b, apart)``, leaders with the nodes around them, and how the sets differ."""
+    fields = "added array<bigint>, missing array<bigint>, h bigint, s bigint, sketch array<bigint>"
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [differences(one, two, apart.as_py(), rule.percent)
-                 for (one, two), apart in zip(_sets_of(batch), batch.column("apart"), strict=True)]
+        found = [differences(one, two, rule.percent) for one, two in _sets_of(batch)]
         columns = {c: batch.column(c) for c in ("a", "b", "apart")}
         for name, kind in (f.split(" ") for f in fields.split(", ")):
             columns[name] = pa.array([f[name] for f in found],
                                      pa.int64() if kind == "bigint" else pa.list_(pa.int64()))
         return pa.record_batch(columns)
 
-    found = saved(with_sets(crowded, classes, docs, rule).mapInArrow(
+    return saved(with_sets(crowded, classes, docs, rule).mapInArrow(
         _by_batch(work), f"a bigint, b bigint, apart boolean, {fields}"), "differences")
+
+
+def dealt_by_differences(found: DataFrame, rule: Similarity) -> DataFrame:
+    """The nodes of ``crowded_differences`` in new and smaller buckets.
+
+    Each bucket is a difference from a leader. All nodes follow one order, with
+    common shingles last. The first difference that two similar sets share is
+    in neither's rest, if each rest is too small to hold all that they must
+    share; so a node needs no buckets for its rest. One of the two is apart
+    from the leader and not similar to it, so the other shares differences
+    worth more than its ``h``, at ``100 + percent`` each. Those that the former
+    shares count in the other's ``h`` too, so they are worth ``h - s`` or more
+    at ``percent`` for a missing shingle and 100 for an added one.
+
+    Returns ``node, bucket, n_differ, need, sketch``, without the buckets in
+    which no node is apart from the leader; ``need`` is ``2 * h - s``.
+    """
     mates = found.groupBy("a").agg(F.count("*").alias("mates")).withColumnRenamed("a", "of")
     common = (found.select("a", F.explode("added").alias("shingle")).groupBy("a", "shingle")
               .agg(F.count("*").alias("n")).join(mates, F.col("a") == F.col("of"))
               .where(F.col("n") > COMMON * F.col("mates"))
               # No more than the mean number of differences over COMMON.
               .groupBy("of").agg(F.collect_list("shingle").alias("common")))
+    apart, both = F.col("apart") & (F.col("h") > F.col("s")), 100 + rule.percent
     ordered = found.join(common, F.col("a") == F.col("of"), "left").withColumn(
-        "common", F.coalesce("common", F.array().cast("array<bigint>"))).withColumn(
-        "n_differ", F.size("added") + F.size("missing"))
-    first = F.slice(F.concat(F.array_except("added", "common"), "missing",
-                             F.array_intersect("added", "common")),
-                    F.lit(1), F.greatest(F.lit(0), F.col("n_differ") - F.col("least") + 1).cast("int"))
+        "common", F.coalesce("common", F.array().cast("array<bigint>"))).select(
+        "a", "b", "sketch", apart.alias("apart"), (2 * F.col("h") - F.col("s")).alias("need"),
+        (F.size("added") + F.size("missing")).alias("n_differ"),
+        F.array_except("added", "common").alias("rare"), "missing",
+        F.array_intersect("added", "common").alias("usual"),
+        F.when(apart, F.col("h") - F.col("s") - 1).otherwise(F.col("h")).alias("spare"),
+        F.when(apart, 100).otherwise(both).alias("added_worth"),
+        F.when(apart, rule.percent).otherwise(both).alias("missing_worth"))
+    # The rest is taken from the end, as long as it is worth no more than ``spare``.
+    ordered = ordered.withColumn("rest", F.lit(0))
+    for part, worth in (("usual", "added_worth"), ("missing", "missing_worth"), ("rare", "added_worth")):
+        ordered = ordered.withColumn("left_out", F.least(F.size(part), F.expr(f"spare div {worth}"))).withColumns({
+            "rest": F.col("rest") + F.col("left_out"),
+            "spare": F.when(F.col("left_out") == F.size(part), F.col("spare") - F.col("left_out") * F.col(worth))
+            .otherwise(0)})
+    first = F.slice(F.concat("rare", "missing", "usual"), F.lit(1),
+                    (F.size("rare") + F.size("missing") + F.size("usual") - F.col("rest")).cast("int"))
     dealt = saved(ordered.select("a", "b", "apart", "n_differ", "need", "sketch",
                                  F.explode(first).alias("shingle"))
                   .select(F.col("b").alias("node"), F.xxhash64("a", "shingle").alias("bucket"),
@@ -322,16 +338,16 @@ def connected_classes(classes: DataFrame, docs: DataFrame, rule: Similarity) ->
     joined = connected(found)
     known = _with_components(shared, joined)
     pairs = _unconnected_pairs(known.where(F.col("n_apart") <= APART))
-    crowded = saved(known.where((F.col("n_apart") > APART) & (F.col("node") != F.col("leader")))
-                    .select(F.col("leader").alias("a"), F.col("node").alias("b"),
-                            F.expr("own <> main").alias("apart")).distinct(), "crowded")
+    crowded = saved(_around_chiefs(known.where((F.col("n_apart") > APART) & (F.col("node") != F.col("leader"))),
+                                   shared, joined), "crowded")
     if crowded.isEmpty():
         return connected(_as_links(joined).unionByName(links(pairs)))
+    found = crowded_differences(crowded, classes, docs, rule)
     # The new buckets get leaders too, for near copies of a text that is apart from the old one.
-    shared = _with_leaders(dealt_by_differences(crowded, classes, docs, rule))
-    joined = connected(_as_links(joined).unionByName(links(
-        _with_components(shared, joined).where("own <> main")
-        .select(F.col("leader").alias("a"), F.col("node").alias("b")))))
+    shared = _with_leaders(dealt_by_differences(found, rule))
+    joined = connected(_as_links(joined).unionByName(found.where("apart AND h <= s").select("a", "b")).unionByName(
+        links(_with_components(shared, joined).where("own <> main")
+              .select(F.col("leader").alias("a"), F.col("node").alias("b")))))
     # Differences that only one of two sketches has are not shared.
     only = [sum((F.bit_count(F.col(one)[i].bitwiseAND(F.bitwise_not(F.col(two)[i])))
                  for i in range(4)), F.lit(0)) for one, two in (("sketch", "sketch_a"),
@@ -347,7 +363,7 @@ def _as_links(joined: DataFrame) -> DataFrame:
 
 
 def _with_leaders(banded: DataFrame) -> DataFrame:
-    """Saved ``banded (bucket, node, ...)`` with a ``leader``, where buckets hold several nodes.
+    """Saved ``banded (bucket, node, ...)`` with a ``leader`` and its ``company``, where buckets hold several nodes.
 
     The leader shares most buckets with most nodes. Of a text and its edited
     copies this is the text itself, which is more like each copy than the
@@ -360,11 +376,29 @@ def _with_leaders(banded: DataFrame) -> DataFrame:
                     .withColumnRenamed("node", "of"), "company")
     leaders = saved(shared.join(company, F.col("node") == F.col("of")).groupBy("bucket").agg(
         F.max(F.struct("company", (-F.col("node")).alias("first"))).alias("top"))
-        .select(F.col("bucket").alias("at"), (-F.col("top.first")).alias("leader")), "leaders")
+        .select(F.col("bucket").alias("at"), (-F.col("top.first")).alias("leader"), "top.company"), "leaders")
     return saved(shared.join(leaders, F.col("bucket") == F.col("at"))
                  .drop("at", "n"), "shared_buckets")
 
 
+def _around_chiefs(crowded: DataFrame, shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """``(a, b, apart)``: the nodes ``b`` of crowded buckets around the chief ``a`` of their leader.
+
+    A group of near copies has many buckets and leaders. The chief of a leader
+    is the first among the leaders of all its buckets, mostly the text that the
+    group was copied from; so a node is compared with one text and not with
+    every leader. ``apart`` tells that no link connects the two yet.
+    """
+    leaders = crowded.select(F.col("leader").alias("of")).distinct()
+    chiefs = (shared.join(leaders, F.col("node") == F.col("of")).groupBy("of")
+              .agg(F.max(F.struct("company", (-F.col("leader")).alias("first"))).alias("top"))
+              .select("of", (-F.col("top.first")).alias("a")))
+    components = joined.select(F.col("node").alias("chief"), F.col("component").alias("around"))
+    return (crowded.join(chiefs, F.col("leader") == F.col("of")).select("a", F.col("node").alias("b"), "own").distinct()
+            .join(components, F.col("a") == F.col("chief"), "left")
+            .select("a", "b", (F.col("own") != F.coalesce("around", "a")).alias("apart")))
+
+
 def _with_components(shared: DataFrame, joined: DataFrame) -> DataFrame:
     """The buckets in which some nodes are apart from the leader, and how many: ``n_apart``.
 
