@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 from tripmart.functions.timestamps import seconds_between
+from tripmart.operators.spread import spread_rows
 from tripmart.plans.common import CURATED_TABLE, WINDOW_END, WINDOW_START, in_db
 from tripmart.plans.warehouse import curate_trips
 from tripmart.session import run_database
@@ -19,6 +20,9 @@ from tripmart.sources.trips import (DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE,
 
 log = logging.getLogger(__name__)
 
+# Grouping by whole records keeps those of a task in memory, some 250 bytes each.
+RECORDS_PER_TASK = 250_000
+
 DEDUPE_RAW_TRIPS_SQL = """
 SELECT *, count(*) AS copies FROM taxi_trips GROUP BY ALL
 """
@@ -28,10 +32,9 @@ def dedupe_raw_trips(raw: DataFrame) -> DataFrame:
     """One row per distinct record with the number of raw rows it stands for.
 
     NULL equals NULL and 0.0 equals -0.0 (Spark normalises floating grouping
-    keys). The map-side partial aggregate collapses a hot group of copies to
-    one row per task before the shuffle.
+    keys). Copies meet in one task, which holds one record for all of them.
     """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return spread_rows(raw, RECORDS_PER_TASK, *raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 # Validation rules, in the order they are checked.
