@@ -9,6 +9,10 @@ from tripmart.plans import quality as Q
 from tripmart.sources.trips import raw_trips
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_are_dealt_evenly_and_stay_as_they_are(spark):
     one = spark.range(0, 5000, 1, 1).withColumn("same", F.lit(1))
     dealt = spread_rows(one, 50)
@@ -24,3 +28,12 @@ def test_copies_meet_in_one_of_many_tasks(spark, monkeypatch):
     found = Q.dedupe_raw_trips(raw)
     assert found.rdd.getNumPartitions() == 40
     assert sorted((r.id, r.copies) for r in found.collect()) == [(i, 2) for i in range(200)]
+
+
+def test_audit_compares_records_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(Q, "RECORDS_PER_TASK", 10)
+    expected = spark.sql("SELECT CAST(id AS INT) AS id, TIMESTAMP_NTZ'2024-01-01 10:00:00' AS at, 0.0D AS v FROM range(200)")
+    stored = expected.where("id > 0").withColumn("v", F.lit(-0.0))
+    found = Q.audit_copy(expected, stored, "at")
+    assert "REPARTITION_BY_NUM" in _plan(found) and ", 40)" in _plan(found)
+    assert [tuple(r)[1:] for r in found.collect()] == [(200, 199, 1, 0)]

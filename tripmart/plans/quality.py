@@ -157,7 +157,8 @@ def audit_copy(expected: DataFrame, stored: DataFrame, ts: str = PICKUP) -> Data
                            .alias(c) if c in instants else F.col(c) for c in expected.columns],
                          F.lit(n_expected).alias("_expected"), F.lit(n_stored).alias("_stored"))
 
-    counts = (rows(expected, 1, 0).unionByName(rows(stored, 0, 1)).groupBy(*expected.columns)
+    both = rows(expected, 1, 0).unionByName(rows(stored, 0, 1))
+    counts = (spread_rows(both, RECORDS_PER_TASK, *expected.columns).groupBy(*expected.columns)
               .agg(F.sum("_expected").alias("_expected"), F.sum("_stored").alias("_stored")))
     more = F.col("_stored") - F.col("_expected")
     return counts.groupBy(F.to_date(ts).alias("pickup_date")).agg(
