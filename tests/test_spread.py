@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tripmart.operators.spread import spread_rows
-from tripmart.plans import quality as Q
+from tripmart.plans import feed as FD, quality as Q
+from tripmart.sources.feed import read_feed
+from tripmart.sources.files import dataset_path
 from tripmart.sources.trips import raw_trips
 
 
@@ -37,3 +39,12 @@ def test_audit_compares_records_in_many_tasks(spark, monkeypatch):
     found = Q.audit_copy(expected, stored, "at")
     assert "REPARTITION_BY_NUM" in _plan(found) and ", 40)" in _plan(found)
     assert [tuple(r)[1:] for r in found.collect()] == [(200, 199, 1, 0)]
+
+
+def test_versions_are_ordered_in_many_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(FD, "MESSAGES_PER_TASK", 10)
+    feed = read_feed(spark, dataset_path(sf_small, "trip_feed"))
+    plan = _plan(FD.trip_version_history(feed))
+    tasks = -(-feed.count() // 10)
+    assert "hashpartitioning(_row" in plan and f", {tasks}), REPARTITION_BY_NUM" in plan
+    assert any("hashpartitioning(trip_uid" in line and f", {tasks})" in line for line in plan.splitlines())
