@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart.operators.spread import spread_rows
-from tripmart.plans import feed as FD, quality as Q
+from tripmart.plans import feed as FD, models as M, quality as Q
 from tripmart.sources.feed import read_feed
 from tripmart.sources.files import dataset_path
 from tripmart.sources.trips import raw_trips
@@ -48,3 +49,19 @@ def test_versions_are_ordered_in_many_tasks(spark, sf_small, monkeypatch):
     tasks = -(-feed.count() // 10)
     assert "hashpartitioning(_row" in plan and f", {tasks}), REPARTITION_BY_NUM" in plan
     assert any("hashpartitioning(trip_uid" in line and f", {tasks})" in line for line in plan.splitlines())
+
+
+def test_fare_model_trains_on_many_small_tasks(spark, sf_small, monkeypatch, scratch_dir):
+    class Seen(Exception):
+        """Ends the run before the trees are grown."""
+
+    class Trainer:
+        def fit(self, train):
+            raise Seen(train.rdd.getNumPartitions(), train.count())
+
+    monkeypatch.setattr(M, "TRAINING_ROWS_PER_TASK", 20)
+    monkeypatch.setattr(M, "fare_pipeline", Trainer)
+    with pytest.raises(Seen) as seen:
+        M.fare_amount_model(raw_trips(spark, sf_small), scratch_dir)
+    tasks, rows = seen.value.args
+    assert tasks == -(-rows // 20) > 8

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripmart.functions.dates import parse_day
 from tripmart.functions.timestamps import seconds_between
+from tripmart.operators.spread import spread_rows
 from tripmart.session import run_folder
 from tripmart.sources.trips import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE, raw_trips
 
@@ -23,6 +24,8 @@ ONE_DAY = dt.timedelta(days=1)
 
 FEATURES = ("trip_distance", "duration_minutes", "pickup_hour", "pickup_weekday",
             "PULocationID", "DOLocationID")
+# Training keeps all rows in memory, some 240 bytes each, and reads those of a task many times.
+TRAINING_ROWS_PER_TASK = 500_000
 
 
 def fare_training_rows(raw: DataFrame, start: str = "2024-01-01",
@@ -73,7 +76,7 @@ def fare_amount_model(raw: DataFrame, model_path: str,
     cut = F.lit(test_start).cast("timestamp_ntz")
     train = rows.where(F.col("pickup_time") < cut)
     test = rows.where(F.col("pickup_time") >= cut)
-    model = fare_pipeline().fit(train)
+    model = fare_pipeline().fit(spread_rows(train, TRAINING_ROWS_PER_TASK))
     model.write().overwrite().save(model_path)
     mean = train.agg(F.avg("label")).first()[0]
     return (_rmse(model.transform(train), mean).select(F.lit("train").alias("split"), "*")
