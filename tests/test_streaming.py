@@ -134,6 +134,22 @@ def test_first_places_need_no_python_function_per_trip(spark, odd_dir):
     assert "Python" not in _plan(first_trip_places(read_feed(spark, f"{odd_dir}/trip_feed.parquet")))
 
 
+@pytest.mark.parametrize("job", [J.hourly_zone_counts_stream])
+def test_written_rows_come_from_plans_that_adapt_to_their_size(spark, feed, scratch_dir, monkeypatch, job):
+    """Cached rows keep the configured number of tasks, however few rows there are."""
+    from tests.test_plans import _plan
+
+    plans, add = [], CommittedFolder._add
+
+    def seen(folder, rows, *args, **kwargs):
+        plans.append(_plan(rows))
+        add(folder, rows, *args, **kwargs)
+
+    monkeypatch.setattr(CommittedFolder, "_add", seen)
+    _run_with_restart(spark, feed, scratch_dir, job)
+    assert plans and not any("InMemoryRelation" in plan for plan in plans)
+
+
 def test_places_of_trips_are_forgotten_after_seven_days(spark, feed, scratch_dir):
     _run_with_restart(spark, feed, scratch_dir, J.daily_trip_counts_stream)
     places = CommittedFolder(spark, f"{scratch_dir}/out/_state/daily_trip_counts_places", J.TRIP_PLACES, "pickup_date")

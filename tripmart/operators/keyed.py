@@ -53,13 +53,12 @@ class KeyedResultTable:
             updates.unpersist()
 
     def add(self, changes: DataFrame, measure: str, stream: str, batch: int) -> None:
-        """Add ``changes`` to the stored ``measure`` of rows that are equal otherwise; once for each batch."""
+        """Add ``changes`` to the stored ``measure`` of rows that are equal otherwise; once for each batch.
+
+        ``changes`` is read twice: it should come from stored rows.
+        """
         if self.folder.has(stream, batch):
             return
         others = [name for name in self.folder.schema.names if name != measure]
-        changes = changes.groupBy(*others).agg(F.sum(measure).alias(measure)).persist()
-        try:
-            self.folder.replace(changes.unionByName(self.touched(changes)).groupBy(*others)
-                                .agg(F.sum(measure).alias(measure)), stream, batch)
-        finally:
-            changes.unpersist()
+        self.folder.replace(changes.unionByName(self.touched(changes)).groupBy(*others)
+                            .agg(F.sum(measure).alias(measure)), stream, batch)

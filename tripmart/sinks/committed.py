@@ -35,12 +35,13 @@ class CommittedFolder:
                  partition_by: str | None = None):
         self.spark, self.path, self.partition_by = spark, path.rstrip("/"), partition_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._root, self._fs = hadoop_path(spark, self.path)
         self._made: set[str] = set()
         self._replaced: set[str] = set()
 
     def _hadoop(self, path: str):
         """A path below the folder and its file system."""
-        return hadoop_path(self.spark, f"{self.path}/{path}".rstrip("/"))
+        return (self._root.suffix(f"/{path}") if path else self._root), self._fs
 
     def _listed(self, folder: str) -> dict[str, int]:
         """Sizes of all data files below a folder, by their path in it."""

@@ -341,6 +341,12 @@ def append_batches(folder: CommittedFolder, stream: str,
     return apply
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def trip_count_batches(table: KeyedResultTable, places: CommittedFolder, stream: str,
                        by: Callable[[DataFrame], DataFrame], lateness: str | None,
                        after: Callable[[int], None] = lambda batch_id: None) -> Callable[[DataFrame, int], None]:
@@ -356,16 +362,13 @@ def trip_count_batches(table: KeyedResultTable, places: CommittedFolder, stream:
         known, closed = places.read(), None
         if lateness:
             closed = known.agg((F.max("pickup") - F.expr(f"INTERVAL {lateness}")).cast("string")).first()[0]
-        # Stored and not cached, so that the messages are parsed once.
+        # Stored and not cached: messages are parsed once, and adaptive execution sizes the tasks.
         staged = f"{places.path}_staged/{uuid.uuid4().hex}"
-        first_trip_places(batch, closed).write.parquet(staged)
-        moved = moved_trips(batch.sparkSession.read.schema(_PLACE).parquet(staged), known, closed).persist()
-        try:
-            table.add(by(trip_count_changes(moved)), "trip_count", stream, batch_id)
-            after(batch_id)
-            places.append(moved.withColumn("pickup_date", F.to_date("pickup")), stream, batch_id)
-        finally:
-            moved.unpersist()
+        first = _stored(first_trip_places(batch, closed), f"{staged}/first")
+        moved = _stored(moved_trips(first, known, closed), f"{staged}/moved")
+        table.add(by(trip_count_changes(moved)), "trip_count", stream, batch_id)
+        after(batch_id)
+        places.append(moved.withColumn("pickup_date", F.to_date("pickup")), stream, batch_id)
         remove_own_path(batch.sparkSession, staged)
         if closed is not None:
             places.drop_before(closed[:10])
