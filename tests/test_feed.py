@@ -175,3 +175,11 @@ def test_bad_messages_are_kept_in_the_quarantine_table(spark, feed_dir):
     good = FD.typed_or_quarantined(feed, table)
     assert spark.table(table).exceptAll(FD.bad_messages(feed)).count() == 0
     assert good.count() + spark.table(table).count() == feed.count()
+
+
+def test_fields_are_read_in_one_pass_over_the_message(spark, sf_small):
+    from tests.test_plans import _plan
+    from tripmart.sources.feed import parse_trip_feed
+
+    plan = _plan(parse_trip_feed(read_feed(spark, f"{sf_small}/trip_feed.parquet")))
+    assert "$[0]," in plan and "$[0]." not in plan and "lambda" not in plan
