@@ -134,7 +134,7 @@ def test_first_places_need_no_python_function_per_trip(spark, odd_dir):
     assert "Python" not in _plan(first_trip_places(read_feed(spark, f"{odd_dir}/trip_feed.parquet")))
 
 
-@pytest.mark.parametrize("job", [J.hourly_zone_counts_stream])
+@pytest.mark.parametrize("job", [J.hourly_zone_counts_stream, J.trips_to_daily_folders])
 def test_written_rows_come_from_plans_that_adapt_to_their_size(spark, feed, scratch_dir, monkeypatch, job):
     """Cached rows keep the configured number of tasks, however few rows there are."""
     from tests.test_plans import _plan

@@ -52,6 +52,12 @@ PICKUP_LATENESS = "7 days"
 _COPY_KEY = ("vehicle_key", "event_type", "payload_hash")
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class BatchSnapshots:
     """State carried between micro-batches as one Parquet snapshot per batch id.
 
@@ -73,18 +79,6 @@ class BatchSnapshots:
         ids = [i for i in finished_batches(self.spark, self.state_root) if i < batch_id]
         return self._snapshot(ids[-1]) if ids else None
 
-    def hold(self, df: DataFrame) -> DataFrame:
-        """Cache ``df`` until ``release``: it is read several times within one batch."""
-        self.release()
-        self._held = df.persist()
-        return self._held
-
-    def release(self) -> None:
-        """Drop what the last batch cached."""
-        if getattr(self, "_held", None) is not None:
-            self._held.unpersist()
-        self._held = None
-
     def prior(self, batch_id: int) -> DataFrame | None:
         path = self._latest_before(batch_id)
         return self.spark.read.parquet(path) if path is not None else None
@@ -101,11 +95,11 @@ class BatchSnapshots:
 class CopyFilter(BatchSnapshots):
     """Removes re-sent copies from micro-batches of good typed messages."""
 
-    def originals(self, good: DataFrame, batch_id: int) -> DataFrame:
+    def originals(self, good: DataFrame, batch_id: int, staged: str) -> DataFrame:
         """Messages of ``good`` (which carries ``payload_hash``) that are not copies.
 
-        Writes this batch's snapshot; ``good`` should be persisted by the caller,
-        and ``release`` called once the result has been used.
+        Writes this batch's snapshot. ``good`` is read once, into the new folder
+        ``staged``, which the result needs until it has been used.
         """
         first = F.min_by(F.struct(*TRIP_MESSAGE_COLUMNS), F.col("message_id"))
         rows = (good.groupBy(*_COPY_KEY, F.to_date("received_at").alias("_day"))
@@ -116,7 +110,7 @@ class CopyFilter(BatchSnapshots):
             rows = rows.unionByName(prior.select(
                 *_COPY_KEY, F.col("last_arrival").alias("_from"),
                 F.col("last_arrival").alias("_to")), allowMissingColumns=True)
-        rows = self.hold(rows)
+        rows = _stored(rows, staged)
         newest = rows.agg(F.max("_to")).first()[0]
         keep = (F.col("last_arrival") >= F.lit(newest - dt.timedelta(days=1) - self.lateness)
                 if newest is not None else F.lit(True))
@@ -132,16 +126,12 @@ def copy_free_batches(spark: SparkSession, state_root: str,
     copies = CopyFilter(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        good = good_typed(batch).persist()
+        # Stored and not cached, so that adaptive execution sizes the tasks.
+        staged = f"{state_root}/staged/{uuid.uuid4().hex}"
         try:
-            trips = copies.originals(good, batch_id).persist()
-            try:
-                sink(trips, batch_id)
-            finally:
-                trips.unpersist()
-                copies.release()
+            sink(_stored(copies.originals(good_typed(batch), batch_id, f"{staged}/chunks"), f"{staged}/trips"), batch_id)
         finally:
-            good.unpersist()
+            remove_own_path(spark, staged)
     return apply
 
 
@@ -341,12 +331,6 @@ def append_batches(folder: CommittedFolder, stream: str,
     return apply
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new folder and read them from there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def trip_count_batches(table: KeyedResultTable, places: CommittedFolder, stream: str,
                        by: Callable[[DataFrame], DataFrame], lateness: str | None,
                        after: Callable[[int], None] = lambda batch_id: None) -> Callable[[DataFrame, int], None]:
