@@ -202,6 +202,24 @@ def test_quality_tells_words_apart(spark, prose, spam):
     assert len(scored) > 20 and (scored["predicted"] == scored["doc_id"] % 2).all()
 
 
+def test_words_of_any_script():
+    # Made-up texts: each mixes characters of some scripts with marks and spaces of all kinds.
+    draw = random.Random(10)
+    scripts = ["az09_", "éßñо́й", "河流ひカ・", "😀—’«\u00a0\u2003\x85", " .,-\n\t\x00\x1c'"]
+    for text in [t or "" for t in TEXTS] + [
+            "".join(draw.choices("".join(draw.sample(scripts, draw.randint(1, 5))), k=30)) for _ in range(2000)]:
+        assert quality.split_words(text) == [w.encode() for w in quality.WORD.findall(text)]
+
+
+def test_rarity_counts_a_term_once_for_each_text(spark):
+    texts = ["River river RIVER", "river stone", "river stone", "stone", "", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    rarity = quality.term_rarity(frame)
+    for word, having in (("river", 3), ("stone", 3), ("garden", 0)):
+        slot = quality.hashed_terms(word.encode())[0]
+        assert rarity[slot] == pytest.approx(1 + np.log(6 / (1 + having)))
+
+
 def test_licence_expressions():
     assert evaluate("GPL-2.0 OR (MIT AND ISC)") == (frozenset({"gpl", "mit", "isc"}), True)
     assert evaluate("GPL-2.0 WITH Classpath-exception-2.0 AND MIT") == (frozenset({"gpl", "mit"}), False)

op9_quality: find and count the terms of a text with less work

Symptom: Scoring took 491 CPU seconds a GB of documents, 455 of them in Python.
Evidence: A profile showed a slow word pattern run on every text, and an array of 49,152 counts filled and searched for each text, though a text has some 1,300 different terms.
Fix: Marks are blanked and words split at spaces, except in texts with Chinese or Japanese, which keep the pattern. Only the terms that a text has are counted, and the count of texts that have a term needs no counts within a text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 718 -> 450 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5455 -> 3191 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 74 -> 48 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 495 -> 306 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -10,6 +10,7 @@ with their similarity.
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -35,6 +36,10 @@ FOLDS = 5
 
 # Chinese and Japanese stand without spaces, so each of their characters counts as a word.
 WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\u3040-\u30ff\u3400-\u9fff]+")
+UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
+# What ends a word: marks beyond ASCII, and all of ASCII but letters, digits and "_".
+WIDE_MARK = re.compile(r"[^\x00-\x7f\w]")
+BLANK_MARKS = bytes(c if c > 127 or chr(c).isalnum() or chr(c) == "_" else 32 for c in range(256))
 # Words, pairs of words and character triples have this many slots each.
 HASH_BITS = 14
 HASHED = 3 << HASH_BITS
@@ -54,25 +59,33 @@ def kind_terms(text: bytes) -> np.ndarray:
     kinds = KIND_OF[np.frombuffer(text, np.uint8)]
     pairs = np.bincount(kinds[:-1] * N_KINDS + kinds[1:], minlength=N_KINDS**2)
     words = text.split()
-    repeats = sum(map(bytes.__eq__, words, words[1:])) / max(len(words) - 1, 1)
+    repeats = sum(map(operator.eq, words, words[1:])) / max(len(words) - 1, 1)
     shares = np.append(pairs / (len(kinds) - 1), [repeats, 1 - repeats])
     return np.sqrt(shares / 2)
 
 
-def hashed_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of a text's words, word pairs and character triples, and their counts."""
+def split_words(text: str) -> list[bytes]:
+    """The matches of ``WORD`` in a text, as UTF-8."""
+    if not text.isascii():
+        if UNSPACED.search(text):
+            return [*map(str.encode, WORD.findall(text))]
+        text = WIDE_MARK.sub(" ", text)
+    # Where spaces part all words, blanking the marks is several times faster than the pattern.
+    return text.encode().translate(BLANK_MARKS).split()
+
+
+def hashed_terms(text: bytes) -> np.ndarray:
+    """The slot of each word, word pair and character triple of a text, repeats included."""
     plain = text.decode("utf-8", "replace").lower()
-    found = WORD.findall(plain)
-    words = np.fromiter(map(crc32, map(str.encode, found)), np.uint32, len(found))
+    found = split_words(plain)
+    words = np.fromiter(map(crc32, found), np.uint32, len(found))
     chars = np.frombuffer(plain.encode("utf-32-le"), np.uint32)
     pairs = words[:-1] * np.uint32(0x85EBCA6B) + words[1:]
     triples = ((chars[:-2] * np.uint32(0xC2B2AE35) + chars[1:-1]) * np.uint32(0x27D4EB2F)
                + chars[2:])
-    slots = [(part * np.uint32(0x9E3779B1) >> np.uint32(32 - HASH_BITS)) + np.uint32(k << HASH_BITS)
-             for k, part in enumerate((words, pairs, triples))]
-    counts = np.bincount(np.concatenate(slots), minlength=HASHED)
-    used = np.flatnonzero(counts)
-    return used, counts[used]
+    return np.concatenate([
+        (part * np.uint32(0x9E3779B1) >> np.uint32(32 - HASH_BITS)) + np.uint32(k << HASH_BITS)
+        for k, part in enumerate((words, pairs, triples))])
 
 
 def terms(text: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +95,7 @@ def terms(text: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     if len(text) < 2:
         return np.zeros(0, np.int32), np.zeros(0, np.float32)
-    slots, counts = hashed_terms(text)
+    slots, counts = np.unique(hashed_terms(text), return_counts=True)
     weights, part = (1 + np.log(counts)) * rarity[slots], slots >> HASH_BITS
     weights /= np.sqrt(np.bincount(part, weights**2))[part]
     kinds = kind_terms(text)
@@ -98,7 +111,8 @@ def term_rarity(docs: DataFrame) -> np.ndarray:
         having = np.zeros(HASHED + 1, np.int64)
         for batch in batches:
             for text in batch.column("text").cast(pa.binary()):
-                having[hashed_terms(text.as_py())[0]] += 1
+                # Adds one to each slot, however often the text has it.
+                having[hashed_terms(text.as_py())] += 1
                 having[-1] += 1
         slots = np.flatnonzero(having)
         yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "n": pa.array(having[slots])})
@@ -131,7 +145,7 @@ class QualityModel:
     labels: np.ndarray
 
     def project(self, rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        found = np.stack([weights @ self.projection[slots] for slots, weights in rows])
+        found = np.stack([weights @ self.projection.take(slots, axis=0) for slots, weights in rows])
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-12)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
