@@ -220,6 +220,18 @@ def test_rarity_counts_a_term_once_for_each_text(spark):
         assert rarity[slot] == pytest.approx(1 + np.log(6 / (1 + having)))
 
 
+def test_projection_keeps_the_main_directions():
+    draw = np.random.default_rng(11)
+    dense = np.zeros((80, quality.SLOTS), np.float32)
+    dense[:, 7::500] = draw.normal(size=(80, 5)) @ draw.normal(size=(5, 100))
+    dense[3] = 0
+    rows = [(np.flatnonzero(row).astype(np.int32), row[row != 0]) for row in dense]
+    found = quality.main_directions(rows)
+    assert found.shape == (quality.SLOTS, quality.DIMENSIONS)
+    # Five directions make up these rows, so projecting loses nothing.
+    assert np.allclose(dense @ found @ found.T, dense, atol=1e-3)
+
+
 def test_licence_expressions():
     assert evaluate("GPL-2.0 OR (MIT AND ISC)") == (frozenset({"gpl", "mit", "isc"}), True)
     assert evaluate("GPL-2.0 WITH Classpath-exception-2.0 AND MIT") == (frozenset({"gpl", "mit"}), False)

op9_quality: copy fewer bytes while the projection is fitted

Symptom: Learning from the labelled documents took 5 CPU seconds of Python on Spark's driver in each run, however few documents were scored.
Evidence: A profile showed half of the fit in indexing rows of two matrices, which take() copies faster.
Fix: The fit reads the rows with take() and writes them once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 718 -> 450 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5455 -> 3191 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 74 -> 48 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 495 -> 306 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -130,7 +130,9 @@ def main_directions(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     for _ in range(6):
         basis, start = np.linalg.qr(start)[0], np.zeros_like(start)
         for slots, weights in rows:
-            start[slots] += np.outer(weights, weights @ basis[slots])
+            # take() copies rows faster than indexing does.
+            found = np.outer(weights, weights @ basis.take(slots, axis=0))
+            start[slots] = start.take(slots, axis=0) + found
     _, turned = np.linalg.eigh(basis.T @ start)
     return basis @ turned[:, -DIMENSIONS:]
 
